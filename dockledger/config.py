@@ -78,10 +78,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SIZE_CHECKED: dict = {}
+
+
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a catalog-sized table, given only after its size is checked.
 
     Above the bound the table is returned as is and the planner picks a shuffle join.
+    The check is remembered per plan, so a catalog is counted once per session.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    fits = _SIZE_CHECKED.get(key)
+    if fits is None:
+        fits = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKED[key] = fits
+    return F.broadcast(df) if fits else df
