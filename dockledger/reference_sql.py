@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ["dockledger.operators", "dockledger.sources", "dockledger.plans"]
+_PACKAGES = ["dockledger.operators", "dockledger.sources", "dockledger.plans", "dockledger.functions", "dockledger.streaming"]
 
 
 def reference_sql() -> dict[str, str]:
