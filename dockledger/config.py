@@ -74,7 +74,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
+    """Materialize ``df`` in the shared checkpoint folder (``spark.checkpoint.dir``) and cut its lineage.
+
+    Later stages and retried tasks read the saved rows and never recompute (or
+    renumber) them.
+    """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 

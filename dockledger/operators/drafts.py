@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockledger.functions.ids import format_work_order_id
+from dockledger.config import reliable_checkpoint
 from dockledger.functions.stamps import attachment_path, epoch_seconds, truncate_to_seconds
 from dockledger.functions.text import is_blank
 from dockledger.operators.checks import carrier_ok, quantity_ok
@@ -45,11 +45,20 @@ def lowest_customer(customers: DataFrame) -> str:
     return customer_catalog(customers).agg(F.min("customer")).first()[0]
 
 
+def flag_events(draft_events: DataFrame, customers: DataFrame, fees: DataFrame) -> DataFrame:
+    """Distinct events with what each one would change (catalog checks by broadcast join)."""
+    return _flags(draft_events.distinct(), customers, fees)
+
+
 def prepare_events(draft_events: DataFrame, customers: DataFrame, fees: DataFrame,
                    chunk_events: int = CHUNK_EVENTS) -> DataFrame:
-    """Distinct events with their position, chunk and what each one would change."""
+    """Distinct events with their global position, chunk and what each one would change."""
     ev = ordered_positions(draft_events, ["event_seq"], pos_col="_pos", distinct_rows=True)
     ev = ev.withColumn("_chunk", ((F.col("_pos") - 1) / F.lit(chunk_events)).cast("bigint"))
+    return _flags(ev, customers, fees)
+
+
+def _flags(ev: DataFrame, customers: DataFrame, fees: DataFrame) -> DataFrame:
     ev = known_customer_flag(ev, customers, out="_customer_ok")
     ev = fee_pair_flag(ev, fees, out="_fee_ok", rank_out="dept_rank")
     kind = F.col("kind")
@@ -115,6 +124,8 @@ def replay(draft_events: DataFrame, customers: DataFrame, fees: DataFrame, defau
         .withColumn("closing", F.col("is_submit") & ~F.col("ref_blank"))
     )
     ev = keyed_count_before(ev, keys, "event_seq", "_chunk", "closing", "seg")
+    # Every output below reads the replayed events; materialize them once.
+    ev = reliable_checkpoint(ev.drop("_pos"))
 
     applied = ev.where("fee_applied").select(
         "session_id", "seg", "event_seq", "event_time", "department", "dept_rank", "fee_type", "quantity"
@@ -188,7 +199,7 @@ def draft_latest_fields(draft_events: DataFrame, customers: DataFrame, fees: Dat
                         default_customer: str | None = None) -> DataFrame:
     if default_customer is None:
         default_customer = lowest_customer(customers)
-    return latest_fields(prepare_events(draft_events, customers, fees), default_customer)
+    return latest_fields(flag_events(draft_events, customers, fees), default_customer)
 
 
 def draft_fee_listing(r: DraftReplay) -> DataFrame:
@@ -217,19 +228,10 @@ def draft_event_rejections(draft_events: DataFrame, customers: DataFrame, fees:
         .where(F.col("_rows") > 1)
         .select("event_seq", "session_id", "kind", F.lit("DUPLICATE").alias("reason"), (F.col("_rows") - 1).alias("n"))
     )
-    ev = draft_events.distinct()
-    ev = known_customer_flag(ev, customers, out="_customer_ok")
-    ev = fee_pair_flag(ev, fees, out="_fee_ok")
-    kind = F.col("kind")
-    reason = (
-        F.when(~F.coalesce(kind.isin(*KINDS), F.lit(False)), F.lit("UNKNOWN_KIND"))
-        .when((kind == "set_header") & ~(F.col("_customer_ok") & carrier_ok()), F.lit("INVALID_HEADER"))
-        .when((kind == "add_fee") & ~F.col("_fee_ok"), F.lit("INVALID_FEE"))
-        .when((kind == "add_fee") & ~quantity_ok(), F.lit("INVALID_QUANTITY"))
-    )
-    bad = ev.select("event_seq", "session_id", "kind", reason.alias("reason"), F.lit(1).cast("bigint").alias("n")).where(
-        F.col("reason").isNotNull()
-    )
+    ev = flag_events(draft_events, customers, fees)
+    bad = ev.select(
+        "event_seq", "session_id", "kind", F.col("reject_reason").alias("reason"), F.lit(1).cast("bigint").alias("n")
+    ).where(F.col("reason").isNotNull())
     return dups.unionByName(bad)
 
 

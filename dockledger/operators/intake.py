@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,26 +84,39 @@ def number_orders(accepted: DataFrame, base: int, ts_col: str = "submitted_at",
 
 @dataclass
 class IntakeResult:
-    """The three outputs of one intake batch."""
+    """The three outputs of one intake batch (plus the numbered accepted orders)."""
 
     rows: DataFrame
     verdicts: DataFrame
     rejected_lines: DataFrame
     accepted: DataFrame
+    cached: tuple = ()
+
+    def release(self) -> None:
+        """Drop the judged inputs kept for writing several outputs."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def submit_work_orders(submissions: DataFrame, fee_lines: DataFrame, customers: DataFrame, fees: DataFrame,
-                       ledger: DataFrame | None = None, base: int | None = None) -> IntakeResult:
+                       ledger: DataFrame | None = None, base: int | None = None,
+                       keep_judged: bool = False) -> IntakeResult:
     """Validate and number one batch; ledger rows, verdicts and rejected lines.
 
     ``base`` is the id base (largest stored wo_number); it is read from
-    ``ledger`` when not given.  Lines of absent submissions are ignored.
+    ``ledger`` when not given.  Lines of absent submissions are ignored.  With
+    ``keep_judged`` the judged lines and submissions are persisted so that
+    writing all three outputs judges them once; call ``release()`` afterwards.
     """
     if base is None:
         base = max_work_order_number(ledger)
     judged = judged_lines(fee_lines, fees)
+    if keep_judged:
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     subs = judge_submissions(submissions, judged, customers)
     subs = subs.withColumn("submitted_at", truncate_to_seconds(F.col("submitted_at")))
+    if keep_judged:
+        subs = subs.persist(StorageLevel.MEMORY_AND_DISK)
 
     header_cols = ["submission_id", "submitted_at", "reference_number", "customer", "carrier_type", "notes", "file_name"]
     accepted = number_orders(subs.where(F.col("status") == "ACCEPTED").select(*header_cols), base)
@@ -140,7 +154,8 @@ def submit_work_orders(submissions: DataFrame, fee_lines: DataFrame, customers:
         )
     )
     rows = rows.select([F.col(f.name).cast(f.dataType) for f in LEDGER_ROW.fields])
-    return IntakeResult(rows=rows, verdicts=verdicts, rejected_lines=rejected, accepted=accepted)
+    cached = (judged, subs) if keep_judged else ()
+    return IntakeResult(rows=rows, verdicts=verdicts, rejected_lines=rejected, accepted=accepted, cached=cached)
 
 
 def judged_lines_present(judged: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -24,8 +24,12 @@ class IntakeRun:
     out_dir: str
 
 
+ALL_OUTPUTS = ("verdicts", "rejected_lines", "ledger")
+
+
 def run_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore, out_dir: str,
-               attachments: DataFrame | None = None, batch_id: int | None = None) -> IntakeRun:
+               attachments: DataFrame | None = None, batch_id: int | None = None,
+               base: int | None = None, outputs: tuple = ALL_OUTPUTS) -> IntakeRun:
     """One intake batch end to end.
 
     Reads the id base from the store *before* writing, numbers the batch after
@@ -36,12 +40,16 @@ def run_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore, out_dir
     """
     if batch_id is None:
         batch_id = store.max_batch_id() + 1
-    base = store.max_wo_number(before_batch=batch_id)
-    result = submit_work_orders(t.submissions, t.fee_lines, t.customers, t.fees, base=base)
-    accepted = result.accepted.persist(StorageLevel.MEMORY_AND_DISK)
+    if base is None:
+        base = store.max_wo_number(before_batch=batch_id)
+    several = len(outputs) > 1 or attachments is not None
+    result = submit_work_orders(t.submissions, t.fee_lines, t.customers, t.fees, base=base, keep_judged=several)
+    accepted = result.accepted
     try:
-        result.verdicts.write.mode("overwrite").parquet(f"{out_dir}/verdicts/batch_id={batch_id}")
-        result.rejected_lines.write.mode("overwrite").parquet(f"{out_dir}/rejected_lines/batch_id={batch_id}")
+        if "verdicts" in outputs:
+            result.verdicts.write.mode("overwrite").parquet(f"{out_dir}/verdicts/batch_id={batch_id}")
+        if "rejected_lines" in outputs:
+            result.rejected_lines.write.mode("overwrite").parquet(f"{out_dir}/rejected_lines/batch_id={batch_id}")
         if attachments is not None:
             att.store_attachments(att.attachments_to_store(accepted, attachments), f"{out_dir}/attachments/batch_id={batch_id}")
             att.missing_attachments(accepted, attachments).write.mode("overwrite").parquet(
@@ -49,7 +57,7 @@ def run_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore, out_dir
             )
         store.append(result.rows, batch_id)
     finally:
-        accepted.unpersist()
+        result.release()
     return IntakeRun(batch_id=batch_id, base=base, result=result, out_dir=out_dir)
 
 
@@ -72,20 +80,26 @@ def incremental_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore,
         "batch_month", F.trunc(truncate_to_seconds(F.col("submitted_at")), "month")
     )
     stage = f"{work}/staged"
-    subs.write.mode("overwrite").partitionBy("batch_month").parquet(f"{stage}/submissions")
-    month_of = subs.select("submission_id", "batch_month").distinct()
-    t.fee_lines.join(month_of, "submission_id").write.mode("overwrite").partitionBy("batch_month").parquet(
-        f"{stage}/fee_lines"
-    )
+    if not (_exists(spark, f"{stage}/submissions/_SUCCESS") and _exists(spark, f"{stage}/fee_lines/_SUCCESS")):
+        # Staged once; a restart reuses the staged months.
+        subs.write.mode("overwrite").partitionBy("batch_month").parquet(f"{stage}/submissions")
+        month_of = subs.select("submission_id", "batch_month").distinct()
+        t.fee_lines.join(month_of, "submission_id").write.mode("overwrite").partitionBy("batch_month").parquet(
+            f"{stage}/fee_lines"
+        )
     months = month_batches(t.submissions)
     first = store.earlier_max_batch_id() + 1
     done = set(store.batch_ids())
     sub_schema = t.submissions.schema
     line_schema = t.fee_lines.schema
+    base = None
     for k, m in enumerate(months):
         bid = first + k
         if bid in done:
             continue
+        if base is None:
+            # Read once from the ledger and the batches already written; then carried forward.
+            base = store.max_wo_number(before_batch=bid)
         part = f"batch_month={m.isoformat()}"
         bt = IntakeTables(
             submissions=spark.read.schema(sub_schema).parquet(f"{stage}/submissions/{part}"),
@@ -95,7 +109,9 @@ def incremental_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore,
             customers=t.customers,
             fees=t.fees,
         )
-        run_intake(spark, bt, store, f"{work}/outputs", batch_id=bid)
+        run_intake(spark, bt, store, f"{work}/outputs", batch_id=bid, base=base, outputs=("ledger",))
+        written_max = store.batch(bid).agg(F.max("wo_number")).first()[0]
+        base = max(base, int(written_max)) if written_max is not None else base
     mapping = spark.createDataFrame([(first + k, m) for k, m in enumerate(months)], "batch_id bigint, batch_month date")
     written = store.stored().join(F.broadcast(mapping), "batch_id")
     return written.select(
