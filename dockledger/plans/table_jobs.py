@@ -459,13 +459,13 @@ def fee_line_tag(spark: SparkSession, d: str) -> DataFrame:
     return drafts.fee_line_tag(_t(spark, d, "draft_events"))
 
 
-def _run_draft_stream(spark, d, name):
+def _run_draft_stream(spark, d, name, outputs):
     cu, fe = _t(spark, d, "customer_catalog"), _t(spark, d, "fee_catalog")
     w = work_dir(spark, name)
     store = LedgerStore(spark, f"{w}/ledger")
     q = streams.start_draft_stream(
         spark, stream_table(spark, d, "draft_events"), cu, fe, drafts.lowest_customer(cu), store, f"{w}/out",
-        f"{w}/checkpoint",
+        f"{w}/checkpoint", outputs=outputs,
     )
     q.awaitTermination()
     return store, f"{w}/out"
@@ -473,7 +473,7 @@ def _run_draft_stream(spark, d, name):
 
 def stream_ledger_append(spark: SparkSession, d: str) -> DataFrame:
     """Ledger rows appended by the draft-event stream, with the micro-batch that wrote them."""
-    store, _ = _run_draft_stream(spark, d, "stream_ledger_append")
+    store, _ = _run_draft_stream(spark, d, "stream_ledger_append", ("ledger", "submits", "late"))
     return store.scan().select(
         "submission_id", "line_no", "work_order_id", "wo_number", "customer", "department", "fee_type", "quantity",
         "submitted_at", "batch_id",
@@ -482,13 +482,13 @@ def stream_ledger_append(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_open_drafts(spark: SparkSession, d: str) -> DataFrame:
     """Live state of every session kept by the stream."""
-    _, out = _run_draft_stream(spark, d, "stream_open_drafts")
+    _, out = _run_draft_stream(spark, d, "stream_open_drafts", ("states", "late"))
     return streams.open_drafts(spark, out)
 
 
 def stream_verdict_counts(spark: SparkSession, d: str) -> DataFrame:
     """Submit outcomes per day and status counted by the stream."""
-    _, out = _run_draft_stream(spark, d, "stream_verdict_counts")
+    _, out = _run_draft_stream(spark, d, "stream_verdict_counts", ("verdict_counts",))
     return streams.verdict_counts(spark, out)
 
 

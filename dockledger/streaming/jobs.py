@@ -88,14 +88,18 @@ def ledger_rows_from_records(records: DataFrame, base: int) -> DataFrame:
     return rows.select([F.col(f.name).cast(f.dataType) for f in LEDGER_ROW.fields])
 
 
+DRAFT_OUTPUTS = ("ledger", "states", "submits", "verdict_counts", "late")
+
+
 def start_draft_stream(spark: SparkSession, events: DataFrame, customers: DataFrame, fees: DataFrame,
                        default_customer: str, store: LedgerStore, out_dir: str, checkpoint: str,
-                       available_now: bool = True):
+                       available_now: bool = True, outputs: tuple = DRAFT_OUTPUTS):
     """Start the draft-event stream: ledger appends, session snapshots, verdict counts, late events.
 
     Each micro-batch n (plus the stored offset) writes ``batch_id=n`` under the
-    ledger store and under ``out_dir``/{states,submits,verdict_counts,late}.
-    The id base is read from earlier ledger batches only, before writing.
+    ledger store and under ``out_dir``/{states,submits,verdict_counts,late},
+    limited to ``outputs``.  The id base is read from earlier ledger batches
+    only, before writing.
     """
     offset = batch_offset(spark, checkpoint, store.max_batch_id() + 1)
     records = session_records(events, customers, fees, default_customer)
@@ -104,27 +108,34 @@ def start_draft_stream(spark: SparkSession, events: DataFrame, customers: DataFr
         bid = offset + epoch
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            base = store.max_wo_number(before_batch=bid)
-            store.append(ledger_rows_from_records(df, base), bid)
-            _write_batch(
-                df.where(F.col("record") == "state").select(
-                    "session_id", "n_pending", "customer", "reference_number", "last_seq", "n_submits", "n_accepted"
-                ),
-                f"{out_dir}/states",
-                bid,
-            )
+            if "ledger" in outputs:
+                base = store.max_wo_number(before_batch=bid)
+                store.append(ledger_rows_from_records(df, base), bid)
+            if "states" in outputs:
+                _write_batch(
+                    df.where(F.col("record") == "state").select(
+                        "session_id", "n_pending", "customer", "reference_number", "last_seq", "n_submits", "n_accepted"
+                    ),
+                    f"{out_dir}/states",
+                    bid,
+                )
             submits = df.where(F.col("record") == "submit").select(
                 "session_id", "event_seq", "event_time", "status", "fee_count"
             )
-            _write_batch(submits, f"{out_dir}/submits", bid)
-            _write_batch(
-                submits.groupBy(F.to_date("event_time").alias("day"), "status").agg(
-                    F.count(F.lit(1)).alias("n_submits"), F.sum("fee_count").cast("bigint").alias("n_lines")
-                ),
-                f"{out_dir}/verdict_counts",
-                bid,
-            )
-            _write_batch(df.where(F.col("record") == "late").select("session_id", "event_seq"), f"{out_dir}/late", bid)
+            if "submits" in outputs:
+                _write_batch(submits, f"{out_dir}/submits", bid)
+            if "verdict_counts" in outputs:
+                _write_batch(
+                    submits.groupBy(F.to_date("event_time").alias("day"), "status").agg(
+                        F.count(F.lit(1)).alias("n_submits"), F.sum("fee_count").cast("bigint").alias("n_lines")
+                    ),
+                    f"{out_dir}/verdict_counts",
+                    bid,
+                )
+            if "late" in outputs:
+                _write_batch(
+                    df.where(F.col("record") == "late").select("session_id", "event_seq"), f"{out_dir}/late", bid
+                )
         finally:
             df.unpersist()
 
