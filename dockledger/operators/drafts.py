@@ -32,7 +32,7 @@ from dockledger.functions.stamps import attachment_path, epoch_seconds, truncate
 from dockledger.functions.text import is_blank
 from dockledger.operators.checks import carrier_ok, quantity_ok
 from dockledger.operators.ordering import keyed_count_before, keyed_last, ordered_positions
-from dockledger.sources.catalogs import customer_catalog, department_tabs, fee_pair_flag, known_customer_flag
+from dockledger.sources.catalogs import DEPARTMENT_TABS, customer_catalog, department_tabs, fee_pair_flag, known_customer_flag
 
 KINDS = ["set_header", "set_notes", "set_file", "add_fee", "submit"]
 
@@ -204,9 +204,8 @@ def draft_latest_fields(draft_events: DataFrame, customers: DataFrame, fees: Dat
 
 def draft_fee_listing(r: DraftReplay) -> DataFrame:
     """Three rows per session (one per department tab) with its pending fees in entry order."""
-    sessions = r.events.select("session_id").distinct()
-    depts = F.broadcast(department_tabs(r.events.sparkSession).select("department"))
-    grid = sessions.crossJoin(depts)
+    tabs = F.array(*[F.lit(name) for name, _ in DEPARTMENT_TABS])
+    grid = r.events.select("session_id").distinct().select("session_id", F.explode(tabs).alias("department"))
     lists = r.pending.groupBy("session_id", "department").agg(
         F.sort_array(F.collect_list(F.struct("event_seq", "fee_type", "quantity"))).alias("_l")
     )
