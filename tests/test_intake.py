@@ -84,7 +84,9 @@ def test_verdict_order_and_rejected_lines(spark):
         ],
         SUBMISSIONS,
     )
-    good = lambda sid, seq: (sid, "Receiving", seq, "RCV - Sorting", 1)
+    def good(sid, seq):
+        return (sid, "Receiving", seq, "RCV - Sorting", 1)
+
     lines = spark.createDataFrame(
         [good(2, 1), good(2, 2), good(3, 1), good(5, 1), good(6, 1), good(7, 1), good(7, 1),
          (4, "Shipping", 1, "RCV - Sorting", 3), (4, "Receiving", 2, "Pallet Out", 0), (7, "Crossdock", 2, "Pallet Out", 2),
