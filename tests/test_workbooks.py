@@ -112,3 +112,40 @@ def test_written_files_read_back(spark, scratch):
     rows_back, _ = W.import_workbooks(W.parse_workbooks(table))
     assert rows_back.groupBy("customer").count().orderBy("customer").collect()[0]["count"] == 2
     assert rows_back.where(F.col("customer") == "B").count() == 1
+
+
+def test_migration_renumbers_each_file_after_the_ledger(spark, scratch):
+    from dockledger.plans.migration import migrate_workbooks
+    from dockledger.sources.ledger_store import LedgerStore
+
+    t0, t1, t2 = dt.datetime(2021, 1, 1, 9), dt.datetime(2021, 1, 2, 9), dt.datetime(2021, 1, 3, 9)
+    # Two made-up old workbooks (one per customer) that both restart their ids at WO-000001.
+    old = [
+        (t1, "WO-000001", "R1", "Receiving", "A", "SPD", "F1", 1, "", "", 1, 1, None, 1),
+        (t1, "WO-000001", "R1", "Shipping", "A", "SPD", "F2", 2, "", "", 1, 2, None, 1),
+        (t2, "WO-000002", "R2", "Receiving", "A", "LTL", "F1", 3, "", "", 2, 1, None, 1),
+        (t0, "WO-000001", "R9", "Crossdock", "B", "SPD", "F3", 4, "", "", 1, 1, None, 1),
+        (t2, "WO-000001", "R9", "Crossdock", "B", "SPD", "F3", 5, "", "", 1, 2, None, 1),
+    ]
+    books = W.as_workbook_table(W.export_workbooks(spark.createDataFrame(old, LEDGER)))
+    # A file that is not a workbook at all, made up for the test.
+    broken = _table(spark, [("broken.xlsx", b"not a zip archive")])
+    stored = [(t0, "WO-000007", "X", "Receiving", "A", "SPD", "F1", 1, "", "", 7, 1, 11, 3)]
+    store = LedgerStore(spark, f"{scratch}/ledger", earlier=spark.createDataFrame(stored, LEDGER))
+    out = migrate_workbooks(spark, books.unionByName(broken), store, f"{scratch}/work")
+
+    got = sorted(
+        (r.customer, r.quantity, r.old_id, r.work_order_id, r.wo_number, r.line_no, r.batch_id, r.submission_id)
+        for r in out.collect()
+    )
+    # B's order starts earliest, then A's first order, then A's second; numbering continues after 7.
+    assert got == [
+        ("A", 1, "WO-000001", "WO-000009", 9, 1, 4, None),
+        ("A", 2, "WO-000001", "WO-000009", 9, 2, 4, None),
+        ("A", 3, "WO-000002", "WO-000010", 10, 1, 4, None),
+        ("B", 4, "WO-000001", "WO-000008", 8, 1, 4, None),
+        ("B", 5, "WO-000001", "WO-000008", 8, 2, 4, None),
+    ]
+    assert sorted(r.wo_number for r in store.batch(4).collect()) == [8, 8, 9, 9, 10]
+    q = spark.read.parquet(f"{scratch}/work/quarantine").collect()
+    assert [(r.source_file, r.reason) for r in q] == [("broken.xlsx", "UNREADABLE_FILE")]
