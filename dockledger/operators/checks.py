@@ -16,21 +16,17 @@ CARRIERS = ["SPD", "LTL"]
 
 
 def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """One row per submission_id (re-delivered copies are identical), clustered by it.
+    """One row per submission (re-delivered copies are whole-row equal).
 
-    Copies are whole-row equal, so a hash ``distinct`` removes them; clustering on
-    submission_id first lets the joins on that key reuse this shuffle.
+    A plain ``distinct`` drops copies in a partial aggregate before the shuffle,
+    so a large group of copies never travels to, or piles up in, one task.
     """
-    return submissions.repartition("submission_id").distinct()
+    return submissions.distinct()
 
 
 def distinct_lines(fee_lines: DataFrame) -> DataFrame:
-    """One row per (submission_id, add_seq), clustered by submission_id.
-
-    Partitioning on submission_id alone lets the later per-submission count,
-    the join to submissions and the line numbering reuse this one shuffle.
-    """
-    return fee_lines.repartition("submission_id").distinct()
+    """One row per distinct fee line; copies are dropped map-side as for submissions."""
+    return fee_lines.distinct()
 
 
 def reference_required(submissions: DataFrame) -> DataFrame:

@@ -57,3 +57,33 @@ def test_positions_do_not_depend_on_partitioning(spark):
     b = ordering.ordered_positions(df.repartition(13), ["k", "id"], partitions=11).select("id", "position")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.agg(F.max("position")).first()[0] == 500
+
+
+def test_line_numbers_of_an_order_spread_over_many_chunks(spark, monkeypatch):
+    from pyspark.sql import Window
+
+    from dockledger.operators import lines as L
+
+    monkeypatch.setattr(L, "LINE_CHUNK", 64)
+    # One large order (id 1) across departments and many blocks, with negative and
+    # missing entry positions, plus small orders beside it.
+    big = spark.range(0, 5000).select(
+        F.lit(1).cast("bigint").alias("submission_id"),
+        (F.col("id") % 3 + 1).cast("int").alias("dept_rank"),
+        F.when(F.col("id") % 997 == 0, F.lit(None)).otherwise(F.col("id") * 7 - 900).alias("add_seq"),
+    )
+    small = spark.createDataFrame([(2, 1, 5), (2, 3, 1), (2, 1, 2), (3, 2, 9)], "submission_id bigint, dept_rank int, add_seq bigint")
+    valid = big.unionByName(small).withColumn("department", F.lit("d"))
+    got = L.number_lines(valid)
+    w = Window.partitionBy("submission_id").orderBy("dept_rank", F.col("add_seq").asc_nulls_first())
+    # Rows with a null add_seq tie with each other, so compare the multiset of numbers per (order, key).
+    expected = valid.withColumn("line_no", F.row_number().over(w).cast("int"))
+
+    def keyed(df):
+        return sorted(
+            (r.submission_id, r.dept_rank, r.add_seq if r.add_seq is not None else -(10**18), r.line_no)
+            for r in df.select("submission_id", "dept_rank", "add_seq", "line_no").collect()
+        )
+
+    assert keyed(got) == keyed(expected)
+    assert got.where("submission_id = 1").agg(F.max("line_no")).first()[0] == 5000
