@@ -285,6 +285,13 @@ def attachment_volume_by_month(spark: SparkSession, d: str) -> DataFrame:
     return att.attachment_volume_by_month(stored.join(times, "submission_id"))
 
 
+def attachment_dedup_report(spark: SparkSession, d: str) -> DataFrame:
+    """Contents stored under more than one accepted order, by SHA-256, with the bytes one copy would save."""
+    acc = _accepted(spark, d)
+    stored = att.attachments_to_store(acc, _t(spark, d, "attachments"))
+    return att.shared_contents(att.stored_summary(stored))
+
+
 def missing_attachments(spark: SparkSession, d: str) -> DataFrame:
     """Accepted orders naming a file with no stored bytes."""
     return att.missing_attachments(_accepted(spark, d), _t(spark, d, "attachments"))

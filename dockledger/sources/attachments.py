@@ -85,3 +85,29 @@ def attachment_volume_by_month(stored_with_time: DataFrame) -> DataFrame:
         F.max("n_bytes").alias("max_bytes"),
         F.count(F.when(F.col("n_bytes") == 0, 1)).alias("n_empty"),
     )
+
+
+def shared_contents(summary: DataFrame) -> DataFrame:
+    """Per SHA-256 stored under more than one order: size, orders, names and the bytes a shared copy saves.
+
+    ``summary`` is :func:`stored_summary` output (one row per order).  Uploads
+    are saved once per order, so the same document sent with many orders is
+    stored many times; ``wasted_bytes`` is what keeping one copy would save.
+    Every aggregate combines map-side, so one content stored under a large
+    share of all orders is reduced before the shuffle.
+    """
+    g = summary.groupBy("sha256").agg(
+        F.max("n_bytes").alias("n_bytes"),
+        F.count(F.lit(1)).alias("n_orders"),
+        F.countDistinct("file_name").alias("n_file_names"),
+        F.min(F.struct("submission_id", "file_link")).alias("_first"),
+    )
+    return g.where(F.col("n_orders") > 1).select(
+        "sha256",
+        "n_bytes",
+        "n_orders",
+        "n_file_names",
+        ((F.col("n_orders") - 1) * F.col("n_bytes")).cast("bigint").alias("wasted_bytes"),
+        F.col("_first")["submission_id"].alias("first_submission_id"),
+        F.col("_first")["file_link"].alias("first_file_link"),
+    )
