@@ -24,14 +24,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.config import reliable_checkpoint
 from dockledger.functions.stamps import attachment_path, epoch_seconds, truncate_to_seconds
 from dockledger.functions.text import is_blank
 from dockledger.operators.checks import carrier_ok, quantity_ok
-from dockledger.operators.ordering import keyed_count_before, keyed_last, ordered_positions
+from dockledger.operators.ordering import (
+    apply_chunk_offsets,
+    chunk_numbers,
+    chunked_row_number,
+    keyed_count_before,
+    keyed_last,
+    ordered_positions,
+)
 from dockledger.sources.catalogs import DEPARTMENT_TABS, customer_catalog, department_tabs, fee_pair_flag, known_customer_flag
 
 KINDS = ["set_header", "set_notes", "set_file", "add_fee", "submit"]
@@ -165,15 +172,8 @@ def draft_submit(r: DraftReplay) -> DataFrame:
 
 def draft_accumulate(r: DraftReplay) -> DataFrame:
     """Pending lines per session at the end of the log, numbered by event_seq."""
-    w = Window.partitionBy("session_id").orderBy("event_seq")
-    return r.pending.select(
-        "session_id",
-        F.row_number().over(w).cast("int").alias("position"),
-        "event_seq",
-        "department",
-        "fee_type",
-        "quantity",
-    )
+    numbered = chunked_row_number(r.pending, ["session_id"], [], "event_seq", "position")
+    return numbered.select("session_id", "position", "event_seq", "department", "fee_type", "quantity")
 
 
 def latest_fields(prepared: DataFrame, default_customer: str) -> DataFrame:
@@ -257,10 +257,10 @@ def draft_ledger_rows(r: DraftReplay, base: int = 0) -> DataFrame:
     orders = orders_from_drafts(r, base)
     lines = r.fees.select("session_id", "seg", F.col("event_seq").alias("fee_seq"), "department", "dept_rank",
                           "fee_type", "quantity")
-    w = Window.partitionBy("submission_id").orderBy("dept_rank", "fee_seq")
+    # An accepted submit closes its segment, so an order's lines are its segment's fees.
+    numbered, offsets, chunk_keys = chunk_numbers(lines, ["session_id", "seg"], ["dept_rank"], "fee_seq", "line_no")
     return (
-        orders.join(lines, ["session_id", "seg"])
-        .withColumn("line_no", F.row_number().over(w).cast("int"))
+        apply_chunk_offsets(numbered, offsets.join(orders, ["session_id", "seg"]), chunk_keys, "line_no")
         .select(
             "submitted_at",
             "work_order_id",

@@ -19,8 +19,8 @@ from dockledger.functions.ids import format_work_order_id
 from dockledger.functions.stamps import attachment_path, truncate_to_seconds
 from dockledger.functions.text import is_blank
 from dockledger.operators.checks import carrier_ok, distinct_submissions, judged_lines, line_counts
-from dockledger.operators.lines import join_line_numbers, line_chunks
-from dockledger.operators.ordering import ordered_positions
+from dockledger.operators.lines import line_chunks
+from dockledger.operators.ordering import apply_chunk_offsets, ordered_positions
 from dockledger.schemas import LEDGER_ROW
 from dockledger.sources.catalogs import known_customer_flag
 
@@ -136,9 +136,9 @@ def submit_work_orders(submissions: DataFrame, fee_lines: DataFrame, customers:
     valid = judged.where("valid").select("submission_id", "department", "dept_rank", "add_seq", "fee_type", "quantity")
     # Header fields ride on the per-chunk offsets, so the lines, already
     # clustered by chunk for numbering, are not shuffled again by order.
-    numbered, offsets = line_chunks(valid)
+    numbered, offsets, chunk_keys = line_chunks(valid)
     rows = (
-        join_line_numbers(numbered, offsets.join(accepted, "submission_id"))
+        apply_chunk_offsets(numbered, offsets.join(accepted, "submission_id"), chunk_keys, "line_no")
         .select(
             "submitted_at",
             "work_order_id",

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.operators.checks import distinct_lines, distinct_submissions, judged_lines
+from dockledger.operators.ordering import chunk_numbers, chunked_row_number
 from dockledger.sources.catalogs import department_tabs
 
 
@@ -28,49 +29,18 @@ def union_department_fees(submissions: DataFrame, fee_lines: DataFrame) -> DataF
     )
 
 
-# Lines are numbered in chunks: one department of one order, cut into blocks of
-# this many consecutive add_seq values.  A normal order has one chunk per
-# department; an order with millions of lines is spread over many tasks.
-LINE_CHUNK = 1 << 16
-_CHUNK_KEYS = ["submission_id", "dept_rank", "_blk"]
-
-
-def _with_block(lines: DataFrame) -> DataFrame:
-    # Integer division keeps add_seq order; a null add_seq sorts first, as in the window order.
-    return lines.withColumn(
-        "_blk", F.coalesce(F.expr(f"add_seq div {LINE_CHUNK}"), F.lit(-(1 << 62)).cast("bigint"))
-    )
-
-
 def line_chunks(valid_lines: DataFrame, out: str = "line_no"):
-    """(numbered, offsets): lines with a chunk-local ``out``, and one row per chunk with ``_carry``.
+    """(numbered, offsets, chunk_keys) for line numbers per order by department rank, then entry order.
 
-    ``numbered`` is clustered by chunk.  ``_carry`` is the number of lines of
-    the same order in earlier chunks (by department rank, then block), so the
-    line number is ``out + _carry``.
+    See :func:`chunk_numbers`: a normal order has one chunk per department, and
+    an order with millions of lines is spread over many tasks.
     """
-    lines = _with_block(valid_lines)
-    w = Window.partitionBy(*_CHUNK_KEYS).orderBy("add_seq")
-    numbered = lines.withColumn(out, F.row_number().over(w))
-    counts = numbered.groupBy(*_CHUNK_KEYS).agg(F.max(out).alias("_n"))
-    before = Window.partitionBy("submission_id").orderBy("dept_rank", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*_CHUNK_KEYS, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
-    return numbered, offsets
-
-
-def join_line_numbers(numbered: DataFrame, offsets: DataFrame, out: str = "line_no") -> DataFrame:
-    """Lines with their final ``out``; the per-chunk table moves to the lines, not the reverse."""
-    return (
-        numbered.join(offsets, _CHUNK_KEYS)
-        .withColumn(out, (F.col(out) + F.col("_carry")).cast("int"))
-        .drop("_blk", "_carry")
-    )
+    return chunk_numbers(valid_lines, ["submission_id"], ["dept_rank"], "add_seq", out)
 
 
 def number_lines(valid_lines: DataFrame, out: str = "line_no") -> DataFrame:
     """Add ``out``: 1, 2, ... per submission by department rank, then entry order."""
-    numbered, offsets = line_chunks(valid_lines, out)
-    return join_line_numbers(numbered, offsets, out)
+    return chunked_row_number(valid_lines, ["submission_id"], ["dept_rank"], "add_seq", out)
 
 
 def line_numbering(submissions: DataFrame, fee_lines: DataFrame, fees: DataFrame) -> DataFrame:

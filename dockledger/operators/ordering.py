@@ -161,3 +161,47 @@ def keyed_count_before(df: DataFrame, keys: list[str], order: str, chunk: str, f
         .withColumn(out, (F.col("_local_n") + F.coalesce("_carry_n", F.lit(0))).cast("bigint"))
         .drop("_local_n", "_carry_n")
     )
+
+
+# Rows of one key are numbered in chunks of this many consecutive sequence values.
+SEQ_CHUNK = 1 << 16
+_BLK = "_blk"
+
+
+def chunk_numbers(df: DataFrame, keys: list[str], rank_cols: list[str], seq_col: str, out: str):
+    """(numbered, offsets, chunk_keys) for numbering rows 1, 2, ... per ``keys`` in (rank_cols, seq_col) order.
+
+    A chunk is one value of ``keys + rank_cols`` and one block of ``SEQ_CHUNK``
+    consecutive ``seq_col`` values.  ``numbered`` carries a chunk-local ``out``
+    and is clustered by chunk, so a key holding a large share of the rows is
+    spread over many window tasks.  ``offsets`` has one row per chunk with
+    ``_carry``, the row count of the key's earlier chunks.  Rows with a null
+    ``seq_col`` come first within their rank, as in an ascending window.
+    """
+    blk = F.coalesce(F.expr(f"`{seq_col}` div {SEQ_CHUNK}"), F.lit(-(1 << 62)).cast("bigint"))
+    chunk_keys = [*keys, *rank_cols, _BLK]
+    rows = df.withColumn(_BLK, blk)
+    numbered = rows.withColumn(out, F.row_number().over(Window.partitionBy(*chunk_keys).orderBy(seq_col)))
+    counts = numbered.groupBy(*chunk_keys).agg(F.max(out).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(*rank_cols, _BLK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*chunk_keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    return numbered, offsets, chunk_keys
+
+
+def apply_chunk_offsets(numbered: DataFrame, offsets: DataFrame, chunk_keys: list[str], out: str) -> DataFrame:
+    """Rows of :func:`chunk_numbers` with their final ``out``; the per-chunk table moves, not the rows.
+
+    ``offsets`` may carry extra columns (for example an order's header), which
+    are attached to every row of the chunk by the same join.
+    """
+    return (
+        numbered.join(offsets, chunk_keys)
+        .withColumn(out, (F.col(out) + F.col("_carry")).cast("int"))
+        .drop(_BLK, "_carry")
+    )
+
+
+def chunked_row_number(df: DataFrame, keys: list[str], rank_cols: list[str], seq_col: str, out: str) -> DataFrame:
+    """Add ``out``: 1, 2, ... per ``keys`` in (rank_cols, seq_col) order, without one task per key."""
+    numbered, offsets, chunk_keys = chunk_numbers(df, keys, rank_cols, seq_col, out)
+    return apply_chunk_offsets(numbered, offsets, chunk_keys, out)

@@ -11,11 +11,12 @@ to the checkpoint when the job starts on a ledger that already has batches.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.stamps import attachment_path, truncate_to_seconds
 from dockledger.operators.intake import number_orders
+from dockledger.operators.ordering import apply_chunk_offsets, chunk_numbers
 from dockledger.schemas import LEDGER_ROW
 from dockledger.sources import workbooks as W
 from dockledger.sources.ledger_store import LedgerStore
@@ -69,8 +70,8 @@ def ledger_rows_from_records(records: DataFrame, base: int) -> DataFrame:
     lines = records.where(F.col("record") == "line").select(
         F.col("event_seq").alias("submission_id"), "line_seq", "department", "dept_rank", "fee_type", "quantity"
     )
-    w = Window.partitionBy("submission_id").orderBy("dept_rank", "line_seq")
-    rows = orders.join(lines, "submission_id").withColumn("line_no", F.row_number().over(w).cast("int")).select(
+    numbered, offsets, chunk_keys = chunk_numbers(lines, ["submission_id"], ["dept_rank"], "line_seq", "line_no")
+    rows = apply_chunk_offsets(numbered, offsets.join(orders, "submission_id"), chunk_keys, "line_no").select(
         "submitted_at",
         "work_order_id",
         "reference_number",

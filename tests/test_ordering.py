@@ -64,7 +64,7 @@ def test_line_numbers_of_an_order_spread_over_many_chunks(spark, monkeypatch):
 
     from dockledger.operators import lines as L
 
-    monkeypatch.setattr(L, "LINE_CHUNK", 64)
+    monkeypatch.setattr(ordering, "SEQ_CHUNK", 64)
     # One large order (id 1) across departments and many blocks, with negative and
     # missing entry positions, plus small orders beside it.
     big = spark.range(0, 5000).select(
