@@ -180,8 +180,11 @@ def chunk_numbers(df: DataFrame, keys: list[str], rank_cols: list[str], seq_col:
     """
     blk = F.coalesce(F.expr(f"`{seq_col}` div {SEQ_CHUNK}"), F.lit(-(1 << 62)).cast("bigint"))
     chunk_keys = [*keys, *rank_cols, _BLK]
+    # Rows tied on seq_col are ordered by their other values, so a retried task numbers them alike.
+    ties = [c for c, t in df.dtypes if c not in (*keys, *rank_cols, seq_col) and not t.startswith("map")]
     rows = df.withColumn(_BLK, blk)
-    numbered = rows.withColumn(out, F.row_number().over(Window.partitionBy(*chunk_keys).orderBy(seq_col)))
+    w = Window.partitionBy(*chunk_keys).orderBy(seq_col, *ties)
+    numbered = rows.withColumn(out, F.row_number().over(w))
     counts = numbered.groupBy(*chunk_keys).agg(F.max(out).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(*rank_cols, _BLK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*chunk_keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
