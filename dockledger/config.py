@@ -73,6 +73,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared work folder and read it back with its schema.
+
+    Like a checkpoint it cuts the lineage, but later readers get only the columns they ask for.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/dockledger/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder (``spark.checkpoint.dir``) and cut its lineage.
 
