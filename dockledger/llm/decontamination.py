@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockledger.config import saved
+from dockledger.config import saved, small
 
 WINDOW_WORDS = 13
 SLOP_WORDS = 2
@@ -175,3 +175,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, words_per_hit
     """``search_index`` over all ``documents``, with n_hit and contaminated: at least one word in ``words_per_hit`` is hit."""
     found = search_index(build_index(documents), benchmark, **search).withColumn("n_hit", hit_words(F.col("hits")))
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words")))
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **find) -> DataFrame:
+    """``documents`` without the contaminated ones; rows that share a doc_id go if one of them does."""
+    bad = find_contamination(documents, benchmark, **find).filter("contaminated").select(F.col("doc_id").alias("bad_id")).distinct()
+    return documents.join(small(saved(bad, "contaminated")), F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dockledger.llm.decontamination import find_contamination
 from dockledger.llm.html_text import extract_text
 from dockledger.llm.mixing import plan_mix
+from dockledger.llm.quality import score_quality
 from dockledger.llm.sharding import assign_shards
 from dockledger.llm.simhash import find_near_duplicates
 from dockledger.llm.token_counts import count_tokens
@@ -60,3 +61,13 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of each document."""
     return assign_shards(_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).select("doc_id", "shard")
+
+
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The documents that labels call good and free of abuse."""
+    return labels.filter("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How surprising each document is to a model of trusted text, and whether it is accepted."""
+    return score_quality(_table(spark, data_dir, "documents"), trusted_documents(_table(spark, data_dir, "labels")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockledger.config import saved
+from dockledger.config import saved, small
 from dockledger.llm.components import component_roots
 
 SHINGLE_WORDS = 4
@@ -171,6 +171,5 @@ def drop_near_duplicates(documents: DataFrame, **find) -> DataFrame:
 
     Rows that share the kept doc_id all stay, and so do rows without doc_id, which can't be told apart.
     """
-    kept = find_near_duplicates(documents, **find).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    unnamed = documents.sparkSession.range(1).select(F.lit(None).cast(documents.schema["doc_id"].dataType))
-    return documents.join(kept.union(unnamed), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    copies = find_near_duplicates(documents, **find).filter("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
+    return documents.join(small(saved(copies, "near-copies")), F.col("doc_id") == F.col("copy_id"), "left_anti")
