@@ -14,6 +14,7 @@ from dockledger.llm.mixing import plan_mix
 from dockledger.llm.quality import score_quality
 from dockledger.llm.sharding import assign_shards
 from dockledger.llm.simhash import find_near_duplicates
+from dockledger.llm.substrings import remove_repeats
 from dockledger.llm.token_counts import count_tokens
 from dockledger.llm.vector_search import nearest_vectors
 
@@ -42,6 +43,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier text, and a digest of the rest."""
+    left = remove_repeats(_table(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document."""
     return count_tokens(_table(spark, data_dir, "documents"))
