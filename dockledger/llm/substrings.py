@@ -90,7 +90,8 @@ def _ranks(ids: pa.Array) -> np.ndarray:
 def _batch(kind: pa.DataType, ids: list, numbers: dict[str, list[np.ndarray]], same: list[str]) -> pa.RecordBatch | None:
     """A row for each entry, ``decided`` if an equal one comes earlier in the batch.
 
-    Decided rows get a random leading key: they need no more comparing, and would crowd one range.
+    Decided rows need no more comparing.  Those that follow each other in a document become one row, with a
+    random leading key, as they would crowd one range.
     """
     if not ids:
         return None
@@ -99,6 +100,11 @@ def _batch(kind: pa.DataType, ids: list, numbers: dict[str, list[np.ndarray]], s
     decided = _repeats([_ranks(owner), columns["start"]], [columns[k] for k in same])
     spread = np.arange(len(decided), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     columns["lead"] = np.where(decided, columns["lead"] ^ spread.view(np.int64), columns["lead"])
+    text_no = np.repeat(np.arange(len(ids)), [n for _, n in ids])
+    follows = decided[1:] & decided[:-1] & (text_no[1:] == text_no[:-1]) & (columns["start"][1:] == (columns["start"] + columns["size"])[:-1])
+    head = np.flatnonzero(np.concatenate([[True], ~follows]))
+    size = np.add.reduceat(columns["size"], head)
+    owner, decided, columns = owner.take(pa.array(head)), decided[head], {k: v[head] for k, v in columns.items()} | {"size": size}
     return pa.RecordBatch.from_pydict({"doc_id": owner, **columns, "decided": decided})
 
 
@@ -133,7 +139,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = Hasher(2), Hasher(3)
         for batch in batches:
-            ids, numbers = [], {"start": [], "lead": [], "content": []}
+            ids, numbers = [], {"start": [], "size": [], "lead": [], "content": []}
             for doc_id, text, unclear in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), batch["unclear"].to_pylist()):
                 begin, size = np.array([(u["start"], u["size"]) for u in unclear], np.int64).T
                 starts = np.unique(np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum()))
@@ -142,6 +148,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                     if len(here):
                         ids.append((doc_id, len(here)))
                         numbers["start"].append(here + at)
+                        numbers["size"].append(np.ones(len(here), np.int64))
                         numbers["lead"].append(first.parts(first.prefixes(data), here, here + min_bytes))
                         numbers["content"].append(second.parts(second.prefixes(data), here, here + min_bytes) >> np.uint64(32))
             if found := _batch(batch.schema.field("doc_id").type, ids, numbers, ["lead", "content"]):
@@ -162,8 +169,8 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     whole = saved(marked.groupBy("doc_id").agg(F.collect_list(F.when(~F.col("unclear"), F.col("run"))).alias("spans"),
                                                F.collect_list(F.when(F.col("unclear"), F.col("run"))).alias("unclear")), "repeated-runs")
     open_texts = texts.join(whole.filter(F.size("unclear") > 0).select("doc_id", "unclear"), "doc_id").select("doc_id", "text", "unclear")
-    single = (compared(open_texts.mapInArrow(strings, f"doc_id {id_type}, start long, lead long, content long, decided boolean")).filter("repeated")
-              .groupBy("doc_id").agg(F.collect_list(F.struct("start", F.lit(1).cast("long").alias("size"))).alias("spans")))
+    single = (compared(open_texts.mapInArrow(strings, f"doc_id {id_type}, start long, size long, lead long, content long, decided boolean")).filter("repeated")
+              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
     return saved(whole.select("doc_id", "spans").union(single).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeated-strings")
 
 
