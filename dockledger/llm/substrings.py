@@ -2,7 +2,7 @@
 
 A string of 100 bytes is compared as the start of a suffix.  Each has an anchor, the part of it with
 the smallest hash, so equal strings have equal anchors in equal places.  Neighbouring strings with the
-same anchor form a run.  Suffixes are thus kept only for runs, about one in thirty, and lead with their
+same anchor form a run.  Suffixes are thus kept only for runs, about one in twenty-five, and lead with their
 anchor.  Spark samples splitters, deals the suffixes out by ranges of their leading key and sorts each
 range by one key after the other.  Equal runs become neighbours, and all but the first are repeats.
 Runs that share only their anchor may still have strings in common.  These strings are compared one by
@@ -57,7 +57,7 @@ class Hasher:
 
 def find_runs(data: np.ndarray, hasher: Hasher, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Start, number of strings, anchor hash and content hash of each run of ``min_bytes`` long strings."""
-    anchor_bytes = min_bytes // 3
+    anchor_bytes = min_bytes // 2
     reach = min_bytes - anchor_bytes + 1
     sums = hasher.prefixes(data)
     places = np.arange(len(data) - anchor_bytes + 1)
