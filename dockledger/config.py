@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -26,6 +25,7 @@ def build_session(app_name: str = "dockledger", master: str | None = None, shuff
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -64,13 +64,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop path and file system of ``path``, the cluster's default one if it names none."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/dockledger/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The full URI of a new, unique folder under the shared checkpoint root for one run of a job."""
+    p, fs = file_system(spark, f"{checkpoint_root(spark)}/dockledger/{name}-{uuid.uuid4().hex[:12]}")
+    fs.mkdirs(p)
+    return fs.makeQualified(p).toString()
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -93,18 +97,9 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SIZE_CHECKED: dict = {}
-
-
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a catalog-sized table, given only after its size is checked.
 
     Above the bound the table is returned as is and the planner picks a shuffle join.
-    The check is remembered per plan, so a catalog is counted once per session.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    fits = _SIZE_CHECKED.get(key)
-    if fits is None:
-        fits = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKED[key] = fits
-    return F.broadcast(df) if fits else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

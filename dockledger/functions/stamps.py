@@ -11,13 +11,16 @@ def truncate_to_seconds(ts: Column) -> Column:
 
 
 def ledger_stamp(ts: Column) -> Column:
-    """The ledger's text stamp, ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """The ledger's text stamp, ``yyyy-MM-dd HH:mm:ss``.
+
+    Taken from the text of the zone-less timestamp, since formatting it would go through the session time zone.
+    """
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def file_stamp(ts: Column) -> Column:
     """The file-name stamp, ``yyyyMMdd_HHmmss``."""
-    return F.date_format(ts, "yyyyMMdd_HHmmss")
+    return F.translate(ledger_stamp(ts), " -:", "_")
 
 
 def attachment_path(submitted_at: Column, file_name: Column) -> Column:

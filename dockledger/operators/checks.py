@@ -15,13 +15,14 @@ from dockledger.sources.catalogs import fee_pair_flag, known_customer_flag
 CARRIERS = ["SPD", "LTL"]
 
 
-def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """One row per submission (re-delivered copies are whole-row equal).
+def distinct_submissions(submissions: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` (default: all) of one row per submission (re-delivered copies are whole-row equal).
 
+    Columns are chosen first, so that long notes are neither read nor shuffled where nobody asks for them.
     A plain ``distinct`` drops copies in a partial aggregate before the shuffle,
     so a large group of copies never travels to, or piles up in, one task.
     """
-    return submissions.distinct()
+    return submissions.select(*columns or submissions.columns).distinct()
 
 
 def distinct_lines(fee_lines: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def distinct_lines(fee_lines: DataFrame) -> DataFrame:
 
 def reference_required(submissions: DataFrame) -> DataFrame:
     """submission_id, reference_number, is_blank (null or only str.strip whitespace)."""
-    s = distinct_submissions(submissions)
+    s = distinct_submissions(submissions, "submission_id", "reference_number")
     return s.select("submission_id", "reference_number", is_blank(F.col("reference_number")).alias("is_blank"))
 
 
@@ -51,13 +52,13 @@ def quantity_check(fee_lines: DataFrame) -> DataFrame:
 
 def carrier_check(submissions: DataFrame) -> DataFrame:
     """submission_id, carrier_type, carrier_ok (exactly SPD or LTL)."""
-    s = distinct_submissions(submissions)
+    s = distinct_submissions(submissions, "submission_id", "carrier_type")
     return s.select("submission_id", "carrier_type", carrier_ok().alias("carrier_ok"))
 
 
 def customer_check(submissions: DataFrame, customers: DataFrame) -> DataFrame:
     """submission_id, customer, customer_known (exactly a catalog code)."""
-    s = distinct_submissions(submissions).select("submission_id", "customer")
+    s = distinct_submissions(submissions, "submission_id", "customer")
     return known_customer_flag(s, customers)
 
 
@@ -89,7 +90,7 @@ def line_counts(judged: DataFrame) -> DataFrame:
 
 def has_fees(submissions: DataFrame, fee_lines: DataFrame, fees: DataFrame) -> DataFrame:
     """submission_id, n_lines, n_valid, has_fees for every submission (zeros without lines)."""
-    s = distinct_submissions(submissions).select("submission_id")
+    s = distinct_submissions(submissions, "submission_id")
     counts = line_counts(judged_lines(fee_lines, fees))
     return (
         s.join(counts, "submission_id", "left")

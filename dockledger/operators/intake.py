@@ -59,8 +59,8 @@ def max_work_order_number(ledger: DataFrame | None) -> int:
 
 
 def judge_submissions(submissions: DataFrame, judged: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct submissions with n_lines, n_valid and status."""
-    s = distinct_submissions(submissions)
+    """Distinct submissions (what the rules and the numbering read of them) with n_lines, n_valid and status."""
+    s = distinct_submissions(submissions, "submission_id", "submitted_at", "reference_number", "customer", "carrier_type")
     s = s.join(line_counts(judged), "submission_id", "left")
     s = known_customer_flag(s, customers)
     return s.withColumn(
@@ -118,13 +118,13 @@ def submit_work_orders(submissions: DataFrame, fee_lines: DataFrame, customers:
     if keep_judged:
         subs = subs.persist(StorageLevel.MEMORY_AND_DISK)
 
-    header_cols = ["submission_id", "submitted_at", "reference_number", "customer", "carrier_type", "notes", "file_name"]
-    accepted = number_orders(subs.where(F.col("status") == "ACCEPTED").select(*header_cols), base)
+    ids = number_orders(subs.where(F.col("status") == "ACCEPTED").select("submission_id", "submitted_at"), base)
+    headers = distinct_submissions(submissions, "submission_id", "reference_number", "customer", "carrier_type", "notes", "file_name")
+    accepted = ids.join(headers, "submission_id")
 
-    ids = accepted.select("submission_id", "work_order_id")
     verdicts = (
         subs.select("submission_id", "status")
-        .join(ids, "submission_id", "left")
+        .join(ids.select("submission_id", "work_order_id"), "submission_id", "left")
         .select("submission_id", "status", message_expr(F.col("status"), F.col("work_order_id")).alias("message"),
                 "work_order_id")
     )
@@ -162,5 +162,4 @@ def submit_work_orders(submissions: DataFrame, fee_lines: DataFrame, customers:
 
 def judged_lines_present(judged: DataFrame, submissions: DataFrame) -> DataFrame:
     """Judged lines of submissions that exist."""
-    ids = distinct_submissions(submissions).select("submission_id")
-    return judged.join(ids, "submission_id", "left_semi")
+    return judged.join(submissions.select("submission_id"), "submission_id", "left_semi")

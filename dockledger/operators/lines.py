@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.operators.checks import distinct_lines, distinct_submissions, judged_lines
+from dockledger.operators.checks import distinct_lines, judged_lines
 from dockledger.operators.ordering import chunk_numbers, chunked_row_number
 from dockledger.sources.catalogs import department_tabs
 
 
 def _present(lines: DataFrame, submissions: DataFrame) -> DataFrame:
     """Lines whose submission exists (lines of never-submitted drafts are left out)."""
-    ids = distinct_submissions(submissions).select("submission_id")
-    return lines.join(ids, "submission_id", "left_semi")
+    return lines.join(submissions.select("submission_id"), "submission_id", "left_semi")
 
 
 def union_department_fees(submissions: DataFrame, fee_lines: DataFrame) -> DataFrame:

@@ -42,8 +42,7 @@ def run_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore, out_dir
         batch_id = store.max_batch_id() + 1
     if base is None:
         base = store.max_wo_number(before_batch=batch_id)
-    several = len(outputs) > 1 or attachments is not None
-    result = submit_work_orders(t.submissions, t.fee_lines, t.customers, t.fees, base=base, keep_judged=several)
+    result = submit_work_orders(t.submissions, t.fee_lines, t.customers, t.fees, base=base, keep_judged=True)
     accepted = result.accepted
     try:
         if "verdicts" in outputs:
@@ -72,8 +71,8 @@ def incremental_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore,
 
     The inputs are staged once, partitioned by month, so each batch reads only
     its own month.  Batch k gets batch id ``first + k`` and its id base from the
-    ledger and the batches before it, so a restart resumes at the first unwritten
-    batch and a rerun of a batch replaces only that batch.  Because batches are
+    ledger and all batches before it, those of an earlier run included, so a restart
+    resumes at the first unwritten batch and gives no id twice.  Because batches are
     time ordered, the ids equal a single run over all submissions.
     """
     subs = t.submissions.withColumn(
@@ -92,14 +91,12 @@ def incremental_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore,
     done = set(store.batch_ids())
     sub_schema = t.submissions.schema
     line_schema = t.fee_lines.schema
-    base = None
+    base = store.max_wo_number(before_batch=first)
     for k, m in enumerate(months):
         bid = first + k
         if bid in done:
+            base = max(base, _largest_number(store, bid))
             continue
-        if base is None:
-            # Read once from the ledger and the batches already written; then carried forward.
-            base = store.max_wo_number(before_batch=bid)
         part = f"batch_month={m.isoformat()}"
         bt = IntakeTables(
             submissions=spark.read.schema(sub_schema).parquet(f"{stage}/submissions/{part}"),
@@ -110,8 +107,7 @@ def incremental_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore,
             fees=t.fees,
         )
         run_intake(spark, bt, store, f"{work}/outputs", batch_id=bid, base=base, outputs=("ledger",))
-        written_max = store.batch(bid).agg(F.max("wo_number")).first()[0]
-        base = max(base, int(written_max)) if written_max is not None else base
+        base = max(base, _largest_number(store, bid))
     mapping = spark.createDataFrame([(first + k, m) for k, m in enumerate(months)], "batch_id bigint, batch_month date")
     written = store.stored().join(F.broadcast(mapping), "batch_id")
     return written.select(
@@ -120,6 +116,10 @@ def incremental_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore,
     )
 
 
+def _largest_number(store: LedgerStore, batch_id: int) -> int:
+    return store.batch(batch_id).agg(F.max("wo_number")).first()[0] or 0
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

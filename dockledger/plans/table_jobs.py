@@ -558,7 +558,7 @@ def workbook_stream_import(spark: SparkSession, d: str) -> DataFrame:
     w = work_dir(spark, "workbook_stream_import")
     q = streams.start_workbook_stream(spark, stream_table(spark, d, "ledger_workbooks"), f"{w}/out", f"{w}/checkpoint")
     q.awaitTermination()
-    rows = spark.read.parquet(f"{w}/out/rows")
+    rows = streams.imported_rows(spark, f"{w}/out")
     return rows.select(
         "source_file", "source_row", "work_order_id", "wo_number", "submitted_at", "customer", "fee_type", "quantity"
     )

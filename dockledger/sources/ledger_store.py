@@ -1,8 +1,7 @@
 """The stored ledger: Parquet partitioned by append batch.
 
 Appends never rewrite earlier rows.  Each append is one ``batch_id=<n>``
-partition written with dynamic partition overwrite, so retrying a batch
-replaces only that batch and an empty batch writes nothing.  A read-only table
+folder, so retrying a batch replaces only that batch.  A read-only table
 of earlier rows (for example a ledger kept elsewhere) can stand in as the
 store's first batches.
 """
@@ -110,11 +109,9 @@ class LedgerStore:
         return best
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write ``rows`` as batch ``batch_id``, replacing only that batch if it was written before."""
-        out = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*LEDGER_COLUMNS)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.root)
-        )
+        """Write ``rows`` as batch ``batch_id``, replacing only that batch if it was written before.
+
+        A batch without rows is stored too, so a rerun that yields none leaves nothing of the earlier run.
+        """
+        out = rows.select(*[c for c in LEDGER_COLUMNS if c != "batch_id"])
+        out.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.root}/batch_id={batch_id}")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockledger.config import file_system
 from dockledger.schemas import TABLES
 
 
@@ -15,11 +16,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` as a stream (new files in the folder arrive as micro-batches)."""
-    r = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet`` as a stream.
+
+    A table stored as a folder is streamed from that folder, and new part files arrive as micro-batches.
+    A single file is picked out of ``data_dir`` by its name.
+    """
+    r = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(data_dir)
+    path, fs = file_system(spark, table := f"{data_dir.rstrip('/')}/{name}.parquet")
+    if fs.getFileStatus(path).isDirectory():
+        return r.parquet(table)
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 @dataclass

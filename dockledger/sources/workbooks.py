@@ -11,15 +11,17 @@ and each part is built as one workbook by ``applyInPandas``.
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.functions.ids import parse_work_order_id
+from dockledger.config import file_system
+from dockledger.functions.ids import format_work_order_id, parse_work_order_id
 from dockledger.functions.stamps import ledger_stamp
 from dockledger.operators.ordering import ordered_positions
-from dockledger.schemas import LEDGER_WORKBOOKS, WORKBOOK_HEADERS
+from dockledger.schemas import WORKBOOK_HEADERS
 from dockledger.sources import xlsx
 
 _RAW_FIELDS = [col for _, col in WORKBOOK_HEADERS]
@@ -33,22 +35,26 @@ RAW_SCHEMA = (
 _STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
+SLICE_ROWS = 50_000
+
+
 def _parse_batch(batches):
+    """Frames of at most ``SLICE_ROWS`` rows, file by file."""
     header_to_col = dict(WORKBOOK_HEADERS)
     cols = ["source_file", "source_row", "file_error", "has_rows"] + [f"raw_{c}" for c in _RAW_FIELDS] + [
         "qty_whole",
         "qty_numeric",
     ]
     for pdf in batches:
-        out = []
         for name, content in zip(pdf["file_name"], pdf["content"]):
+            out = []
             try:
                 rows = xlsx.read_first_sheet(bytes(content) if content is not None else b"")
             except xlsx.UnreadableWorkbook as e:
-                out.append([name, None, f"UNREADABLE_FILE: {e}"[:200], False] + [None] * len(_RAW_FIELDS) + [None, None])
+                yield pd.DataFrame([[name, None, f"UNREADABLE_FILE: {e}", False] + [None] * (len(_RAW_FIELDS) + 2)], columns=cols)
                 continue
-            if not rows:
-                out.append([name, None, None, False] + [None] * len(_RAW_FIELDS) + [None, None])
+            if len(rows) < 2:  # nothing below the header
+                yield pd.DataFrame([[name, None, None, False] + [None] * (len(_RAW_FIELDS) + 2)], columns=cols)
                 continue
             header_no, header_cells = rows[0]
             positions = {}
@@ -56,16 +62,23 @@ def _parse_batch(batches):
                 col = header_to_col.get(xlsx.cell_text(cell))
                 if col and col not in positions:
                     positions[col] = idx
-            data = rows[1:]
-            if not data:
-                out.append([name, None, None, False] + [None] * len(_RAW_FIELDS) + [None, None])
-            for row_no, cells in data:
+            for row_no, cells in rows[1:]:
                 vals = [xlsx.cell_text(cells.get(positions[c])) if c in positions else "" for c in _RAW_FIELDS]
                 q = cells.get(positions["quantity"]) if "quantity" in positions else None
                 q_num = bool(q and q[0])
                 q_whole = xlsx.whole_number(q[1]) if q_num else None
                 out.append([name, row_no - 1, None, True] + vals + [q_whole, q_num])
-        yield pd.DataFrame(out, columns=cols)
+                if len(out) == SLICE_ROWS:
+                    yield _frame(out, cols)
+                    out = []
+            if out:
+                yield _frame(out, cols)
+
+
+def _frame(rows: list, cols: list[str]) -> pd.DataFrame:
+    """Whole numbers beside nulls would become floats and lose digits, so their type is set."""
+    frame = pd.DataFrame(rows, columns=cols, dtype=object)
+    return frame.astype({"source_row": "Int64", "qty_whole": "Int64"})
 
 
 def parse_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -119,6 +132,10 @@ IMPORT_COLUMNS = [
 ]
 
 
+IMPORT_SCHEMA = ("source_file string, source_row long, submitted_at timestamp_ntz, work_order_id string, reference_number string, department string, "
+                 "customer string, carrier_type string, fee_type string, quantity long, notes string, file_link string, wo_number long")
+
+
 def import_workbooks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, quarantine) from :func:`parse_workbooks` output."""
     data = raw.where(F.col("has_rows"))
@@ -146,7 +163,6 @@ def next_id_last_row(raw: DataFrame) -> DataFrame:
     last = readable.groupBy(F.col("source_file")).agg(
         F.max(F.when(F.col("has_rows") & wo.isNotNull(), F.struct(F.col("source_row"), wo.alias("n")))).alias("_last")
     )
-    from dockledger.functions.ids import format_work_order_id
 
     nxt = (F.coalesce(F.col("_last")["n"], F.lit(0)) + 1).cast("bigint")
     return last.select("source_file", nxt.alias("next_number"), format_work_order_id(nxt).alias("next_id"))
@@ -205,7 +221,7 @@ def export_workbooks(ledger: DataFrame, max_rows: int = xlsx.MAX_DATA_ROWS) -> D
 def workbook_file_name(customer, part):
     """A file name safe on any filesystem: a cleaned prefix of the customer, a hash and the part."""
     cleaned = F.substring(F.regexp_replace(F.coalesce(customer, F.lit("null")), "[^A-Za-z0-9_-]", "_"), 1, 40)
-    digest = F.substring(F.sha2(F.coalesce(customer, F.lit("\u0000null")), 256), 1, 10)
+    digest = F.sha2(F.coalesce(customer, F.lit("\u0000null")), 256)
     return F.format_string("ledger_%s_%s_part%04d.xlsx", cleaned, digest, part)
 
 
@@ -219,10 +235,7 @@ def _write_files(root: str):
     def write(batches):
         import pyarrow.fs as pafs
 
-        if "://" in root:
-            fs, base = pafs.FileSystem.from_uri(root)
-        else:
-            fs, base = pafs.LocalFileSystem(), root
+        fs, base = pafs.FileSystem.from_uri(root)
         fs.create_dir(base, recursive=True)
         for pdf in batches:
             sizes = []
@@ -240,7 +253,9 @@ def _write_files(root: str):
 
 def write_workbook_files(books: DataFrame, root: str) -> DataFrame:
     """Write each workbook as its own file under ``root``; returns file_name, n_bytes (lazy)."""
-    return books.select("file_name", "content").mapInPandas(_write_files(root), "file_name string, n_bytes bigint")
+    path, fs = file_system(books.sparkSession, root)
+    uri = re.sub(r"^file:/(?!/)", "file:///", fs.makeQualified(path).toString())
+    return books.select("file_name", "content").mapInPandas(_write_files(uri), "file_name string, n_bytes bigint")
 
 
 def read_workbook_files(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +266,3 @@ def read_workbook_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "content",
     )
-
-
-def workbook_table_schema():
-    return LEDGER_WORKBOOKS

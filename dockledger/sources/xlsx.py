@@ -9,8 +9,10 @@ files over tasks.
 from __future__ import annotations
 
 import io
+import lzma
 import re
 import zipfile
+import zlib
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
@@ -37,7 +39,9 @@ def _col_index(letters: str) -> int:
 
 
 def _unescape(s: str) -> str:
-    return _ESCAPE_IN.sub(lambda m: chr(int(m.group(1), 16)), s)
+    """Text with ``_xHHHH_`` read as characters; halves of a surrogate pair that stand alone become U+FFFD."""
+    s = _ESCAPE_IN.sub(lambda m: chr(int(m.group(1), 16)), s)
+    return s.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def _text_of(elem) -> str:
@@ -81,18 +85,18 @@ def _number_text(v: str) -> str:
         d = Decimal(v)
     except InvalidOperation:
         return v
-    if d.is_finite() and d == d.to_integral_value():
+    if d.is_finite() and d.adjusted() < 30 and d == d.to_integral_value():
         return str(int(d))
     return v
 
 
 def whole_number(v: str):
-    """A numeric cell's value as an int when it is a whole number, else None."""
+    """A numeric cell's value as an int when it is a whole number that fits a bigint, else None."""
     try:
         d = Decimal(v)
     except InvalidOperation:
         return None
-    if d.is_finite() and d == d.to_integral_value():
+    if d.is_finite() and abs(d) < 2**63 and d == d.to_integral_value():
         return int(d)
     return None
 
@@ -112,7 +116,7 @@ def read_first_sheet(content: bytes):
                     shared.append(_text_of(el))
                     el.clear()
         sheet = z.read(sheet_path)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, EOFError, OSError, ValueError) as e:
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, KeyError, ET.ParseError, EOFError, OSError, ValueError, RuntimeError) as e:
         raise UnreadableWorkbook(str(e)) from e
     rows = []
     try:

@@ -70,7 +70,8 @@ def flag_events(events: DataFrame, customers: DataFrame, fees: DataFrame) -> Dat
     ev = fee_pair_flag(ev, fees, out="_pair_ok", rank_out="dept_rank")
     return ev.select(
         "session_id", "event_seq", "event_time", "kind", "customer", "reference_number", "carrier_type", "notes",
-        "file_name", "department", "dept_rank", "fee_type", "quantity",
+        "file_name", "department", "dept_rank", "fee_type",
+        F.col("quantity").cast("string").alias("quantity"),  # pandas would turn large numbers beside nulls into floats
         (F.col("_customer_ok") & carrier_ok()).alias("hdr_ok"),
         (F.col("_pair_ok") & quantity_ok()).alias("fee_ok"),
     )
@@ -135,7 +136,8 @@ def make_session_function(default_customer: str):
         state.update((cust, ref, carrier, notes, file_name, json.dumps(pending), last_seq, n_sub, n_acc))
         rec(record="state", n_pending=len(pending), customer=cust, reference_number=ref, last_seq=last_seq,
             n_submits=n_sub, n_accepted=n_acc)
-        frame = pd.DataFrame(out, columns=_FIELDS)
+        frame = pd.DataFrame(out, columns=_FIELDS, dtype=object)
+        frame["event_time"] = pd.to_datetime(frame["event_time"])
         for c in ("session_id", "event_seq", "fee_count", "line_seq", "quantity", "n_pending", "last_seq", "n_submits",
                   "n_accepted"):
             frame[c] = frame[c].astype("Int64")

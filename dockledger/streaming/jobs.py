@@ -145,9 +145,16 @@ def start_draft_stream(spark: SparkSession, events: DataFrame, customers: DataFr
     return w.start()
 
 
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the micro-batches wrote under ``path``; no rows if none wrote there."""
+    p, fs = _fs(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
+
+
 def open_drafts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest snapshot of every session written by the draft stream."""
-    states = spark.read.parquet(f"{out_dir}/states")
+    states = _written(spark, f"{out_dir}/states", "session_id long, n_pending long, customer string, reference_number string, "
+                      "last_seq long, n_submits long, n_accepted long, batch_id long")
     latest = states.groupBy("session_id").agg(F.max(F.struct("last_seq", "batch_id", *[c for c in states.columns
                                                                                         if c not in ("session_id", "last_seq", "batch_id")])).alias("s"))
     return latest.select(
@@ -163,12 +170,17 @@ def open_drafts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def verdict_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Submit outcomes per day and status, summed over the micro-batches' partial counts."""
-    parts = spark.read.parquet(f"{out_dir}/verdict_counts")
+    parts = _written(spark, f"{out_dir}/verdict_counts", "day date, status string, n_submits long, n_lines long, batch_id long")
     return parts.groupBy("day", "status").agg(
         F.sum("n_submits").cast("bigint").alias("n_submits"), F.sum("n_lines").cast("bigint").alias("n_lines")
     )
 
 
+def imported_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of all workbooks that the stream has imported."""
+    return _written(spark, f"{out_dir}/rows", W.IMPORT_SCHEMA + ", batch_id long")
+
+
 def start_workbook_stream(spark: SparkSession, workbooks: DataFrame, out_dir: str, checkpoint: str,
                           available_now: bool = True):
     """Import workbook files as they arrive; each file once, rows and quarantine per micro-batch.

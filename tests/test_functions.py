@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from dockledger.functions import stamps
 from dockledger.functions import attachment_path, file_stamp, format_work_order_id, is_blank, ledger_stamp
 from dockledger.functions import parse_work_order_id, py_strip, truncate_to_seconds
 
@@ -89,3 +90,15 @@ def test_attachment_path_keeps_name_bytes(spark):
     df = spark.createDataFrame(rows, "t timestamp_ntz, f string")
     got = [r.l for r in df.select(attachment_path(F.col("t"), F.col("f")).alias("l")).collect()]
     assert got == ["uploads/20240305_140709_bol.pdf", "uploads/20240305_140709_../a\\b %20é.pdf", "", ""]
+
+
+def test_stamps_ignore_the_session_time_zone(spark):
+    """02:30 on this day does not exist in New York."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00.25' AS ts").select(
+            stamps.ledger_stamp(F.col("ts")), stamps.attachment_path(F.col("ts"), F.lit("a.pdf"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2024-03-10 02:30:00", "uploads/20240310_023000_a.pdf")

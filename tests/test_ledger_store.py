@@ -1,10 +1,10 @@
-"""Ledger appends: batches continue ids, retries replace only their batch, empty batches write nothing."""
+"""Ledger appends: batches continue ids, retries replace only their batch, also by an empty one."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from dockledger.plans.intake_jobs import run_intake
+from dockledger.plans.intake_jobs import incremental_intake, run_intake
 from dockledger.sources.ledger_store import LedgerStore
 from dockledger.sources.tables import IntakeTables
 
@@ -40,12 +40,41 @@ def test_retry_replaces_only_its_batch(spark, small_dir, scratch):
     assert store.scan().where(F.col("batch_id") < r1.batch_id).count() == t.ledger.count()
 
 
-def test_empty_batch_writes_nothing(spark, small_dir, scratch):
+def test_empty_batch_adds_no_rows(spark, small_dir, scratch):
     t = IntakeTables.load(spark, small_dir)
     store = LedgerStore(spark, f"{scratch}/ledger").init()
     empty = IntakeTables(t.submissions.limit(0), t.fee_lines.limit(0), t.customers, t.fees)
     run_intake(spark, empty, store, f"{scratch}/out")
-    assert store.batch_ids() == []
+    assert store.batch_ids() == [1]
     assert store.scan().count() == 0
     store.init()
     assert store.scan().count() == 0
+
+
+def test_empty_rerun_replaces_the_earlier_rows(spark, small_dir, scratch):
+    rows = IntakeTables.load(spark, small_dir).ledger.limit(5).drop("batch_id")
+    store = LedgerStore(spark, f"{scratch}/ledger").init()
+    store.append(rows, 1)
+    store.append(rows, 2)
+    store.append(rows.limit(0), 1)
+    assert [r.batch_id for r in store.scan().select("batch_id").collect()] == [2] * 5
+
+
+def test_restart_after_an_empty_month_gives_no_id_twice(spark, small_dir, scratch):
+    t = IntakeTables.load(spark, small_dir)
+    month = F.date_trunc("month", "submitted_at").cast("date")
+    blank = F.when(month == F.lit("2024-02-01").cast("date"), "").otherwise(F.col("reference_number"))
+    t.submissions = t.submissions.filter(month.between("2024-01-01", "2024-05-01")).withColumn("reference_number", blank)
+
+    def ids(df):
+        return sorted(map(tuple, df.select("submission_id", "line_no", "wo_number").collect()))
+
+    whole = ids(incremental_intake(spark, t, LedgerStore(spark, f"{scratch}/one"), f"{scratch}/work-one"))
+    store = LedgerStore(spark, f"{scratch}/two")
+    incremental_intake(spark, t, store, f"{scratch}/work-two")
+    # Stand in for a run that stopped: copy all batches but the empty second one and the last.
+    stopped = LedgerStore(spark, f"{scratch}/three")
+    for b in store.batch_ids():
+        if b not in (2, max(store.batch_ids())):
+            stopped.append(store.batch(b).drop("batch_id"), b)
+    assert ids(incremental_intake(spark, t, stopped, f"{scratch}/work-three")) == whole
