@@ -1,6 +1,6 @@
 """Finding benchmark passages in training documents with a positional inverted index.
 
-The index is stored in segments: each holds the documents of about half a million words and, for
+The index is stored in segments: each holds the documents of about a quarter of a million words and, for
 every term, the sorted positions at which it occurs.  A phrase is looked up segment by segment.  Its
 terms' position lists, shifted by the terms' places in the phrase, are intersected from the rarest
 term on, so a phrase costs little where one of its terms is rare or absent.
@@ -22,7 +22,7 @@ from dockledger.config import saved, small
 
 WINDOW_WORDS = 13
 SLOP_WORDS = 2
-SEGMENT_WORDS = 500_000
+SEGMENT_WORDS = 250_000
 BLOCK_BYTES = 16_000_000
 
 # Words are runs of digits, letters and all bytes of non-ASCII characters, A-Z in lower case.

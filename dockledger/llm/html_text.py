@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockledger.llm.batches import slices
+
 # Elements that hold other blocks; the tree of these decides what belongs together.
 CONTAINERS = {"html", "body", "article", "main", "section", "div", "table", "tbody", "tr", "td", "ul", "ol", "dl", "blockquote", "figure", "center"}
 # Elements that begin and end a block of text.
@@ -161,7 +163,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     as it goes.  Repeated rows are kept; further columns are left out.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [main_text(html.as_py()) for html in batch["html"]]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.config import saved, small
+from dockledger.llm.batches import slices
 
 ORDER = 3  # there are at most 256 ** 3 n-grams, however much text is read
 QUANTILE = 0.99
@@ -48,7 +49,7 @@ def _profiles(documents: DataFrame, order: int) -> DataFrame:
     """row (a new key), doc_id, lang, length and the n-gram counts of every document row."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in slices(batches):
             found = [ngram_counts(text.as_py(), order) for text in batch["text"].cast(pa.binary())]
             ends = np.cumsum([0, *(len(g) for g, _ in found)]).astype(np.int32)
             grams, counts = (pa.ListArray.from_arrays(ends, np.concatenate(x).astype(np.int32)) for x in zip(*found)) if found else (pa.array([], pa.list_(pa.int32())),) * 2

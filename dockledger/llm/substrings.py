@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.config import saved
+from dockledger.llm.batches import slices
 
 MIN_BYTES = 100
 PIECE_BYTES = 1 << 22
@@ -125,7 +126,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(1)
-        for batch in batches:
+        for batch in slices(batches):
             ids, numbers = [], {"start": [], "size": [], "lead": [], "content": []}
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary())):
                 for at, data in _pieces(text.as_py(), min_bytes):
@@ -138,7 +139,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = Hasher(2), Hasher(3)
-        for batch in batches:
+        for batch in slices(batches):
             ids, numbers = [], {"start": [], "size": [], "lead": [], "content": []}
             for doc_id, text, unclear in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), batch["unclear"].to_pylist()):
                 begin, size = np.array([(u["start"], u["size"]) for u in unclear], np.int64).T
@@ -197,7 +198,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text, found in zip(batch["text"].cast(pa.binary()), batch["spans"].to_pylist()):
                 data = text.as_py() or b""

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockledger.llm.batches import slices
+
 SPACE = "▁"  # stands before each word in the vocabulary
 MODEL_FILE = "piece_bpe_32k.model"
 KNOWN_WORDS = 1_000_000
@@ -79,7 +81,7 @@ def count_tokens(documents: DataFrame, model_file: str | None = None, known_word
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
-        for batch in batches:
+        for batch in slices(batches):
             totals = []
             for text in batch["text"]:
                 words = text.as_py().split(" ") if text.is_valid and len(text.as_py()) else []
