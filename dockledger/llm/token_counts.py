@@ -82,14 +82,12 @@ def count_tokens(documents: DataFrame, model_file: str | None = None, known_word
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         for batch in slices(batches):
-            totals = []
-            for text in batch["text"]:
-                words = text.as_py().split(" ") if text.is_valid and len(text.as_py()) else []
-                new = set(words).difference(known)
-                if len(known) + len(new) > known_words:
-                    known, new = {}, set(words)
-                known |= count_pieces(new, scores.value)
-                totals.append(sum(map(known.__getitem__, words)))
+            texts = [text.as_py().split(" ") if text.is_valid and len(text.as_py()) else [] for text in batch["text"]]
+            new = set().union(*texts).difference(known)
+            if len(known) + len(new) > known_words:
+                known, new = {}, set().union(*texts)
+            known |= count_pieces(new, scores.value)  # many documents' words at once share more prefixes
+            totals = [sum(map(known.__getitem__, words)) for words in texts]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(totals, pa.int64())], ["doc_id", "n_tokens"])
 
     schema = T.StructType([T.StructField("doc_id", documents.schema["doc_id"].dataType), T.StructField("n_tokens", T.LongType())])
