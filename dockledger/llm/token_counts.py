@@ -41,13 +41,19 @@ def piece_scores(model_file: str | None = None) -> dict[str, float]:
     return {piece: -math.log((rank + 2.7) * total) for rank, piece in enumerate(ranked)}
 
 
-def count_pieces(words: Iterable[str], scores: Mapping[str, float]) -> dict[str, int]:
+def piece_endings(scores: Mapping[str, float]) -> dict[str, float | None]:
+    """Every ending of a piece, with its score if it is a piece itself."""
+    return {piece[i:]: scores.get(piece[i:]) for piece in scores for i in range(len(piece))}
+
+
+def count_pieces(words: Iterable[str], scores: Mapping[str, float], endings: Mapping[str, float | None] | None = None) -> dict[str, int]:
     """Number of pieces in the most probable spelling of each distinct word, its space mark included.
 
     A character that is no piece counts as its UTF-8 bytes, each less probable than any piece.  Of
-    equally probable spellings the one with the longer last piece wins.
+    equally probable spellings the one with the shorter last piece wins.  ``endings`` saves working out
+    ``piece_endings(scores)`` again in each call.
     """
-    longest, byte_score = max(map(len, scores)), min(scores.values()) - 10
+    endings, byte_score = endings or piece_endings(scores), min(scores.values()) - 10
     counts, last = {}, ""
     best, pieces = [0.0], [0]  # by number of characters read
     for word in sorted(set(words)):
@@ -60,8 +66,11 @@ def count_pieces(words: Iterable[str], scores: Mapping[str, float]) -> dict[str,
         for end in range(shared + 1, len(marked) + 1):
             n_bytes = len(marked[end - 1].encode())
             top, n = best[end - 1] + n_bytes * byte_score, pieces[end - 1] + n_bytes
-            for start in range(max(0, end - longest), end):
-                score = scores.get(marked[start:end])
+            for start in range(end - 1, -1, -1):
+                ending = marked[start:end]
+                if ending not in endings:  # then no longer one is a piece
+                    break
+                score = endings[ending]
                 if score is not None and best[start] + score > top:
                     top, n = best[start] + score, pieces[start] + 1
             best.append(top)
@@ -81,12 +90,13 @@ def count_tokens(documents: DataFrame, model_file: str | None = None, known_word
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
+        endings = piece_endings(scores.value)
         for batch in slices(batches):
             texts = [text.as_py().split(" ") if text.is_valid and len(text.as_py()) else [] for text in batch["text"]]
             new = set().union(*texts).difference(known)
             if len(known) + len(new) > known_words:
                 known, new = {}, set().union(*texts)
-            known |= count_pieces(new, scores.value)  # many documents' words at once share more prefixes
+            known |= count_pieces(new, scores.value, endings)  # many documents' words at once share more prefixes
             totals = [sum(map(known.__getitem__, words)) for words in texts]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(totals, pa.int64())], ["doc_id", "n_tokens"])
 
