@@ -3,7 +3,7 @@ import random
 
 from llm_rows import SCHEMA, odd_documents
 
-from dockledger.llm.token_counts import SPACE, count_pieces, count_tokens, piece_scores
+from dockledger.llm.token_counts import SPACE, count_pieces, count_tokens, piece_endings, piece_scores
 
 
 def plain_count(word, scores):
@@ -31,7 +31,8 @@ def test_counts_match_trying_every_spelling():
 
 def test_documents_are_summed_over_their_words(spark):
     scores, rows = piece_scores(), odd_documents(4)
-    expected = {i: sum(count_pieces([w], scores)[w] for w in t.split(" ")) if t else 0 for i, t, *_ in rows}
+    endings = piece_endings(scores)
+    expected = {i: sum(count_pieces([w], scores, endings)[w] for w in t.split(" ")) if t else 0 for i, t, *_ in rows}
     for known in (10, 1_000_000):
         assert {r.doc_id: r.n_tokens for r in count_tokens(spark.createDataFrame(rows, SCHEMA), known_words=known).collect()} == expected
     assert expected[0] == expected[1] == 0 < expected[3]
