@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.config import work_dir
+from dockledger.config import saved, work_dir
 from dockledger.functions import stamps
 from dockledger.functions.stamps import file_stamp, ledger_stamp, truncate_to_seconds
-from dockledger.operators import approx, checks, drafts, lines, outcomes, quality, reports
+from dockledger.operators import approx, billing, checks, drafts, lines, outcomes, quality, reports
 from dockledger.operators.intake import judge_submissions
 from dockledger.operators.intake import submit_work_orders as _submit
 from dockledger.plans import intake_jobs
@@ -306,6 +306,40 @@ def orphan_attachments(spark: SparkSession, d: str) -> DataFrame:
     return att.orphan_attachments(judged, _t(spark, d, "attachments"))
 
 
+# ---- checks before invoicing --------------------------------------------------------------
+
+
+def _ledger_and_batch(spark, d):
+    """The stored ledger and the rows of the new batch, judged and numbered once."""
+    t = _intake(spark, d)
+    return t.ledger, saved(_submit(t.submissions, t.fee_lines, t.customers, t.fees, ledger=t.ledger).rows, "new-batch")
+
+
+def double_billed_fees(spark: SparkSession, d: str) -> DataFrame:
+    """Fees charged on several work orders of one customer and reference number, in the ledger and the new batch."""
+    ledger, new = _ledger_and_batch(spark, d)
+    return billing.double_billed_fees(ledger.unionByName(new, allowMissingColumns=True))
+
+
+def late_billing_adjustments(spark: SparkSession, d: str) -> DataFrame:
+    """What the new batch adds to months that were invoiced from the stored ledger."""
+    return billing.late_billing_adjustments(*_ledger_and_batch(spark, d))
+
+
+def unusual_quantities(spark: SparkSession, d: str) -> DataFrame:
+    """Lines of the new batch whose quantity is far above the usual one of their fee."""
+    ledger, new = _ledger_and_batch(spark, d)
+    return billing.unusual_quantities(ledger.unionByName(new, allowMissingColumns=True), new)
+
+
+def ledger_id_repair(spark: SparkSession, d: str) -> DataFrame:
+    """Store the ledger with a number of its own for each order; returns it with the ids before."""
+    repaired = billing.repair_order_ids(_t(spark, d, "ledger_entries").select(*LEDGER_COLUMNS))
+    path = f"{work_dir(spark, 'ledger_id_repair')}/ledger"
+    repaired.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
 # ---- ledger reports -----------------------------------------------------------------------
 
 
