@@ -23,13 +23,6 @@ MAX_BLOCKS = 20_000
 MIN_BLOCK = 1 << 16
 
 
-def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def ordered_positions(df: DataFrame, order_cols: list, group_cols: list[str] | None = None,
                       pos_col: str = "position", partitions: int | None = None,
                       distinct_rows: bool = False) -> DataFrame:
