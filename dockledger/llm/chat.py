@@ -7,6 +7,7 @@ A conversation becomes one string in which each turn is
 
 A grammar without choices reads such a string back.  Every conversation is rendered plainly first
 and parsed; if the turns differ from the source, its texts are escaped and it is rendered anew.
+So no text holds ``<|``, with which all control strings of chat models begin.
 """
 
 from __future__ import annotations
@@ -49,10 +50,11 @@ def render(turns: Column, escaped: bool) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns (role, text) of a formatted conversation, unescaped."""
+    """The turns (role, text) of a formatted conversation, unescaped.  A turn ends at the first ``<|`` after its start."""
     def turn(part: Column) -> Column:
-        role = F.substring_index(part, "\n", 1)
-        text = F.substr(part, F.char_length(role) + 2, F.greatest(F.char_length(part) - F.char_length(role) - 1 - len(END), F.lit(0)))
+        body = F.substring_index(part, "<|", 1)
+        role = F.substring_index(body, "\n", 1)
+        text = F.substr(body, F.char_length(role) + 2)
         return F.struct(unescape_role(role).alias("role"), unescape(text).alias("text"))
 
     parts = F.split(formatted, r"<\|im_start\|>")
