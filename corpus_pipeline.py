@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.config import saved
 from dockledger.llm.decontamination import drop_contaminated
-from dockledger.llm.jobs import SHARDS, trusted_documents
+from dockledger.llm.jobs import SHARDS, abusive_documents, trusted_documents
 from dockledger.llm.mixing import draw_mix
 from dockledger.llm.quality import keep_good
 from dockledger.llm.sharding import assign_shards
@@ -18,8 +18,9 @@ from dockledger.llm.simhash import drop_near_duplicates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that surprise a model of the trusted ones."""
-    return keep_good(docs, trusted_documents(spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    """Drop documents that surprise a model of the trusted ones, and abusive ones."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return keep_good(docs, trusted_documents(labels), abusive_documents(labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

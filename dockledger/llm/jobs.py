@@ -76,6 +76,12 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
     return labels.filter("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def abusive_documents(labels: DataFrame) -> DataFrame:
+    """The documents that labels call abusive."""
+    return labels.filter("toxic = 1").select("doc_id")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How surprising each document is to a model of trusted text, and whether it is accepted."""
-    return score_quality(_table(spark, data_dir, "documents"), trusted_documents(_table(spark, data_dir, "labels")))
+    """How surprising each document is to a model of trusted text, how abusive it is, and whether it is accepted."""
+    labels = _table(spark, data_dir, "labels")
+    return score_quality(_table(spark, data_dir, "documents"), trusted_documents(labels), abusive_documents(labels))

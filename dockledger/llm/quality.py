@@ -5,6 +5,9 @@ symbol, white space as one space, and a word that repeats the word before it as
 that looped words are as unlikely as they are in good prose.  Counts are kept in tables keyed by
 n-gram.  Joining them gives each n-gram its probability, and joining these with a document's n-grams
 gives its perplexity.
+
+Abuse in fluent text is too rare to raise its perplexity much.  Words that mark abuse are therefore
+learned from documents labelled as abusive, and text in which they are frequent is rejected as well.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ ORDER = 3  # there are at most 256 ** 3 n-grams, however much text is read
 QUANTILE = 0.99
 MARGIN = 16.0
 TOLERANCE = 0.05
+ABUSE_SHARE = 0.006
 
 _DIGITS = bytes(48 if 48 <= b <= 57 else b for b in range(256))
 _START, _END, _SAME = b"\x02", b"\x03", b"\x01"
@@ -92,15 +96,40 @@ def probabilities(counts: DataFrame, wanted: DataFrame, order: int = ORDER) -> D
     return rows.select("gram", (F.coalesce(F.col("kept") / F.col("total"), F.lit(0.0)) + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("p"))
 
 
-def score_quality(documents: DataFrame, trusted: DataFrame, order: int = ORDER, quantile: float = QUANTILE, margin: float = MARGIN,
-                  tolerance: float = TOLERANCE) -> DataFrame:
-    """doc_id, lang, perplexity, excess, limit and accepted of every row of ``documents`` (doc_id, lang, text).
+def _words(text: str) -> Column:
+    """Runs of letters in lower case; the array may hold an empty word at either end."""
+    return F.split(F.lower(F.col(text).cast("string")), r"\P{L}+")
+
+
+def abuse_marks(documents: DataFrame, trusted: DataFrame, abusive: DataFrame, min_documents: int = 5, odds: int = 3) -> DataFrame:
+    """Words found in at least ``min_documents`` abusive documents and in ``odds`` times as many of them as of the trusted ones."""
+    labels = abusive.select(F.col("doc_id").alias("known_id"), F.lit(1).alias("bad")).union(trusted.select("doc_id", F.lit(0))).dropna().distinct()
+    known = documents.join(small(labels), F.col("doc_id") == F.col("known_id"))
+    counts = (known.select("bad", F.explode(F.array_distinct(_words("text"))).alias("word")).filter("word != ''")
+              .groupBy("word").agg(F.sum("bad").alias("n_bad"), F.sum(1 - F.col("bad")).alias("n_good")))
+    return counts.filter((F.col("n_bad") >= min_documents) & (F.col("n_bad") >= odds * F.col("n_good"))).select("word")
+
+
+def abuse_shares(documents: DataFrame, marks: DataFrame) -> DataFrame:
+    """of_doc and abuse, the share of ``marks`` among the words, for each doc_id whose text has any."""
+    words = documents.select("doc_id", _words("text").alias("words")).select("doc_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    return (words.join(small(marks), "word").groupBy(F.col("doc_id").alias("of_doc"))
+            .agg((F.count("*") / F.max("n_words")).alias("abuse")).filter("of_doc is not null"))
+
+
+def score_quality(documents: DataFrame, trusted: DataFrame, abusive: DataFrame | None = None, order: int = ORDER, quantile: float = QUANTILE,
+                  margin: float = MARGIN, tolerance: float = TOLERANCE, abuse_share: float = ABUSE_SHARE) -> DataFrame:
+    """doc_id, lang, perplexity, excess, limit, abuse and accepted of every row of ``documents`` (doc_id, lang, text).
 
     ``trusted`` names the doc_ids of good documents, all of which train the model.  ``excess`` is how far
     the mean surprise is above that of the language's trusted text, raised by ``tolerance``, times the
     root of the length, as short texts vary more.  The limit is ``margin`` times the ``quantile`` of the trusted documents' excess in that language.
     A null language is one of its own.  A language without trusted text has no limit, and all of it is
     accepted.  Null and blank texts are read as an end sign only.  Repeated rows are scored each.
+
+    ``abusive`` names the doc_ids of known abusive documents.  ``abuse`` is the share of words that mark such
+    documents, and those with ``abuse_share`` or more are not accepted.  It is 0 without ``abusive`` and in
+    rows without doc_id; of rows that share a doc_id all marked words count.
     """
     good = small(trusted.select(F.col("doc_id").alias("good_id")).dropna().distinct())
     profiles = _profiles(documents, order)
@@ -120,15 +149,22 @@ def score_quality(documents: DataFrame, trusted: DataFrame, order: int = ORDER,
     spread = (scored.filter("good").join(_named(usual), F.col("lang").eqNullSafe(F.col("of_lang")))
               .groupBy("lang", "mean").agg((F.percentile_approx(excess(F.col("mean")), quantile, 10_000) * margin).alias("limit")))
     rows = scored.join(_named(spread), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+    if abusive is None:
+        rows = rows.withColumn("abuse", F.lit(0.0))
+    else:
+        marks = saved(abuse_marks(documents, trusted, abusive), "abuse-marks")
+        shares = saved(abuse_shares(documents, marks), "abuse-shares")
+        rows = rows.join(small(shares), F.col("doc_id") == F.col("of_doc"), "left").withColumn("abuse", F.coalesce("abuse", F.lit(0.0)))
+    fluent = F.col("limit").isNull() | (excess(F.col("mean")) <= F.greatest("limit", F.lit(0.0)))
     return rows.select("doc_id", "lang", F.exp(F.col("surprise") / F.col("length")).alias("perplexity"), excess(F.col("mean")).alias("excess"), "limit",
-                       (F.col("limit").isNull() | (excess(F.col("mean")) <= F.greatest("limit", F.lit(0.0)))).alias("accepted"))
+                       "abuse", (fluent & (F.col("abuse") < abuse_share)).alias("accepted"))
 
 
 def _named(by_language: DataFrame) -> DataFrame:
     return small(by_language.withColumnRenamed("lang", "of_lang"))
 
 
-def keep_good(documents: DataFrame, trusted: DataFrame, **score) -> DataFrame:
+def keep_good(documents: DataFrame, trusted: DataFrame, abusive: DataFrame | None = None, **score) -> DataFrame:
     """``documents`` without those that ``score_quality`` rejects; rows that share a doc_id go if one of them does."""
-    bad = saved(score_quality(documents, trusted, **score).filter("not accepted").select(F.col("doc_id").alias("bad_id")).distinct(), "rejected")
+    bad = saved(score_quality(documents, trusted, abusive, **score).filter("not accepted").select(F.col("doc_id").alias("bad_id")).distinct(), "rejected")
     return documents.join(small(bad), F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")

@@ -3,9 +3,10 @@ from collections import Counter
 
 import pytest
 from llm_rows import SCHEMA, odd_documents
+from pyspark.sql import functions as F
 
-from dockledger.llm.jobs import trusted_documents
-from dockledger.llm.quality import discounts, ngram_counts, probabilities, score_quality, symbols
+from dockledger.llm.jobs import abusive_documents, trusted_documents
+from dockledger.llm.quality import abuse_marks, discounts, ngram_counts, probabilities, score_quality, symbols
 
 
 def test_symbols_fold_digits_white_space_and_repeats():
@@ -36,11 +37,30 @@ def test_discounts_follow_the_counts_of_counts(spark):
 def test_held_out_documents_are_told_apart(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    scores = score_quality(documents, trusted_documents(labels.filter("doc_id % 2 = 0")))
-    held_out = scores.join(labels.filter("doc_id % 2 = 1"), "doc_id").groupBy("quality", "accepted").count().collect()
-    n = {(r.quality, r.accepted): r["count"] for r in held_out}
-    assert n.get((1, False), 0) <= 0.002 * n[1, True]
-    assert n.get((0, True), 0) <= 0.05 * n[0, False]
+    seen = labels.filter("doc_id % 2 = 0")
+    scores = score_quality(documents, trusted_documents(seen), abusive_documents(seen))
+    held_out = (scores.join(labels.filter("doc_id % 2 = 1"), "doc_id").withColumn("fluent", F.expr("excess <= greatest(limit, 0)"))
+                .groupBy("quality", "toxic", "fluent", "accepted").count().collect())
+
+    def n(**wanted):
+        return sum(r["count"] for r in held_out if all(r[k] == v for k, v in wanted.items()))
+
+    assert n(quality=1, fluent=False) <= 0.002 * n(quality=1, fluent=True)
+    assert n(quality=0, fluent=True) <= 0.05 * n(quality=0, fluent=False)
+    assert n(quality=1, toxic=0, accepted=False) <= 0.005 * n(quality=1, toxic=0)
+    assert n(toxic=1, accepted=True) <= 0.15 * n(toxic=1)
+
+
+def test_words_that_mark_abuse(spark):
+    # Made-up texts; "vile" stands for an insult.
+    rows = [(i, "a vile, VILE thing" if i < 6 else "a thing of note", "en") for i in range(20)]
+    rows += [(20, "vile " + "thing " * 400, "en"), (21, "So vile!", None), (22, None, "en"), (22, "", "en"), (None, "vile", "en")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    good, bad = documents.filter("doc_id between 6 and 19"), documents.filter("doc_id < 6")
+    assert [r.word for r in abuse_marks(documents, good, bad).collect()] == ["vile"]
+    got = {r.doc_id: r for r in score_quality(documents, good, bad, tolerance=1e3).collect()}
+    assert {i for i, r in got.items() if not r.accepted} == {*range(6), 21}
+    assert got[0].abuse == 0.5 and 0 < got[20].abuse < 0.006
 
 
 def test_odd_rows_and_languages_without_trusted_text(spark):
