@@ -58,9 +58,9 @@ def max_work_order_number(ledger: DataFrame | None) -> int:
     return int(v) if v is not None else 0
 
 
-def judge_submissions(submissions: DataFrame, judged: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct submissions (what the rules and the numbering read of them) with n_lines, n_valid and status."""
-    s = distinct_submissions(submissions, "submission_id", "submitted_at", "reference_number", "customer", "carrier_type")
+def judge_submissions(submissions: DataFrame, judged: DataFrame, customers: DataFrame, *also: str) -> DataFrame:
+    """Distinct submissions (what the rules and the numbering read of them, and ``also``) with n_lines, n_valid and status."""
+    s = distinct_submissions(submissions, "submission_id", "submitted_at", "reference_number", "customer", "carrier_type", *also)
     s = s.join(line_counts(judged), "submission_id", "left")
     s = known_customer_flag(s, customers)
     return s.withColumn(

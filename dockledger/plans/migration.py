@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockledger.config import saved
 from dockledger.functions.ids import format_work_order_id
 from dockledger.operators.ordering import ordered_positions
 from dockledger.schemas import LEDGER_VALUE_COLUMNS
@@ -77,10 +78,14 @@ def _value_key():
 
 
 def round_trip(ledger: DataFrame) -> DataFrame:
-    """Per customer: rows exported, rows read back and read rows equal to an exported row (multiset)."""
-    books = wb.export_workbooks(ledger)
+    """:func:`rows_kept` of the ledger's own export."""
+    return rows_kept(ledger, saved(wb.export_workbooks(ledger), "round-trip-books"))
+
+
+def rows_kept(ledger: DataFrame, books: DataFrame) -> DataFrame:
+    """Per customer: ledger rows, rows read from ``books`` and read rows equal to a ledger row (multiset)."""
     owners = books.select("file_name", "customer")
-    back = wb.read_all_rows(wb.parse_workbooks(wb.as_workbook_table(books)))
+    back = saved(wb.read_all_rows(wb.parse_workbooks(wb.as_workbook_table(books))), "round-trip-rows")
     # Read rows count under the customer whose workbook they came from.
     back = back.withColumnRenamed("customer", "cell_customer").join(owners, back["source_file"] == owners["file_name"])
     exp = ledger.select("customer", _value_key().alias("k")).groupBy("customer", "k").agg(F.count(F.lit(1)).alias("a"))

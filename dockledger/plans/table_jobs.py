@@ -207,13 +207,9 @@ def ledger_scan(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ledger_init(spark: SparkSession, d: str) -> DataFrame:
-    """Create a ledger folder, fill it from the stored ledger, and show a second init leaves it alone."""
+    """Create an empty ledger folder on top of the stored ledger; returns the ledger, which is not copied."""
     w = work_dir(spark, "ledger_init")
-    store = LedgerStore(spark, f"{w}/ledger").init()
-    led = _t(spark, d, "ledger_entries")
-    led.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store.root)
-    store.init()
-    return store.scan()
+    return LedgerStore(spark, f"{w}/ledger", earlier=_t(spark, d, "ledger_entries")).init().scan()
 
 
 def incremental_intake(spark: SparkSession, d: str) -> DataFrame:
@@ -280,16 +276,14 @@ def attachment_store(spark: SparkSession, d: str) -> DataFrame:
 def attachment_volume_by_month(spark: SparkSession, d: str) -> DataFrame:
     """Stored attachment files and bytes per month of the order."""
     acc = _accepted(spark, d)
-    stored = att.stored_summary(att.attachments_to_store(acc, _t(spark, d, "attachments")))
+    stored = att.files_to_store(acc, _t(spark, d, "attachments"))
     times = acc.select("submission_id", "submitted_at")
     return att.attachment_volume_by_month(stored.join(times, "submission_id"))
 
 
 def attachment_dedup_report(spark: SparkSession, d: str) -> DataFrame:
     """Contents stored under more than one accepted order, by SHA-256, with the bytes one copy would save."""
-    acc = _accepted(spark, d)
-    stored = att.attachments_to_store(acc, _t(spark, d, "attachments"))
-    return att.shared_contents(att.stored_summary(stored))
+    return att.shared_contents(att.files_to_store(_accepted(spark, d), _t(spark, d, "attachments")))
 
 
 def missing_attachments(spark: SparkSession, d: str) -> DataFrame:
@@ -302,7 +296,7 @@ def orphan_attachments(spark: SparkSession, d: str) -> DataFrame:
     t = _intake(spark, d, with_ledger=False)
     from dockledger.operators.checks import judged_lines
 
-    judged = judge_submissions(t.submissions, judged_lines(t.fee_lines, t.fees), t.customers)
+    judged = judge_submissions(t.submissions, judged_lines(t.fee_lines, t.fees), t.customers, "file_name")
     return att.orphan_attachments(judged, _t(spark, d, "attachments"))
 
 
@@ -537,7 +531,8 @@ def stream_verdict_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _raw_workbooks(spark, d):
-    return wb.parse_workbooks(_t(spark, d, "ledger_workbooks"))
+    """Every workbook parsed once and stored, as its rows and its faults are read apart."""
+    return saved(wb.parse_workbooks(_t(spark, d, "ledger_workbooks")), "parsed-workbooks")
 
 
 def workbook_import(spark: SparkSession, d: str) -> DataFrame:

@@ -7,7 +7,7 @@ with the order's link, so any number of orders can share a name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.stamps import attachment_path
@@ -15,6 +15,10 @@ from dockledger.functions.stamps import attachment_path
 STORED = "submission_id bigint, file_link string, file_name string, content binary"
 
 
+def _content_facts() -> list[Column]:
+    return [F.length("content").cast("bigint").alias("n_bytes"), F.sha2(F.col("content"), 256).alias("sha256")]
+
+
 def named_orders(accepted: DataFrame) -> DataFrame:
     """Accepted orders that name a file: submission_id, file_name, file_link."""
     return accepted.where(F.col("file_name").isNotNull() & (F.col("file_name") != "")).select(
@@ -25,10 +29,22 @@ def named_orders(accepted: DataFrame) -> DataFrame:
 def attachments_to_store(accepted: DataFrame, attachments: DataFrame) -> DataFrame:
     """One row per named accepted order with an upload: the bytes under the order's link.
 
-    Re-delivered upload rows are identical; one per submission_id is kept.
+    Re-delivered upload rows are identical; one per submission_id is kept.  The
+    join comes first, so that only bytes to store are deduplicated.
     """
-    ups = attachments.select("submission_id", "content").dropDuplicates(["submission_id"])
-    return named_orders(accepted).join(ups, "submission_id").select("submission_id", "file_link", "file_name", "content")
+    wanted = named_orders(accepted).join(attachments.select("submission_id", "content"), "submission_id")
+    return wanted.dropDuplicates(["submission_id"]).select("submission_id", "file_link", "file_name", "content")
+
+
+def upload_facts(attachments: DataFrame) -> DataFrame:
+    """submission_id, file_name, n_bytes and SHA-256 of each upload once; the bytes stay where they are read."""
+    facts = attachments.select("submission_id", "file_name", *_content_facts())
+    return facts.dropDuplicates(["submission_id"])
+
+
+def files_to_store(accepted: DataFrame, attachments: DataFrame) -> DataFrame:
+    """What :func:`stored_summary` gives for :func:`attachments_to_store`, without moving any bytes."""
+    return named_orders(accepted).join(upload_facts(attachments).drop("file_name"), "submission_id")
 
 
 def missing_attachments(accepted: DataFrame, attachments: DataFrame) -> DataFrame:
@@ -40,9 +56,7 @@ def missing_attachments(accepted: DataFrame, attachments: DataFrame) -> DataFram
 
 def orphan_attachments(submissions_judged: DataFrame, attachments: DataFrame) -> DataFrame:
     """Uploads that belong to no accepted order with a file name, with the reason."""
-    ups = attachments.dropDuplicates(["submission_id"]).select(
-        "submission_id", "file_name", F.length("content").cast("bigint").alias("n_bytes")
-    )
+    ups = upload_facts(attachments)
     s = submissions_judged.select(
         "submission_id",
         F.col("status").alias("_status"),
@@ -68,13 +82,7 @@ def read_stored(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_summary(stored: DataFrame) -> DataFrame:
     """submission_id, file_link, file_name, n_bytes and the SHA-256 of the stored bytes."""
-    return stored.select(
-        "submission_id",
-        "file_link",
-        "file_name",
-        F.length("content").cast("bigint").alias("n_bytes"),
-        F.sha2(F.col("content"), 256).alias("sha256"),
-    )
+    return stored.select("submission_id", "file_link", "file_name", *_content_facts())
 
 
 def attachment_volume_by_month(stored_with_time: DataFrame) -> DataFrame:
