@@ -37,13 +37,12 @@ from dockledger.operators.ordering import (
     chunked_row_number,
     keyed_count_before,
     keyed_last,
-    ordered_positions,
 )
 from dockledger.sources.catalogs import DEPARTMENT_TABS, customer_catalog, department_tabs, fee_pair_flag, known_customer_flag
 
 KINDS = ["set_header", "set_notes", "set_file", "add_fee", "submit"]
 
-# Events per chunk of the global event order, bounding each window task.
+# Event numbers per chunk; they are unique, so this bounds the events of each window task.
 CHUNK_EVENTS = 1 << 20
 
 
@@ -59,10 +58,8 @@ def flag_events(draft_events: DataFrame, customers: DataFrame, fees: DataFrame)
 
 def prepare_events(draft_events: DataFrame, customers: DataFrame, fees: DataFrame,
                    chunk_events: int = CHUNK_EVENTS) -> DataFrame:
-    """Distinct events with their global position, chunk and what each one would change."""
-    ev = ordered_positions(draft_events, ["event_seq"], pos_col="_pos", distinct_rows=True)
-    ev = ev.withColumn("_chunk", ((F.col("_pos") - 1) / F.lit(chunk_events)).cast("bigint"))
-    return _flags(ev, customers, fees)
+    """Distinct events with their chunk and what each one would change."""
+    return flag_events(draft_events, customers, fees).withColumn("_chunk", F.expr(f"event_seq div {chunk_events}"))
 
 
 def _flags(ev: DataFrame, customers: DataFrame, fees: DataFrame) -> DataFrame:
@@ -117,7 +114,9 @@ def replay(draft_events: DataFrame, customers: DataFrame, fees: DataFrame, defau
     """Replay every session of the event log."""
     if default_customer is None:
         default_customer = lowest_customer(customers)
-    ev = prepare_events(draft_events, customers, fees, chunk_events)
+    # The header, notes and file live on in hdr, notes_v and file_v.
+    ev = prepare_events(draft_events, customers, fees, chunk_events).drop(
+        "kind", "customer", "reference_number", "carrier_type", "notes", "file_name", "known_kind", "reject_reason")
     keys = ["session_id"]
     ev = keyed_last(ev, keys, "event_seq", "_chunk", {"cur_hdr": "hdr", "cur_notes": "notes_v", "cur_file": "file_v"})
     default_hdr = F.struct(
@@ -132,7 +131,7 @@ def replay(draft_events: DataFrame, customers: DataFrame, fees: DataFrame, defau
     )
     ev = keyed_count_before(ev, keys, "event_seq", "_chunk", "closing", "seg")
     # Every output below reads the replayed events; materialize them once.
-    ev = reliable_checkpoint(ev.drop("_pos"))
+    ev = reliable_checkpoint(ev.drop("_chunk"))
 
     applied = ev.where("fee_applied").select(
         "session_id", "seg", "event_seq", "event_time", "department", "dept_rank", "fee_type", "quantity"

@@ -24,24 +24,20 @@ MIN_BLOCK = 1 << 16
 
 
 def ordered_positions(df: DataFrame, order_cols: list, group_cols: list[str] | None = None,
-                      pos_col: str = "position", partitions: int | None = None,
-                      distinct_rows: bool = False) -> DataFrame:
+                      pos_col: str = "position", partitions: int | None = None) -> DataFrame:
     """Add ``pos_col``: 1, 2, ... in the order of ``order_cols`` (within ``group_cols`` if given).
 
     ``group_cols + order_cols`` must identify rows (ties get an arbitrary but
-    consistent order).  With ``distinct_rows`` whole-row copies are removed
-    inside the same range shuffle.  The numbered rows are checkpointed so that
-    a retried task can never renumber them.
+    consistent order).  The numbered rows are checkpointed so that a retried task
+    can never renumber them.
     """
     group_cols = list(group_cols or [])
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + [c if isinstance(c, Column) else F.col(c) for c in order_cols]
-    ranged = df.repartitionByRange(n, *keys)
-    if distinct_rows:
-        ranged = ranged.distinct()
     ranged = (
-        ranged.sortWithinPartitions(*keys)
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())
     )
