@@ -15,11 +15,3 @@ def word_count(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     words = F.size(F.split(trimmed, f"{WHITE_SPACE_CLASS}+"))
     return F.when(F.length(trimmed) > 0, words).otherwise(0).cast("long")
-
-
-def first_words(text: Column, n: Column) -> Column:
-    """``text`` up to the end of its ``n``-th word, spacing kept."""
-    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
-    # Cut before each word, so that every piece is a word with the white space after it.
-    pieces = F.split(trimmed, f"(?<={WHITE_SPACE_CLASS})(?!{WHITE_SPACE_CLASS})")
-    return F.btrim(F.array_join(F.slice(pieces, F.lit(1), n.cast("int")), ""), F.lit(WHITE_SPACE))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.config import saved, small
-from dockledger.llm.columns import first_words, word_count
+from dockledger.llm.columns import word_count
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -111,13 +111,12 @@ def plan_mix(documents: DataFrame, weights: Sequence[int] = WEIGHTS, max_repeats
 def draw_mix(documents: DataFrame, **plan) -> DataFrame:
     """The mixed corpus, with the columns of ``documents``: a row for each time a document is taken.
 
-    A document that is taken in part comes with its first words only.  Rows that share a doc_id are
-    taken alike.  See ``plan_mix`` for the parameters and for odd rows.
+    Documents are taken whole: the one at which a source's words in a shard run out is rounded up or down,
+    whichever is nearer.  Rows that share a doc_id are taken alike.  See ``plan_mix`` for the parameters and
+    for odd rows.
     """
-    taken = plan_mix(documents, **plan).groupBy("doc_id").agg(F.max("taken").alias("taken"), F.max("size").alias("size")).filter("taken > 0")
-    share = taken.select(F.struct(F.col("doc_id").alias("id"), F.col("taken").alias("words"), "size").alias("mix_share"))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    taken = plan_mix(documents, **plan).filter("taken > 0").groupBy("doc_id").agg(F.max(times).alias("times")).filter("times > 0")
+    share = taken.select(F.struct(F.col("doc_id").alias("id"), "times").alias("mix_share"))
     rows = documents.select(F.struct(*documents.columns).alias("doc")).join(share, F.col("doc.doc_id").eqNullSafe(F.col("mix_share.id")))
-    words, size = F.col("mix_share.words"), F.col("mix_share.size")
-    times = rows.select("doc", words.alias("words"), size.alias("size"), F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(words / size))).alias("time"))
-    part = F.when(F.col("time") * F.col("size") <= F.col("words"), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), F.col("words") % F.col("size")))
-    return times.select(*[part.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in documents.columns])
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("mix_share.times")))).select("doc.*")

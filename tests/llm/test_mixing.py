@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from llm_rows import SCHEMA, odd_documents
@@ -57,16 +57,18 @@ def test_blocks_go_to_the_highest_quotients(spark):
         assert {i: got[shard, i] for i in own} == seats
 
 
-def test_drawn_rows_hold_the_planned_words_and_reruns_agree(spark):
+def test_documents_are_drawn_whole_and_reruns_agree(spark):
     documents = spark.createDataFrame(odd_documents(), SCHEMA)
-    plan = {r.doc_id: r.taken for r in plan_mix(documents, shard_words=500, cell_words=200).collect()}
+    plan = {r.doc_id: r for r in plan_mix(documents, shard_words=500, cell_words=200).collect()}
+    assert any(r.taken % r.size for r in plan.values() if r.size), "some documents are planned in part"
     drawn = draw_mix(documents, shard_words=500, cell_words=200)
     assert drawn.columns == documents.columns
-    words, texts = defaultdict(int), {r.doc_id: r.text for r in documents.collect()}
+    times, whole = Counter(), {r.doc_id: r for r in documents.collect()}
     for r in (rows := drawn.collect()):
-        words[r.doc_id] += len(re.findall(r"[^\x20\x09-\x0D]+", r.text))
-        assert r.text in texts[r.doc_id]
-    assert dict(words) == {k: v for k, v in plan.items() if v}
+        assert r == whole[r.doc_id]
+        times[r.doc_id] += 1
+    for doc_id, r in plan.items():
+        assert abs(times[doc_id] * r.size - r.taken) <= r.size / 2 and times[doc_id] <= 3
     assert sorted(map(str, rows)) == sorted(map(str, draw_mix(documents, shard_words=500, cell_words=200).collect()))
 
 
