@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dockledger.config import saved, small
 from dockledger.llm.batches import slices
+from dockledger.llm.simhash import find_near_duplicates
 
 ORDER = 3  # there are at most 256 ** 3 n-grams, however much text is read
 QUANTILE = 0.99
@@ -102,12 +103,24 @@ def _words(text: str) -> Column:
 
 
 def abuse_marks(documents: DataFrame, trusted: DataFrame, abusive: DataFrame, min_documents: int = 5, odds: int = 3) -> DataFrame:
-    """Words found in at least ``min_documents`` abusive documents and in ``odds`` times as many of them as of the trusted ones."""
+    """Words found in at least ``min_documents`` abusive documents and in ``odds`` times as many of them as of the trusted ones, by number and by share.
+
+    Near copies count as one document, so that text which is spread in many copies adds no evidence.
+    """
     labels = abusive.select(F.col("doc_id").alias("known_id"), F.lit(1).alias("bad")).union(trusted.select("doc_id", F.lit(0))).dropna().distinct()
-    known = documents.join(small(labels), F.col("doc_id") == F.col("known_id"))
-    counts = (known.select("bad", F.explode(F.array_distinct(_words("text"))).alias("word")).filter("word != ''")
-              .groupBy("word").agg(F.sum("bad").alias("n_bad"), F.sum(1 - F.col("bad")).alias("n_good")))
-    return counts.filter((F.col("n_bad") >= min_documents) & (F.col("n_bad") >= odds * F.col("n_good"))).select("word")
+    known = documents.join(small(labels.select("known_id").distinct()), F.col("doc_id") == F.col("known_id"), "left_semi")
+    copies = find_near_duplicates(known.select("doc_id", "text")).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))
+    firsts = saved(copies.join(small(labels), F.col("doc_id") == F.col("known_id")).groupBy("bad", "component_id")
+                   .agg(F.min(F.struct("known_id", "n_rows")).alias("first")).select("bad", "first.*"), "labelled-texts")
+    n = {r["bad"]: r["count"] for r in firsts.groupBy("bad").count().collect()}
+
+    def found(bad: int) -> Column:
+        return F.round(F.sum(F.when(F.col("bad") == bad, 1 / F.col("n_rows")).otherwise(0.0)), 6)
+
+    counts = (documents.join(small(firsts), F.col("doc_id") == F.col("known_id")).select("bad", "n_rows", F.explode(F.array_distinct(_words("text"))).alias("word"))
+              .filter("word != ''").groupBy("word").agg(found(1).alias("n_bad"), found(0).alias("n_good")))
+    return counts.filter((F.col("n_bad") >= min_documents) & (F.col("n_bad") >= odds * F.col("n_good"))
+                         & (F.col("n_bad") * n.get(0, 0) >= odds * F.col("n_good") * n.get(1, 0))).select("word")
 
 
 def abuse_shares(documents: DataFrame, marks: DataFrame) -> DataFrame:

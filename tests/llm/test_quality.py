@@ -53,7 +53,7 @@ def test_held_out_documents_are_told_apart(spark):
 
 def test_words_that_mark_abuse(spark):
     # Made-up texts; "vile" stands for an insult.
-    rows = [(i, "a vile, VILE thing" if i < 6 else "a thing of note", "en") for i in range(20)]
+    rows = [(i, f"{'abcdef'[i] * 5} vile, VILE thing" if i < 6 else "a thing of note", "en") for i in range(20)]
     rows += [(20, "vile " + "thing " * 400, "en"), (21, "So vile!", None), (22, None, "en"), (22, "", "en"), (None, "vile", "en")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     good, bad = documents.filter("doc_id between 6 and 19"), documents.filter("doc_id < 6")
@@ -63,6 +63,17 @@ def test_words_that_mark_abuse(spark):
     assert got[0].abuse == 0.5 and 0 < got[20].abuse < 0.006
 
 
+def test_copies_add_no_evidence_of_abuse(spark):
+    # Made-up texts; "vile" stands for an insult.
+    copied = "Vile Marlow sold the harbour ledger to a rival clerk before noon and blamed the night watch for it"
+    rows = [(i, copied) for i in range(30)] + [(30, copied)] * 9 + [(40 + i, f"{c * 4} vile {c * 3} harbour {c * 6}") for i, c in enumerate("abcdefg")]
+    rows += [(60 + i, f"{c * 5} harbour {c * 2} quay {c * 7}") for i, c in enumerate("hk")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    good, bad = documents.filter("doc_id >= 60"), documents.filter("doc_id < 60")
+    assert [r.word for r in abuse_marks(documents, good, bad).collect()] == ["vile"]
+    assert abuse_marks(documents, good, documents.filter("doc_id <= 30")).collect() == []
+
+
 def test_odd_rows_and_languages_without_trusted_text(spark):
     rows = odd_documents()
     documents = spark.createDataFrame(rows + [rows[5], (None, "x", "de", None, None), (900, "§§ ## §§", "xx", None, None)], SCHEMA)
