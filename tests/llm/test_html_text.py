@@ -17,6 +17,18 @@ def test_articles_are_returned_without_side_matter():
         assert main_text(page.replace("</footer></body></html>", "")) == EXPECTED, "cut off"
 
 
+def test_marked_wrappers_around_the_content_are_kept():
+    side = f"<div class='sidebar'><p>{LONG}</p></div>"
+    for start, end in (("<div class='content-sidebar-wrap'>", "</div>"), ("<div id='page' class='has-sidebar'>", "</div>"), ("<form action='/'>", "</form>"),
+                       ("<form><div class='menu-open'>", "</div></form>"), ("<div class='no-comments'>", "</div>")):
+        for box in ("article", "main", "div"):
+            inner = f"<{box}>{ARTICLE}</{box}>"
+            assert main_text(f"<body><nav>{MENU}</nav>{start}<script>var a = 1;</script>{inner}{end}<footer>{MENU}</footer></body>") == EXPECTED, (start, box)
+            assert main_text(f"<body>{start}{inner}{side}{end}</body>") == EXPECTED, (start, box)
+    assert main_text(f"<nav>{MENU}</nav>") == ""
+    assert main_text(f"<article>{ARTICLE}</article><div class='comments'>{f'<article>{LONG}</article>' * 9}</div>") == EXPECTED
+
+
 def test_unmarked_menus_are_left_out_by_their_ratio():
     assert main_text(f"<div>{MENU}</div><div><div>{ARTICLE}</div></div><div>{MENU}</div>") == EXPECTED
 
