@@ -6,6 +6,10 @@ that looped words are as unlikely as they are in good prose.  Counts are kept in
 n-gram.  Joining them gives each n-gram its probability, and joining these with a document's n-grams
 gives its perplexity.
 
+Bytes tell how words are spelled, not whether their order makes sense.  A second Kneser-Ney model, over
+pairs of words, therefore says how much likelier each word is after the word before it than by itself.
+Its table has every pair of the trusted text and grows with it, so documents are joined to it by a shuffle.
+
 Abuse in fluent text is too rare to raise its perplexity much.  Words that mark abuse are therefore
 learned from documents labelled as abusive, and text in which they are frequent is rejected as well.
 """
@@ -24,7 +28,8 @@ from dockledger.config import saved, small
 from dockledger.llm.batches import slices
 from dockledger.llm.simhash import find_near_duplicates
 
-ORDER = 3  # there are at most 256 ** 3 n-grams, however much text is read
+ORDER = 3  # of the spelling model
+HOT_KEYS = 50_000
 QUANTILE = 0.99
 MARGIN = 16.0
 TOLERANCE = 0.05
@@ -51,7 +56,7 @@ def ngram_counts(text: bytes | None, order: int = ORDER) -> tuple[np.ndarray, np
 
 
 def _profiles(documents: DataFrame, order: int) -> DataFrame:
-    """row (a new key), doc_id, lang, length and the n-gram counts of every document row."""
+    """row (a new key), doc_id, lang, length, the n-gram counts, the words (as hashes) and the half of every document row."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in slices(batches):
@@ -59,13 +64,15 @@ def _profiles(documents: DataFrame, order: int) -> DataFrame:
             ends = np.cumsum([0, *(len(g) for g, _ in found)]).astype(np.int32)
             grams, counts = (pa.ListArray.from_arrays(ends, np.concatenate(x).astype(np.int32)) for x in zip(*found)) if found else (pa.array([], pa.list_(pa.int32())),) * 2
             lengths = pa.array([int(c.sum()) for _, c in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(range(row, row + len(found)), pa.int64()), batch["doc_id"], batch["lang"], lengths, grams, counts],
-                                             ["row", "doc_id", "lang", "length", "grams", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(range(row, row + len(found)), pa.int64()), batch["doc_id"], batch["lang"], lengths, grams, counts, batch["words"]],
+                                             ["row", "doc_id", "lang", "length", "grams", "counts", "words"])
             row += len(found)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    return saved(texts.mapInArrow(run, f"row long, doc_id {id_type}, lang string, length long, grams array<int>, counts array<int>"), "ngram-profiles")
+    texts = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"),
+                             F.transform(F.array_remove(_words("text"), ""), lambda word: F.xxhash64(word)).alias("words"))
+    return saved(texts.mapInArrow(run, f"row long, doc_id {id_type}, lang string, length long, grams array<int>, counts array<int>, words array<long>")
+                 .withColumn("half", _half(F.col("words"))), "ngram-profiles")
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -79,6 +86,10 @@ def discounts(counts: DataFrame) -> list[float]:
     return [d if 0 < d <= k else usual for d, k, usual in zip(found, (1, 2, 3), (0.5, 1.0, 1.5))]
 
 
+def _discount(counts: DataFrame) -> Column:
+    return F.element_at(F.array(*map(F.lit, discounts(counts))), F.least(F.col("n"), F.lit(3)).cast("int"))
+
+
 def probabilities(counts: DataFrame, wanted: DataFrame, order: int = ORDER) -> DataFrame:
     """(gram, p) for each n-gram of ``wanted``: its last byte's probability after the bytes before it.
 
@@ -88,7 +99,7 @@ def probabilities(counts: DataFrame, wanted: DataFrame, order: int = ORDER) -> D
     if not order:
         return wanted.select("gram", F.lit(1 / 256).alias("p"))
     shorter = F.col("gram").bitwiseAND(F.lit(256 ** (order - 1) - 1)).cast("int").alias("gram")
-    less = F.element_at(F.array(*map(F.lit, discounts(counts))), F.least(F.col("n"), F.lit(3)).cast("int"))
+    less = _discount(counts)
     context = F.shiftright("gram", 8).alias("context")
     contexts = counts.groupBy(context).agg(F.sum("n").alias("total"), F.sum(less).alias("freed"))
     lower = probabilities(counts.select(shorter).groupBy("gram").agg(F.count("*").alias("n")), wanted.select(shorter).distinct(), order - 1)
@@ -97,6 +108,61 @@ def probabilities(counts: DataFrame, wanted: DataFrame, order: int = ORDER) -> D
     return rows.select("gram", (F.coalesce(F.col("kept") / F.col("total"), F.lit(0.0)) + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("p"))
 
 
+def look_up(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` joined to ``table`` (key, weight and values) by key, without the weight.
+
+    Keys with more than one part in ``HOT_KEYS`` of the weight, fewer than that many, are broadcast, so that no
+    task gets all rows of a frequent key.  The others are joined by a shuffle.
+    """
+    bound = (table.agg(F.sum("weight")).first()[0] or 0) / HOT_KEYS
+    hot, others = table.filter(F.col("weight") > bound).drop("weight"), table.filter(F.col("weight") <= bound).drop("weight")
+    return rows.join(F.broadcast(hot), "key").unionByName(rows.join(F.broadcast(hot.select("key")), "key", "left_anti").join(others.hint("merge"), "key"))
+
+
+def _half(words: Column) -> Column:
+    """0 or 1 by the smallest hash of two neighbouring words, so near copies are nearly always in the same half."""
+    hashes = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))), lambda a, b: F.xxhash64(a, b))
+    return F.pmod(F.array_min(hashes), F.lit(2)).cast("int")
+
+
+def _word_pairs(profiles: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, half, first and second for each two neighbouring words; 0 stands for either end of the text."""
+    words = F.col("words")
+    end = F.array(F.lit(0).cast("long"))
+    pairs = F.arrays_zip(F.concat(end, words).alias("first"), F.concat(words, end).alias("second"))
+    return (profiles.filter("size(words) > 0").select(*columns, "half", F.explode(pairs).alias("pair"))
+            .select(*columns, "half", F.col("pair")["first"].alias("first"), F.col("pair")["second"].alias("second")))
+
+
+def word_order(pairs: DataFrame) -> DataFrame:
+    """key, weight and gain of all pairs of words and all first words, from rows of (half, first, second, n).
+
+    The gains of a pair and of its first word add up to the logarithm of how much likelier the second word is
+    after the first than by itself.  An unknown pair has the first word's gain only, an unknown first word none.
+    """
+    less = _discount(pairs)
+    contexts = saved(pairs.groupBy(F.xxhash64("half", "first").alias("key")).agg(F.sum("n").alias("weight"), F.sum(less).alias("freed")), "word-contexts")
+    kinds = F.create_map(*[F.lit(x) for r in pairs.groupBy("half").count().collect() for x in (r["half"], r["count"])] or [F.lit(0), F.lit(1)])
+    seconds = saved(pairs.groupBy("half", "second").agg(F.count("*").alias("weight"))
+                    .select(F.xxhash64("half", "second").alias("key"), "weight", (F.col("weight") / kinds[F.col("half")]).alias("alone")), "second-words")
+    rows = pairs.select(F.xxhash64("half", "first").alias("key"), F.xxhash64("half", "second").alias("next"), F.xxhash64("half", "first", "second").alias("pair"), "n", (F.col("n") - less).alias("kept"))
+    known = look_up(look_up(rows, contexts).drop("key").withColumnRenamed("next", "key"), seconds)
+    return (known.select(F.col("pair").alias("key"), F.col("n").alias("weight"), F.log1p(F.col("kept") / (F.col("freed") * F.col("alone"))).cast("float").alias("gain"))
+            .union(contexts.select("key", "weight", F.ln(F.col("freed") / F.col("weight")).cast("float"))))
+
+
+def order_gains(profiles: DataFrame, good: Column) -> DataFrame:
+    """row and gain: the logarithm of how much likelier the text's words are in their order than each by itself.
+
+    Each half of the documents is scored by the trusted text of the other half, so no document is compared with itself.
+    """
+    pairs = saved(_word_pairs(profiles.filter(good)).groupBy("half", "first", "second").agg(F.count("*").alias("n")), "word-pairs")
+    model = saved(word_order(pairs), "word-order")
+    other = 1 - F.col("half")
+    keys = _word_pairs(profiles, "row").select("row", F.explode(F.array(F.xxhash64(other, "first"), F.xxhash64(other, "first", "second"))).alias("key"))
+    return look_up(keys, model).groupBy("row").agg(F.sum("gain").alias("gain"))
+
+
 def _words(text: str) -> Column:
     """Runs of letters in lower case; the array may hold an empty word at either end."""
     return F.split(F.lower(F.col(text).cast("string")), r"\P{L}+")
@@ -137,6 +203,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, abusive: DataFrame |
     ``trusted`` names the doc_ids of good documents, all of which train the model.  ``excess`` is how far
     the mean surprise is above that of the language's trusted text, raised by ``tolerance``, times the
     root of the length, as short texts vary more.  The limit is ``margin`` times the ``quantile`` of the trusted documents' excess in that language.
+    These columns are about spelling; the surprise at the words' order has a limit of its own, found alike.
     A null language is one of its own.  A language without trusted text has no limit, and all of it is
     accepted.  Null and blank texts are read as an end sign only.  Repeated rows are scored each.
 
@@ -150,17 +217,20 @@ def score_quality(documents: DataFrame, trusted: DataFrame, abusive: DataFrame |
     entries = flagged.select(F.col("good_id").isNotNull().alias("good"), F.explode(F.arrays_zip("grams", "counts")).alias("e"))
     grams = saved(entries.groupBy(F.col("e.grams").alias("gram")).agg(F.sum(F.when(F.col("good"), F.col("e.counts"))).alias("n")), "ngram-counts")
     model = saved(probabilities(grams.dropna(), grams.select("gram"), order), "ngram-probabilities")
-    # One row per n-gram of at most 256 ** order, so the table has a fixed bound.
+    # Spellings have a fixed bound, at most 256 ** order n-grams; what grows with the text is in order_gains.
     parts = profiles.select("row", F.explode(F.arrays_zip("grams", "counts")).alias("e")).join(F.broadcast(model), F.col("e.grams") == F.col("gram"))
-    surprise = parts.groupBy("row").agg((-F.sum(F.col("e.counts") * F.ln("p"))).alias("surprise"))
-    scored = saved(flagged.select("row", "doc_id", "lang", "length", F.col("good_id").isNotNull().alias("good")).join(surprise, "row").drop("row"), "quality-scores")
+    surprise = parts.groupBy("row").agg((-F.sum(F.col("e.counts") * F.ln("p"))).alias("spelling"))
+    gains = order_gains(flagged, F.col("good_id").isNotNull())
+    scored = saved(flagged.select("row", "doc_id", "lang", "length", F.col("good_id").isNotNull().alias("good")).join(surprise, "row").join(gains, "row", "left")
+                   .select("doc_id", "lang", "length", "good", F.col("spelling").alias("surprise"), (F.col("spelling") - F.coalesce("gain", F.lit(0.0))).alias("ordered")), "quality-scores")
 
-    def excess(mean: Column) -> Column:
-        return (F.col("surprise") / F.col("length") - mean) * F.sqrt("length")
+    def excess(mean: Column, surprise: str = "surprise") -> Column:
+        return (F.col(surprise) / F.col("length") - mean) * F.sqrt("length")
 
-    usual = scored.filter("good").groupBy("lang").agg((F.sum("surprise") / F.sum("length") * (1 + tolerance)).alias("mean"))
+    usual = scored.filter("good").groupBy("lang").agg((F.sum("surprise") / F.sum("length") * (1 + tolerance)).alias("mean"),
+                                                         (F.sum("ordered") / F.sum("length") * (1 + tolerance)).alias("ordered_mean"))
     spread = (scored.filter("good").join(_named(usual), F.col("lang").eqNullSafe(F.col("of_lang")))
-              .groupBy("lang", "mean").agg((F.percentile_approx(excess(F.col("mean")), quantile, 10_000) * margin).alias("limit")))
+              .groupBy("lang", "mean", "ordered_mean").agg((F.percentile_approx(excess(F.col("ordered_mean"), "ordered"), quantile, 10_000) * margin).alias("ordered_limit"), (F.percentile_approx(excess(F.col("mean")), quantile, 10_000) * margin).alias("limit")))
     rows = scored.join(_named(spread), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     if abusive is None:
         rows = rows.withColumn("abuse", F.lit(0.0))
@@ -169,6 +239,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, abusive: DataFrame |
         shares = saved(abuse_shares(documents, marks), "abuse-shares")
         rows = rows.join(small(shares), F.col("doc_id") == F.col("of_doc"), "left").withColumn("abuse", F.coalesce("abuse", F.lit(0.0)))
     fluent = F.col("limit").isNull() | (excess(F.col("mean")) <= F.greatest("limit", F.lit(0.0)))
+    fluent &= F.col("limit").isNull() | (excess(F.col("ordered_mean"), "ordered") <= F.greatest("ordered_limit", F.lit(0.0)))
     return rows.select("doc_id", "lang", F.exp(F.col("surprise") / F.col("length")).alias("perplexity"), excess(F.col("mean")).alias("excess"), "limit",
                        "abuse", (fluent & (F.col("abuse") < abuse_share)).alias("accepted"))
 

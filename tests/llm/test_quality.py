@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -51,6 +52,26 @@ def test_held_out_documents_are_told_apart(spark):
     assert n(toxic=1, accepted=True) <= 0.15 * n(toxic=1)
 
 
+def test_ordinary_words_in_random_order_are_rejected(spark):
+    # Made-up prose: each word is followed by one of three others.
+    pick = random.Random(1)
+    words = ["".join(pick.choices("aeioulnrst", k=pick.randint(2, 7))) for _ in range(300)]
+    after = {word: pick.sample(words, 3) for word in words}
+
+    def prose(n):
+        text = [pick.choice(words)]
+        while len(text) < n:
+            text.append(pick.choice(after[text[-1]]))
+        return text
+
+    rows = [(i, " ".join(prose(pick.randint(100, 300))), "en") for i in range(400)]
+    rows += [(1000 + i, " ".join(pick.sample(text := prose(200), len(text))), "en") for i in range(50)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = score_quality(documents, documents.filter("doc_id < 300").select("doc_id")).collect()
+    assert sum(r.accepted for r in got if r.doc_id < 1000) >= 398
+    assert not any(r.accepted for r in got if r.doc_id >= 1000), [(r.excess, r.limit) for r in got if r.doc_id >= 1000][:5]
+
+
 def test_words_that_mark_abuse(spark):
     # Made-up texts; "vile" stands for an insult.
     rows = [(i, f"{'abcdef'[i] * 5} vile, VILE thing" if i < 6 else "a thing of note", "en") for i in range(20)]
