@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.llm.decontamination import find_contamination
+from dockledger.llm.exact_copies import find_exact_copies
+from dockledger.llm.fill_middle import move_middles, original_text
 from dockledger.llm.html_text import extract_text
 from dockledger.llm.mixing import plan_mix
 from dockledger.llm.quality import score_quality
@@ -71,6 +73,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).select("doc_id", "shard")
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have equal texts, and which one of them stays."""
+    return find_exact_copies(_table(spark, data_dir, "documents"))
+
+
+def moved_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill gaps, with digests of the result and of the text restored from it."""
+    moved = move_middles(_table(spark, data_dir, "documents"))
+    restored = original_text(F.col("rearranged"), F.col("form"))
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("rearranged", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
 def trusted_documents(labels: DataFrame) -> DataFrame:
     """The documents that labels call good and free of abuse."""
     return labels.filter("quality = 1 AND toxic = 0").select("doc_id")
