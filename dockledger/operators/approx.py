@@ -22,7 +22,7 @@ EXACT_BELOW = 100
 
 def approx_distinct_references_by_customer(submissions: DataFrame) -> DataFrame:
     """Per customer value and month: estimated distinct references (exact under 100) and submissions."""
-    s = distinct_submissions(submissions).select(
+    s = distinct_submissions(submissions, "submission_id", "submitted_at", "customer", "reference_number").select(
         "customer", F.trunc("submitted_at", "month").alias("month"), "reference_number"
     )
     est = s.groupBy("customer", "month").agg(

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockledger.config import saved
 from dockledger.functions.ids import format_work_order_id
 from dockledger.functions.stamps import attachment_path, truncate_to_seconds
 from dockledger.functions.text import is_blank
@@ -84,14 +85,19 @@ def number_orders(accepted: DataFrame, base: int, ts_col: str = "submitted_at",
 
 @dataclass
 class IntakeResult:
-    """The three outputs of one intake batch (plus the numbered accepted orders)."""
+    """The three outputs of one intake batch, and the ids of its accepted orders."""
 
     rows: DataFrame
     verdicts: DataFrame
     rejected_lines: DataFrame
-    accepted: DataFrame
+    ids: DataFrame  # submission_id, submitted_at, wo_number, work_order_id
+    submissions: DataFrame
     cached: tuple = ()
 
+    def accepted(self, *columns: str) -> DataFrame:
+        """The accepted orders' ids with these ``columns`` of their submissions."""
+        return self.ids.join(distinct_submissions(self.submissions, "submission_id", *columns), "submission_id")
+
     def release(self) -> None:
         """Drop the judged inputs kept for writing several outputs."""
         for df in self.cached:
@@ -104,9 +110,9 @@ def submit_work_orders(submissions: DataFrame, fee_lines: DataFrame, customers:
     """Validate and number one batch; ledger rows, verdicts and rejected lines.
 
     ``base`` is the id base (largest stored wo_number); it is read from
-    ``ledger`` when not given.  Lines of absent submissions are ignored.  With
-    ``keep_judged`` the judged lines and submissions are persisted so that
-    writing all three outputs judges them once; call ``release()`` afterwards.
+    ``ledger`` when not given.  Lines of absent submissions are ignored.  Submissions are judged once and their
+    statuses stored.  With ``keep_judged`` the judged lines are persisted too, so that writing all three outputs
+    judges them once; call ``release()`` afterwards.
     """
     if base is None:
         base = max_work_order_number(ledger)
@@ -114,14 +120,9 @@ def submit_work_orders(submissions: DataFrame, fee_lines: DataFrame, customers:
     if keep_judged:
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     subs = judge_submissions(submissions, judged, customers)
-    subs = subs.withColumn("submitted_at", truncate_to_seconds(F.col("submitted_at")))
-    if keep_judged:
-        subs = subs.persist(StorageLevel.MEMORY_AND_DISK)
+    subs = saved(subs.select("submission_id", truncate_to_seconds(F.col("submitted_at")).alias("submitted_at"), "status"), "judged")
 
     ids = number_orders(subs.where(F.col("status") == "ACCEPTED").select("submission_id", "submitted_at"), base)
-    headers = distinct_submissions(submissions, "submission_id", "reference_number", "customer", "carrier_type", "notes", "file_name")
-    accepted = ids.join(headers, "submission_id")
-
     verdicts = (
         subs.select("submission_id", "status")
         .join(ids.select("submission_id", "work_order_id"), "submission_id", "left")
@@ -132,13 +133,15 @@ def submit_work_orders(submissions: DataFrame, fee_lines: DataFrame, customers:
     rejected = judged_lines_present(judged, submissions).where(F.col("reason").isNotNull()).select(
         "submission_id", "department", "add_seq", "fee_type", "quantity", "reason"
     )
+    result = IntakeResult(None, verdicts, rejected, ids, submissions, (judged,) if keep_judged else ())
 
     valid = judged.where("valid").select("submission_id", "department", "dept_rank", "add_seq", "fee_type", "quantity")
     # Header fields ride on the per-chunk offsets, so the lines, already
     # clustered by chunk for numbering, are not shuffled again by order.
     numbered, offsets, chunk_keys = line_chunks(valid)
+    headers = result.accepted("reference_number", "customer", "carrier_type", "notes", "file_name")
     rows = (
-        apply_chunk_offsets(numbered, offsets.join(accepted, "submission_id"), chunk_keys, "line_no")
+        apply_chunk_offsets(numbered, offsets.join(headers, "submission_id"), chunk_keys, "line_no")
         .select(
             "submitted_at",
             "work_order_id",
@@ -155,9 +158,8 @@ def submit_work_orders(submissions: DataFrame, fee_lines: DataFrame, customers:
             "submission_id",
         )
     )
-    rows = rows.select([F.col(f.name).cast(f.dataType) for f in LEDGER_ROW.fields])
-    cached = (judged, subs) if keep_judged else ()
-    return IntakeResult(rows=rows, verdicts=verdicts, rejected_lines=rejected, accepted=accepted, cached=cached)
+    result.rows = rows.select([F.col(f.name).cast(f.dataType) for f in LEDGER_ROW.fields])
+    return result
 
 
 def judged_lines_present(judged: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def duplicate_submissions(submissions: DataFrame) -> DataFrame:
 
 def late_submissions(submissions: DataFrame) -> DataFrame:
     """Submissions stamped earlier than one with a smaller id, and by how many seconds."""
-    s = distinct_submissions(submissions).select(
+    s = distinct_submissions(submissions, "submission_id", "submitted_at").select(
         "submission_id", truncate_to_seconds(F.col("submitted_at")).alias("submitted_at")
     )
     s = ordered_positions(s, ["submission_id"], pos_col="_pos")
@@ -168,7 +168,7 @@ def format_work_order_ids(ledger: DataFrame) -> DataFrame:
 
 def unknown_customer_report(submissions: DataFrame, customers: DataFrame) -> DataFrame:
     """Customer values that are not catalog codes, with counts and first and last time seen."""
-    s = distinct_submissions(submissions).select("submission_id", "customer", "submitted_at")
+    s = distinct_submissions(submissions, "submission_id", "customer", "submitted_at")
     cat = small(customer_catalog(customers))
     unknown = s.join(cat, "customer", "left_anti")
     return unknown.groupBy("customer").agg(

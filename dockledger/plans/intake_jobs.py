@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from dockledger.functions.ids import format_work_order_id
 from dockledger.functions.stamps import truncate_to_seconds
 from dockledger.operators.intake import IntakeResult, submit_work_orders
-from dockledger.schemas import LEDGER_COLUMNS
+from dockledger.schemas import LEDGER_COLUMNS, LEDGER_ROW
 from dockledger.sources import attachments as att
 from dockledger.sources.ledger_store import LedgerStore
 from dockledger.sources.tables import IntakeTables
@@ -36,25 +37,26 @@ def run_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore, out_dir
     it, then writes verdicts, rejected lines and (when given) attachments under
     ``out_dir`` and appends the ledger rows as batch ``batch_id`` (next free by
     default).  Rerunning with the same batch id gives the same ids and replaces
-    only that batch, because the base is taken from earlier batches only.
+    only that batch, because the base is taken from earlier batches only.  A run that stops leaves no ledger rows.
     """
+    replace = batch_id is not None
     if batch_id is None:
         batch_id = store.max_batch_id() + 1
     if base is None:
         base = store.max_wo_number(before_batch=batch_id)
     result = submit_work_orders(t.submissions, t.fee_lines, t.customers, t.fees, base=base, keep_judged=True)
-    accepted = result.accepted
     try:
         if "verdicts" in outputs:
             result.verdicts.write.mode("overwrite").parquet(f"{out_dir}/verdicts/batch_id={batch_id}")
         if "rejected_lines" in outputs:
             result.rejected_lines.write.mode("overwrite").parquet(f"{out_dir}/rejected_lines/batch_id={batch_id}")
         if attachments is not None:
+            accepted = result.accepted("file_name")
             att.store_attachments(att.attachments_to_store(accepted, attachments), f"{out_dir}/attachments/batch_id={batch_id}")
             att.missing_attachments(accepted, attachments).write.mode("overwrite").parquet(
                 f"{out_dir}/missing_attachments/batch_id={batch_id}"
             )
-        store.append(result.rows, batch_id)
+        store.append(result.rows, batch_id, base, replace)
     finally:
         result.release()
     return IntakeRun(batch_id=batch_id, base=base, result=result, out_dir=out_dir)
@@ -69,57 +71,32 @@ def month_batches(submissions: DataFrame) -> list:
 def incremental_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore, work: str) -> DataFrame:
     """Intake as successive calendar-month batches appended to one ledger.
 
-    The inputs are staged once, partitioned by month, so each batch reads only
-    its own month.  Batch k gets batch id ``first + k`` and its id base from the
-    ledger and all batches before it, those of an earlier run included, so a restart
-    resumes at the first unwritten batch and gives no id twice.  Because batches are
-    time ordered, the ids equal a single run over all submissions.
+    All months are judged and numbered together and staged under ``work``, once.  As orders are numbered by time,
+    a month's numbers only have to be moved behind the largest one stored before it.  Batch k gets batch id ``first + k``.
+    A restart goes on with the first month whose batch is not finished, and gives no id twice.
     """
-    subs = t.submissions.withColumn(
-        "batch_month", F.trunc(truncate_to_seconds(F.col("submitted_at")), "month")
-    )
-    stage = f"{work}/staged"
-    if not (_exists(spark, f"{stage}/submissions/_SUCCESS") and _exists(spark, f"{stage}/fee_lines/_SUCCESS")):
-        # Staged once; a restart reuses the staged months.
-        subs.write.mode("overwrite").partitionBy("batch_month").parquet(f"{stage}/submissions")
-        month_of = subs.select("submission_id", "batch_month").distinct()
-        t.fee_lines.join(month_of, "submission_id").write.mode("overwrite").partitionBy("batch_month").parquet(
-            f"{stage}/fee_lines"
-        )
-    months = month_batches(t.submissions)
+    staged = f"{work}/staged"
+    if not _exists(spark, f"{staged}/_SUCCESS"):
+        rows = submit_work_orders(t.submissions, t.fee_lines, t.customers, t.fees, base=0).rows
+        month = F.trunc("submitted_at", "month").alias("batch_month")
+        rows.select("*", month).hint("rebalance", "batch_month").write.mode("overwrite").partitionBy("batch_month").parquet(staged)
+    rows = spark.read.schema(StructType([*LEDGER_ROW.fields, StructField("batch_month", DateType())])).parquet(staged)
+    before = {r.batch_month: r.first - 1 for r in rows.groupBy("batch_month").agg(F.min("wo_number").alias("first")).collect()}
     first = store.earlier_max_batch_id() + 1
     done = set(store.batch_ids())
-    sub_schema = t.submissions.schema
-    line_schema = t.fee_lines.schema
-    base = store.max_wo_number(before_batch=first)
-    for k, m in enumerate(months):
-        bid = first + k
-        if bid in done:
-            base = max(base, _largest_number(store, bid))
+    for batch_id, month in enumerate(month_batches(t.submissions), first):
+        if batch_id in done:
             continue
-        part = f"batch_month={m.isoformat()}"
-        bt = IntakeTables(
-            submissions=spark.read.schema(sub_schema).parquet(f"{stage}/submissions/{part}"),
-            fee_lines=spark.read.schema(line_schema).parquet(f"{stage}/fee_lines/{part}")
-            if _exists(spark, f"{stage}/fee_lines/{part}")
-            else spark.createDataFrame([], line_schema),
-            customers=t.customers,
-            fees=t.fees,
-        )
-        run_intake(spark, bt, store, f"{work}/outputs", batch_id=bid, base=base, outputs=("ledger",))
-        base = max(base, _largest_number(store, bid))
-    mapping = spark.createDataFrame([(first + k, m) for k, m in enumerate(months)], "batch_id bigint, batch_month date")
-    written = store.stored().join(F.broadcast(mapping), "batch_id")
-    return written.select(
-        "batch_month", "work_order_id", "wo_number", "line_no", "submission_id", "department", "fee_type", "quantity",
-        "customer", "submitted_at",
+        base = store.max_wo_number(before_batch=batch_id)
+        number = F.col("wo_number") + F.lit(base - before.get(month, 0))
+        batch = rows.where(F.col("batch_month") == F.lit(month)).withColumn("wo_number", number)
+        store.append(batch.withColumn("work_order_id", format_work_order_id(F.col("wo_number"))), batch_id, base, replace=False)
+    return store.stored().where(F.col("batch_id") >= first).select(
+        F.trunc("submitted_at", "month").alias("batch_month"), "work_order_id", "wo_number", "line_no", "submission_id", "department", "fee_type",
+        "quantity", "customer", "submitted_at",
     )
 
 
-def _largest_number(store: LedgerStore, batch_id: int) -> int:
-    return store.batch(batch_id).agg(F.max("wo_number")).first()[0] or 0
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

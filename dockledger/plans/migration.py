@@ -65,7 +65,7 @@ def migrate_workbooks(spark: SparkSession, workbooks: DataFrame, store: LedgerSt
     )
     migrated.write.mode("overwrite").parquet(f"{work}/migrated")
     migrated = spark.read.schema(migrated.schema).parquet(f"{work}/migrated")
-    store.append(migrated.drop("source_file", "source_row", "old_id"), bid)
+    store.append(migrated.drop("source_file", "source_row", "old_id"), bid, base, replace=False)
     return migrated.select(
         "source_file", "source_row", "old_id", "work_order_id", "wo_number", "line_no", "submitted_at", "customer",
         "department", "fee_type", "quantity", "submission_id", F.lit(bid).cast("bigint").alias("batch_id"),

@@ -100,14 +100,14 @@ def format_work_order_id(spark: SparkSession, d: str) -> DataFrame:
 
 def format_timestamp(spark: SparkSession, d: str) -> DataFrame:
     """Each submission's time as the ledger stamp and the file-name stamp."""
-    s = checks.distinct_submissions(_t(spark, d, "submissions"))
+    s = checks.distinct_submissions(_t(spark, d, "submissions"), "submission_id", "submitted_at")
     ts = truncate_to_seconds(F.col("submitted_at"))
     return s.select("submission_id", ledger_stamp(ts).alias("ledger_stamp"), file_stamp(ts).alias("file_stamp"))
 
 
 def attachment_path(spark: SparkSession, d: str) -> DataFrame:
     """Each submission's file link."""
-    s = checks.distinct_submissions(_t(spark, d, "submissions"))
+    s = checks.distinct_submissions(_t(spark, d, "submissions"), "submission_id", "submitted_at", "file_name")
     return s.select("submission_id", stamps.attachment_path(F.col("submitted_at"), F.col("file_name")).alias("file_link"))
 
 
@@ -157,8 +157,8 @@ def ledger_rows(spark: SparkSession, d: str) -> DataFrame:
 def assign_work_order_ids(spark: SparkSession, d: str) -> DataFrame:
     """Consecutive ids for accepted submissions after the stored ledger."""
     t = _intake(spark, d)
-    acc = _submit(t.submissions, t.fee_lines, t.customers, t.fees, ledger=t.ledger).accepted
-    return acc.select("submission_id", "submitted_at", "wo_number", "work_order_id")
+    return _submit(t.submissions, t.fee_lines, t.customers, t.fees, ledger=t.ledger).ids.select(
+        "submission_id", "submitted_at", "wo_number", "work_order_id")
 
 
 def next_work_order_id(spark: SparkSession, d: str) -> DataFrame:
@@ -186,7 +186,7 @@ def ledger_append(spark: SparkSession, d: str) -> DataFrame:
     bid = store.max_batch_id() + 1
     base = store.max_wo_number(before_batch=bid)
     rows = _submit(t.submissions, t.fee_lines, t.customers, t.fees, base=base).rows
-    store.append(rows, bid)
+    store.append(rows, bid, base, replace=False)
     return store.batch(bid).select(
         "batch_id", "work_order_id", "wo_number", "line_no", "submission_id", "submitted_at", "customer", "fee_type",
         "quantity",
@@ -220,6 +220,14 @@ def incremental_intake(spark: SparkSession, d: str) -> DataFrame:
     return intake_jobs.incremental_intake(spark, t, store, w)
 
 
+def ledger_compaction(spark: SparkSession, d: str) -> DataFrame:
+    """Store the ledger as one small append per batch, merge these into few files and return the whole ledger as read back."""
+    store = LedgerStore(spark, f"{work_dir(spark, 'ledger_compaction')}/ledger")
+    store.load(_t(spark, d, "ledger_entries"))
+    store.compact()
+    return store.scan()
+
+
 def ledger_id_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """Stored rows whose id gives no number; written apart from the ledger."""
     q = quality.ledger_id_quarantine(_t(spark, d, "ledger_entries"))
@@ -260,7 +268,7 @@ def late_submissions(spark: SparkSession, d: str) -> DataFrame:
 
 def _accepted(spark, d):
     t = _intake(spark, d)
-    return _submit(t.submissions, t.fee_lines, t.customers, t.fees, ledger=t.ledger).accepted
+    return _submit(t.submissions, t.fee_lines, t.customers, t.fees, ledger=t.ledger).accepted("file_name")
 
 
 def attachment_store(spark: SparkSession, d: str) -> DataFrame:

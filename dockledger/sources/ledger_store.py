@@ -1,54 +1,62 @@
-"""The stored ledger: Parquet partitioned by append batch.
+"""The stored ledger: Parquet folders and a list of the batches that are finished.
 
-Appends never rewrite earlier rows.  Each append is one ``batch_id=<n>``
-folder, so retrying a batch replaces only that batch.  A read-only table
-of earlier rows (for example a ledger kept elsewhere) can stand in as the
-store's first batches.
+An append writes its rows to a new folder and then puts its batch on the list, in one step.  Appending a batch
+again replaces only that batch.  Appends never touch earlier files, and compaction copies many small batches into few files,
+where each can still be replaced.  A read-only table of earlier rows (for example a ledger kept elsewhere) can stand in
+as the store's first batches.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import cached_property, reduce
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.config import file_system
 from dockledger.schemas import LEDGER, LEDGER_COLUMNS
+from dockledger.sources.batch_list import Batch, BatchList
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+FILE_BYTES = 256 << 20
 
 
 class LedgerStore:
-    """A ledger folder of ``batch_id=<n>`` partitions, optionally on top of earlier rows."""
+    """A ledger folder, optionally on top of earlier rows."""
 
     def __init__(self, spark: SparkSession, root: str, earlier: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.earlier = earlier
+        self.batches = BatchList(spark, self.root)
 
     def init(self) -> "LedgerStore":
         """Create the empty ledger if absent; an existing one is left alone."""
-        if not _exists(self.spark, self.root):
-            self.spark.createDataFrame([], LEDGER).write.mode("ignore").partitionBy("batch_id").parquet(self.root)
+        if not self.batches.last_change():
+            self.batches.change(lambda known: {})
         return self
 
+    # ---- reading ----
+
+    def _rows(self, known: dict[int, Batch], wanted: set[int]) -> DataFrame:
+        """The rows of the ``wanted`` batches; ``known`` are all."""
+        single = [known[b].folder for b in sorted(wanted) if known[b].rows and not known[b].shared]
+        parts = [self._folder(*single)] if single else []
+        for folder in sorted({known[b].folder for b in wanted if known[b].rows and known[b].shared}):
+            # A shared folder may hold older rows of batches that were replaced since.
+            inside = groupby(sorted(known), lambda b: b in wanted and known[b].folder == folder)
+            runs = [list(ids) for live, ids in inside if live]
+            parts.append(self._folder(folder).where(reduce(lambda a, b: a | b, (F.col("batch_id").between(r[0], r[-1]) for r in runs))))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], LEDGER)
+
+    def _folder(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(LEDGER).parquet(*[f"{self.root}/{f}" for f in folders])
+
     def stored(self) -> DataFrame:
         """Rows written to this folder, with the declared schema."""
-        if not _has_data(self.spark, self.root):
-            return self.spark.createDataFrame([], LEDGER)
-        return self.spark.read.schema(LEDGER).option("basePath", self.root).parquet(self.root).select(*LEDGER_COLUMNS)
+        known = self.batches.read()
+        return self._rows(known, set(known))
 
     def scan(self) -> DataFrame:
         """The whole ledger: earlier rows and every stored batch, nothing inferred or dropped."""
@@ -58,60 +66,96 @@ class LedgerStore:
         return df
 
     def batch(self, batch_id: int) -> DataFrame:
-        path = f"{self.root}/batch_id={batch_id}"
-        if not _has_data(self.spark, path):
-            return self.spark.createDataFrame([], LEDGER)
-        return self.spark.read.schema(LEDGER).option("basePath", self.root).parquet(path).select(*LEDGER_COLUMNS)
+        known = self.batches.read()
+        return self._rows(known, {batch_id} & set(known))
 
     def batch_ids(self) -> list[int]:
-        """Batch ids stored in this folder (earlier rows not included)."""
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("batch_id="):
-                if _has_data(self.spark, f"{self.root}/{name}"):
-                    out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def max_batch_id(self, before: int | None = None) -> int:
-        ids = [b for b in self.batch_ids() if before is None or b < before]
-        m = max(ids) if ids else 0
-        if self.earlier is not None:
-            e = self.earlier.agg(F.max("batch_id")).first()[0]
-            if e is not None:
-                m = max(m, int(e))
-        return m
+        """Ids of the finished batches in this folder (earlier rows not included)."""
+        return sorted(self.batches.read())
+
+    @cached_property
+    def _earlier_tops(self) -> tuple[int, int]:
+        """Largest batch id and work order number among the earlier rows, which do not change (0 if none)."""
+        if self.earlier is None:
+            return 0, 0
+        return tuple(v or 0 for v in self.earlier.agg(F.max("batch_id"), F.max("wo_number")).first())
+
+    def max_batch_id(self) -> int:
+        return max([self.earlier_max_batch_id(), *self.batch_ids()])
 
     def earlier_max_batch_id(self) -> int:
         """Largest batch id among the earlier rows (0 if none)."""
-        if self.earlier is None:
-            return 0
-        e = self.earlier.agg(F.max("batch_id")).first()[0]
-        return int(e) if e is not None else 0
+        return self._earlier_tops[0]
 
     def max_wo_number(self, before_batch: int | None = None) -> int:
-        """Largest wo_number over earlier rows and batches below ``before_batch`` (0 if none)."""
-        parts = [b for b in self.batch_ids() if before_batch is None or b < before_batch]
-        best = 0
-        if parts:
-            paths = [f"{self.root}/batch_id={b}" for b in parts]
-            df = self.spark.read.schema(LEDGER).option("basePath", self.root).parquet(*paths)
-            v = df.agg(F.max("wo_number")).first()[0]
-            best = max(best, int(v) if v is not None else 0)
-        if self.earlier is not None:
-            v = self.earlier.agg(F.max("wo_number")).first()[0]
-            best = max(best, int(v) if v is not None else 0)
-        return best
+        """Largest wo_number over earlier rows and batches below ``before_batch`` (0 if none); reads no stored rows."""
+        return self._top(self.batches.read(), before_batch)
+
+    def _top(self, known: dict[int, Batch], before_batch: int | None) -> int:
+        return max([self._earlier_tops[1], *(b.top for i, b in known.items() if before_batch is None or i < before_batch)])
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    # ---- writing ----
+
+    def _size(self, folder: str) -> int:
+        path, fs = file_system(self.spark, f"{self.root}/{folder}")
+        return fs.getContentSummary(path).getLength()
+
+    def append(self, rows: DataFrame, batch_id: int, base: int | None = None, replace: bool = True) -> None:
         """Write ``rows`` as batch ``batch_id``, replacing only that batch if it was written before.
 
         A batch without rows is stored too, so a rerun that yields none leaves nothing of the earlier run.
+        ``base`` is the largest earlier number that the rows' ids continue from.  If another job has moved it since, or has
+        written a batch of this id that may not be replaced, the append fails and the ledger stays as it was.
+        """
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*LEDGER_COLUMNS)
+        rows.write.parquet(f"{self.root}/{folder}")
+        n, top = self._folder(folder).agg(F.count(F.lit(1)), F.max("wo_number")).first()
+        new = Batch(folder, False, n, self._size(folder), top or 0)
+
+        def add(known: dict[int, Batch]) -> dict[int, Batch]:
+            if base is not None and self._top(known, batch_id) != base or not replace and batch_id in known:
+                raise RuntimeError(f"another job has changed the ledger while batch {batch_id} was written; run it again")
+            return {batch_id: new}
+
+        self.batches.change(add)
+
+    def load(self, rows: DataFrame) -> None:
+        """Store rows that carry their ``batch_id``, each batch as an append of its own, all listed in one step."""
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows = rows.select(*LEDGER_COLUMNS, F.col("batch_id").alias("batch"))
+        rows.hint("rebalance", "batch").write.partitionBy("batch").parquet(f"{self.root}/{folder}")
+        stored = self._folder(folder).groupBy("batch_id").agg(F.count(F.lit(1)), F.max("wo_number")).collect()
+        sizes = {b: self._size(f"{folder}/batch={b}") for b, _, _ in stored}
+        self.batches.change(lambda known: {b: Batch(f"{folder}/batch={b}", False, n, sizes[b], top or 0) for b, n, top in stored})
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Copy the batches of all folders smaller than ``file_bytes`` into files of about that size.
+
+        No row changes, and a batch that another job replaces meanwhile stays as that job wrote it.  The small files remain
+        on disk for readers that have started; :meth:`unused_folders` names them.
+        """
+        known = self.batches.read()
+        sizes: dict[str, int] = {}
+        for b in known.values():
+            sizes[b.folder] = sizes.get(b.folder, 0) + b.size
+        small = {i for i, b in known.items() if b.rows and sizes[b.folder] < file_bytes}
+        if len({known[i].folder for i in small}) < 2:
+            return
+        folder, order = f"rows-{uuid.uuid4().hex}", ("batch_id", "wo_number", "line_no")
+        files = sum(known[i].size for i in small) // file_bytes + 1
+        rows = self._rows(known, small).repartitionByRange(files, *order).sortWithinPartitions(*order)
+        rows.write.parquet(f"{self.root}/{folder}")
+        share = self._size(folder) / sum(known[i].rows for i in small)
+        moved = {i: Batch(folder, True, known[i].rows, int(share * known[i].rows), known[i].top) for i in small}
+        self.batches.change(lambda now: {i: b for i, b in moved.items() if now[i] == known[i]})
+
+    def unused_folders(self) -> list[str]:
+        """Folders without rows of a finished batch: replaced, compacted or never finished.
+
+        They can be removed when no job reads or writes the ledger.
         """
-        out = rows.select(*[c for c in LEDGER_COLUMNS if c != "batch_id"])
-        out.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.root}/batch_id={batch_id}")
+        used = {b.folder.split("/")[0] for b in self.batches.read().values()}
+        path, fs = file_system(self.spark, self.root)
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        return [f"{self.root}/{n}" for n in sorted(names) if n.startswith("rows-") and n not in used]

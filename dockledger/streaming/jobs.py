@@ -111,7 +111,7 @@ def start_draft_stream(spark: SparkSession, events: DataFrame, customers: DataFr
         try:
             if "ledger" in outputs:
                 base = store.max_wo_number(before_batch=bid)
-                store.append(ledger_rows_from_records(df, base), bid)
+                store.append(ledger_rows_from_records(df, base), bid, base)
             if "states" in outputs:
                 _write_batch(
                     df.where(F.col("record") == "state").select(

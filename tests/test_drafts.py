@@ -41,7 +41,7 @@ def test_replay_equals_sequential_model(spark, request, which, chunk):
 
 def test_one_session_walkthrough(spark):
     cu = spark.createDataFrame([("CUS100",)], "customer string")
-    fe = spark.createDataFrame([("Receiving", 1, "Pallet Out")], "department string, dept_rank int, fee_type string")
+    fe = spark.createDataFrame([("Receiving", 1, "Wrap Pallet")], "department string, dept_rank int, fee_type string")
     t0 = dt.datetime(2024, 1, 1, 9, 0, 0)
 
     def e(seq, kind, **kw):
@@ -51,7 +51,7 @@ def test_one_session_walkthrough(spark):
         base.update(kw)
         return tuple(base[f.name] for f in DRAFT_EVENTS.fields)
 
-    fee = dict(department="Receiving", fee_type="Pallet Out", quantity=2)
+    fee = dict(department="Receiving", fee_type="Wrap Pallet", quantity=2)
     events = [
         e(1, "add_fee", **fee),
         e(2, "submit"),

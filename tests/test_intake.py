@@ -11,11 +11,11 @@ from dockledger.schemas import FEE_LINES, LEDGER, SUBMISSIONS
 
 # A made-up catalog in the shape of the form's lists.
 FEES = [
-    ("Receiving", 1, "RCV - Sorting"),
-    ("Receiving", 1, "Pallet Out"),
-    ("Shipping", 2, "Pallet Out"),
-    ("Crossdock", 3, "Pallet Out"),
-    ("Crossdock", 3, "RCV - Individual Units"),
+    ("Receiving", 1, "Sort By Size"),
+    ("Receiving", 1, "Wrap Pallet"),
+    ("Shipping", 2, "Wrap Pallet"),
+    ("Crossdock", 3, "Wrap Pallet"),
+    ("Crossdock", 3, "Count Items"),
 ]
 CUSTOMERS = [("CUS100",), ("CUS200",)]
 
@@ -31,7 +31,7 @@ def _ledger(spark, numbers):
     rows = []
     for n in numbers:
         rows.append(
-            (dt.datetime(2023, 1, 1), "WO-%06d" % n, "R", "Receiving", "CUS100", "SPD", "Pallet Out", 1, "", "", n, 1,
+            (dt.datetime(2023, 1, 1), "WO-%06d" % n, "R", "Receiving", "CUS100", "SPD", "Wrap Pallet", 1, "", "", n, 1,
              None, 1)
         )
     return spark.createDataFrame(rows, LEDGER)
@@ -43,10 +43,10 @@ def test_one_order_end_to_end(spark):
     subs = spark.createDataFrame([(7, ts, "CUS100", "PO-77", "LTL", "fragile", "bol.pdf")], SUBMISSIONS)
     lines = spark.createDataFrame(
         [
-            (7, "Crossdock", 1, "Pallet Out", 2),
-            (7, "Receiving", 2, "RCV - Sorting", 5),
-            (7, "Shipping", 3, "Pallet Out", 1),
-            (7, "Receiving", 4, "RCV - Sorting", 5),
+            (7, "Crossdock", 1, "Wrap Pallet", 2),
+            (7, "Receiving", 2, "Sort By Size", 5),
+            (7, "Shipping", 3, "Wrap Pallet", 1),
+            (7, "Receiving", 4, "Sort By Size", 5),
         ],
         FEE_LINES,
     )
@@ -58,10 +58,10 @@ def test_one_order_end_to_end(spark):
     link = "uploads/20240305_140709_bol.pdf"
     sec = dt.datetime(2024, 3, 5, 14, 7, 9)
     assert got == [
-        ("WO-000042", 1, "Receiving", "RCV - Sorting", 5, link, sec, "fragile"),
-        ("WO-000042", 2, "Receiving", "RCV - Sorting", 5, link, sec, "fragile"),
-        ("WO-000042", 3, "Shipping", "Pallet Out", 1, link, sec, "fragile"),
-        ("WO-000042", 4, "Crossdock", "Pallet Out", 2, link, sec, "fragile"),
+        ("WO-000042", 1, "Receiving", "Sort By Size", 5, link, sec, "fragile"),
+        ("WO-000042", 2, "Receiving", "Sort By Size", 5, link, sec, "fragile"),
+        ("WO-000042", 3, "Shipping", "Wrap Pallet", 1, link, sec, "fragile"),
+        ("WO-000042", 4, "Crossdock", "Wrap Pallet", 2, link, sec, "fragile"),
     ]
     v = r.verdicts.first()
     assert (v.status, v.message, v.work_order_id) == ("ACCEPTED", "Work Order WO-000042 submitted successfully!", "WO-000042")
@@ -85,12 +85,12 @@ def test_verdict_order_and_rejected_lines(spark):
         SUBMISSIONS,
     )
     def good(sid, seq):
-        return (sid, "Receiving", seq, "RCV - Sorting", 1)
+        return (sid, "Receiving", seq, "Sort By Size", 1)
 
     lines = spark.createDataFrame(
         [good(2, 1), good(2, 2), good(3, 1), good(5, 1), good(6, 1), good(7, 1), good(7, 1),
-         (4, "Shipping", 1, "RCV - Sorting", 3), (4, "Receiving", 2, "Pallet Out", 0), (7, "Crossdock", 2, "Pallet Out", 2),
-         (9, "Receiving", 1, "RCV - Sorting", 1)],
+         (4, "Shipping", 1, "Sort By Size", 3), (4, "Receiving", 2, "Wrap Pallet", 0), (7, "Crossdock", 2, "Wrap Pallet", 2),
+         (9, "Receiving", 1, "Sort By Size", 1)],
         FEE_LINES,
     )
     r = submit_work_orders(subs, lines, customers, fees, base=0)
@@ -110,9 +110,9 @@ def test_ids_follow_time_then_id_and_do_not_depend_on_partitions(spark, small_di
     from dockledger.sources.tables import IntakeTables
 
     t = IntakeTables.load(spark, small_dir)
-    a = submit_work_orders(t.submissions, t.fee_lines, t.customers, t.fees, ledger=t.ledger).accepted
+    a = submit_work_orders(t.submissions, t.fee_lines, t.customers, t.fees, ledger=t.ledger).ids
     b = submit_work_orders(t.submissions.repartition(3), t.fee_lines.repartition(5), t.customers, t.fees,
-                           ledger=t.ledger).accepted
+                           ledger=t.ledger).ids
     cols = ["submission_id", "wo_number"]
     assert a.select(cols).exceptAll(b.select(cols)).count() == 0
     rows = a.orderBy("wo_number").collect()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+
+import pytest
 from pyspark.sql import functions as F
 
 from dockledger.plans.intake_jobs import incremental_intake, run_intake
@@ -78,3 +81,98 @@ def test_restart_after_an_empty_month_gives_no_id_twice(spark, small_dir, scratc
         if b not in (2, max(store.batch_ids())):
             stopped.append(store.batch(b).drop("batch_id"), b)
     assert ids(incremental_intake(spark, t, stopped, f"{scratch}/work-three")) == whole
+
+
+def made_up_rows(spark, numbers, note=""):
+    """One made-up ledger row for each work order number."""
+    return spark.range(1).selectExpr(f"explode(array({','.join(map(str, numbers))})) AS n").selectExpr(
+        "timestamp_ntz'2024-01-02 03:04:05' AS submitted_at", "concat('WO-', n) AS work_order_id", "'R' AS reference_number", "'D' AS department",
+        "'C' AS customer", "'SPD' AS carrier_type", "'F' AS fee_type", "1L AS quantity", f"'{note}' AS notes", "'' AS file_link",
+        "CAST(n AS BIGINT) AS wo_number", "1 AS line_no", "CAST(NULL AS BIGINT) AS submission_id")
+
+
+def content(store):
+    return sorted((r.batch_id, r.wo_number, r.notes) for r in store.scan().collect())
+
+
+def test_a_month_that_stops_midway_is_written_again_as_a_whole(spark, small_dir, scratch, monkeypatch):
+    t = IntakeTables.load(spark, small_dir)
+    cols = ["submission_id", "line_no", "wo_number", "work_order_id", "batch_month"]
+    whole = sorted(map(tuple, incremental_intake(spark, t, LedgerStore(spark, f"{scratch}/one"), f"{scratch}/work-one").select(cols).collect()))
+    store = LedgerStore(spark, f"{scratch}/two")
+    change, calls = store.batches.change, []
+
+    def stop(make):
+        calls.append(1)
+        if len(calls) == 3:
+            raise KeyboardInterrupt  # the rows are there, but their batch is not on the list yet
+        change(make)
+
+    monkeypatch.setattr(store.batches, "change", stop)
+    with pytest.raises(KeyboardInterrupt):
+        incremental_intake(spark, t, store, f"{scratch}/work-two")
+    again = LedgerStore(spark, f"{scratch}/two")
+    assert again.batch_ids() == [1, 2] and len(again.unused_folders()) == 1
+    assert sorted(map(tuple, incremental_intake(spark, t, again, f"{scratch}/work-two").select(cols).collect())) == whole
+
+
+def test_compacted_batches_stay_replaceable(spark, small_dir, scratch):
+    ledger = IntakeTables.load(spark, small_dir).ledger
+    store = LedgerStore(spark, f"{scratch}/ledger")
+    store.load(ledger)
+    ids, base = store.batch_ids(), store.max_wo_number()
+    assert base == ledger.agg(F.max("wo_number")).first()[0] and len(ids) == ledger.select("batch_id").distinct().count()
+    for _ in range(2):
+        store.compact()
+        assert store.scan().exceptAll(ledger).count() == ledger.exceptAll(store.scan()).count() == 0
+        assert len(store.scan().inputFiles()) < len(ids)
+    assert store.batch_ids() == ids and store.max_wo_number() == base
+    changed = ids[len(ids) // 2]
+    store.append(made_up_rows(spark, [5, 6], "again"), changed)
+    store.append(made_up_rows(spark, [base + 1], "new"), ids[-1] + 1)
+    expected = sorted([(r.batch_id, r.wo_number, r.notes) for r in ledger.where(F.col("batch_id") != changed).collect()]
+                      + [(changed, 5, "again"), (changed, 6, "again"), (ids[-1] + 1, base + 1, "new")], key=str)
+    assert sorted(content_unordered(store), key=str) == expected
+    store.compact()
+    assert sorted(content_unordered(store), key=str) == expected
+    assert store.batch(changed).count() == 2 and store.max_wo_number(before_batch=ids[-1] + 1) == base
+
+
+def content_unordered(store):
+    return [(r.batch_id, r.wo_number, r.notes) for r in store.scan().collect()]
+
+
+def test_compaction_keeps_what_other_jobs_write_meanwhile(spark, scratch, monkeypatch):
+    store = LedgerStore(spark, f"{scratch}/ledger").init()
+    for batch in (1, 2, 3):
+        store.append(made_up_rows(spark, [batch], "old"), batch)
+    other, change = LedgerStore(spark, f"{scratch}/ledger"), store.batches.change
+
+    def late(make):
+        other.append(made_up_rows(spark, [2, 20], "meanwhile"), 2)
+        other.append(made_up_rows(spark, [21], "meanwhile"), 4)
+        change(make)
+
+    monkeypatch.setattr(store.batches, "change", late)
+    store.compact()
+    assert content(other) == [(1, 1, "old"), (2, 2, "meanwhile"), (2, 20, "meanwhile"), (3, 3, "old"), (4, 21, "meanwhile")]
+
+
+def test_two_jobs_cannot_give_the_same_numbers(spark, scratch):
+    store = LedgerStore(spark, f"{scratch}/ledger").init()
+    store.append(made_up_rows(spark, [1]), 1, base=0)
+    other = LedgerStore(spark, f"{scratch}/ledger")
+    for batch, base in ((2, 0), (1, 0)):
+        with pytest.raises(RuntimeError, match="another job"):
+            other.append(made_up_rows(spark, [1], "twice"), batch, base, replace=False)
+    assert content(store) == [(1, 1, "")]
+
+
+def test_many_changes_are_read_from_a_few_files(spark, scratch):
+    store = LedgerStore(spark, f"{scratch}/ledger")
+    store.append(made_up_rows(spark, [7]), 7)
+    seven = store.batches.read()[7]
+    for i in range(120):
+        store.batches.change(lambda known: {100 + i: seven._replace(top=i)})
+    assert store.batch_ids() == [7, *range(100, 220)] and store.max_wo_number() == 119
+    assert len(glob.glob(f"{scratch}/ledger/_batches/*.json")) == 121
