@@ -1,67 +1,116 @@
 """Per-session draft state kept by a Structured Streaming query.
 
-Events are grouped by session_id and applied in event_seq order by
-``applyInPandasWithState``.  An event at or below the last applied sequence of
-its session is rejected as late or duplicate and changes nothing.  Catalog
-checks are done beforehand by a stream-static broadcast join, so the state
-function only reads flags.  The function emits four kinds of records:
-``submit`` (each submit's outcome and header), ``line`` (the lines an accepted
-submit emits), ``state`` (the session after this micro-batch) and ``late``.
+A session's header, notes, file and counters are one value.  Its pending fee lines are a list, to which new ones are
+only appended.  Lines go there as they are read, in any order.  As every submit with a reference clears the
+list, a line belongs to the first such submit after it, so only the other events of a micro-batch have to be put in order.
+A task thus never holds a busy session's lines, only the numbers of its new events.
+
+An event at or below the last number applied in earlier micro-batches is late and changes nothing.  Catalog checks are done
+beforehand by a stream-static broadcast join.
 """
 
 from __future__ import annotations
 
-import json
+from bisect import bisect_left
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from dockledger.operators.checks import carrier_ok, quantity_ok
 from dockledger.sources.catalogs import fee_pair_flag, known_customer_flag
 
-OUTPUT = T.StructType(
-    [
-        T.StructField("record", T.StringType()),
-        T.StructField("session_id", T.LongType()),
-        T.StructField("event_seq", T.LongType()),
-        T.StructField("event_time", T.TimestampNTZType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("fee_count", T.LongType()),
-        T.StructField("customer", T.StringType()),
-        T.StructField("reference_number", T.StringType()),
-        T.StructField("carrier_type", T.StringType()),
-        T.StructField("notes", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_seq", T.LongType()),
-        T.StructField("department", T.StringType()),
-        T.StructField("dept_rank", T.IntegerType()),
-        T.StructField("fee_type", T.StringType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("n_pending", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("n_submits", T.LongType()),
-        T.StructField("n_accepted", T.LongType()),
-    ]
-)
-
-STATE = T.StructType(
-    [
-        T.StructField("customer", T.StringType()),
-        T.StructField("reference_number", T.StringType()),
-        T.StructField("carrier_type", T.StringType()),
-        T.StructField("notes", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("pending", T.StringType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("n_submits", T.LongType()),
-        T.StructField("n_accepted", T.LongType()),
-    ]
-)
-
-_FIELDS = [f.name for f in OUTPUT.fields]
+S, L, I = T.StringType(), T.LongType(), T.IntegerType()
+
+
+def _struct(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+HEADER = {"customer": S, "reference_number": S, "carrier_type": S, "notes": S, "file_name": S}
+LINE = {"line_seq": L, "department": S, "dept_rank": I, "fee_type": S, "quantity": L}
+COUNTERS = {"n_pending": L, "last_seq": L, "n_submits": L, "n_accepted": L}
+
+# ``record`` is submit (an outcome with its header), line (of an accepted submit), state (the session after the
+# micro-batch) or late.
+OUTPUT = _struct(record=S, session_id=L, event_seq=L, event_time=T.TimestampNTZType(), status=S, fee_count=L, **HEADER, **LINE, **COUNTERS)
+
+LINES_AT_ONCE = 1000
+
+
+class DraftSession(StatefulProcessor):
+    """Applies the events of one session."""
+
+    def __init__(self, default_customer: str) -> None:
+        self.start = dict.fromkeys(HEADER) | dict.fromkeys(COUNTERS, 0)
+        self.start |= {"customer": default_customer, "reference_number": "", "carrier_type": "SPD", "notes": "", "last_seq": None}
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.session = handle.getValueState("session", _struct(**HEADER, **COUNTERS))
+        self.pending = handle.getListState("pending", _struct(**LINE))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        def record(kind: str, **values: object) -> Row:
+            values |= {"record": kind, "session_id": key[0]}
+            return Row(**{name: values.get(name) for name in OUTPUT.names})
+
+        now = dict(zip(self.start, self.session.get())) if self.session.exists() else dict(self.start)
+        seen, lines, others = set(), [], []
+        for event in rows:
+            number = event.event_seq
+            if number in seen:
+                continue
+            seen.add(number)
+            if now["last_seq"] is not None and number <= now["last_seq"]:
+                yield record("late", event_seq=number)
+            elif event.kind == "add_fee":
+                if event.fee_ok:
+                    lines.append((number, event.department, event.dept_rank, event.fee_type, event.quantity))
+                    now["n_pending"] += 1
+                if len(lines) == LINES_AT_ONCE:
+                    self.pending.appendList(lines)
+                    lines = []
+            elif event.kind in ("set_header", "set_notes", "set_file", "submit"):
+                others.append(event)
+        if lines:
+            self.pending.appendList(lines)
+
+        closing = []
+        for event in sorted(others, key=lambda e: e.event_seq):
+            if event.kind == "set_header" and event.hdr_ok:
+                now |= {name: event[name] for name in ("customer", "reference_number", "carrier_type")}
+            elif event.kind == "set_notes":
+                now["notes"] = event.notes or ""
+            elif event.kind == "set_file":
+                now["file_name"] = event.file_name or None
+            elif event.kind == "submit":
+                now["n_submits"] += 1
+                order = {name: now[name] for name in HEADER} | {"event_seq": event.event_seq, "event_time": event.event_time}
+                if (now["reference_number"] or "").strip():
+                    closing.append(order)
+                else:
+                    yield record("submit", status="REFERENCE_REQUIRED", fee_count=0, **order)
+        if closing:
+            ends, counts, left = [order["event_seq"] for order in closing], [0] * len(closing), []
+            for line in self.pending.get() if now["n_pending"] else ():
+                at = bisect_left(ends, line[0])
+                if at == len(ends):
+                    left.append(tuple(line))
+                else:
+                    counts[at] += 1
+                    yield record("line", event_seq=ends[at], **dict(zip(LINE, line)))
+            self.pending.clear()
+            if left:
+                self.pending.put(left)
+            now["n_pending"] = len(left)
+            for order, n in zip(closing, counts):
+                now["n_accepted"] += n > 0
+                yield record("submit", status="ACCEPTED" if n else "NO_FEES", fee_count=n, **order)
+        now["last_seq"] = max([now["last_seq"] or 0, *seen])
+        self.session.update(tuple(now.values()))
+        yield record("state", **now)
 
 
 def flag_events(events: DataFrame, customers: DataFrame, fees: DataFrame) -> DataFrame:
@@ -70,86 +119,13 @@ def flag_events(events: DataFrame, customers: DataFrame, fees: DataFrame) -> Dat
     ev = fee_pair_flag(ev, fees, out="_pair_ok", rank_out="dept_rank")
     return ev.select(
         "session_id", "event_seq", "event_time", "kind", "customer", "reference_number", "carrier_type", "notes",
-        "file_name", "department", "dept_rank", "fee_type",
-        F.col("quantity").cast("string").alias("quantity"),  # pandas would turn large numbers beside nulls into floats
+        "file_name", "department", "dept_rank", "fee_type", "quantity",
         (F.col("_customer_ok") & carrier_ok()).alias("hdr_ok"),
         (F.col("_pair_ok") & quantity_ok()).alias("fee_ok"),
     )
 
 
-def _blank(s) -> bool:
-    return s is None or s.strip() == ""
-
-
-def make_session_function(default_customer: str):
-    def apply_events(key, batches, state):
-        (session_id,) = key
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            cust, ref, carrier, notes, file_name, pending_json, last_seq, n_sub, n_acc = state.get
-            pending = json.loads(pending_json)
-        else:
-            cust, ref, carrier, notes, file_name, pending, last_seq, n_sub, n_acc = (
-                default_customer, "", "SPD", "", None, [], None, 0, 0)
-        pdf = pdf.drop_duplicates("event_seq").sort_values("event_seq")
-        out = []
-
-        def rec(**kw):
-            row = dict.fromkeys(_FIELDS)
-            row["session_id"] = session_id
-            row.update(kw)
-            out.append(row)
-
-        for e in pdf.itertuples(index=False):
-            seq = int(e.event_seq)
-            if last_seq is not None and seq <= last_seq:
-                rec(record="late", event_seq=seq)
-                continue
-            last_seq = seq
-            k = e.kind
-            if k == "set_header":
-                if bool(e.hdr_ok):
-                    cust, ref, carrier = e.customer, e.reference_number, e.carrier_type
-            elif k == "set_notes":
-                notes = e.notes if isinstance(e.notes, str) else ""
-            elif k == "set_file":
-                file_name = e.file_name if isinstance(e.file_name, str) and e.file_name != "" else None
-            elif k == "add_fee":
-                if bool(e.fee_ok):
-                    pending.append([seq, e.department, int(e.dept_rank), e.fee_type, int(e.quantity)])
-            elif k == "submit":
-                n_sub += 1
-                ref_val = ref if isinstance(ref, str) else None
-                if _blank(ref_val):
-                    status, count = "REFERENCE_REQUIRED", 0
-                elif not pending:
-                    status, count = "NO_FEES", 0
-                else:
-                    status, count = "ACCEPTED", len(pending)
-                    n_acc += 1
-                    for p in pending:
-                        rec(record="line", event_seq=seq, line_seq=p[0], department=p[1], dept_rank=p[2],
-                            fee_type=p[3], quantity=p[4])
-                    pending = []
-                rec(record="submit", event_seq=seq, event_time=e.event_time, status=status, fee_count=count,
-                    customer=cust, reference_number=ref_val, carrier_type=carrier, notes=notes, file_name=file_name)
-        state.update((cust, ref, carrier, notes, file_name, json.dumps(pending), last_seq, n_sub, n_acc))
-        rec(record="state", n_pending=len(pending), customer=cust, reference_number=ref, last_seq=last_seq,
-            n_submits=n_sub, n_accepted=n_acc)
-        frame = pd.DataFrame(out, columns=_FIELDS, dtype=object)
-        frame["event_time"] = pd.to_datetime(frame["event_time"])
-        for c in ("session_id", "event_seq", "fee_count", "line_seq", "quantity", "n_pending", "last_seq", "n_submits",
-                  "n_accepted"):
-            frame[c] = frame[c].astype("Int64")
-        frame["dept_rank"] = frame["dept_rank"].astype("Int32")
-        yield frame
-
-    return apply_events
-
-
 def session_records(events: DataFrame, customers: DataFrame, fees: DataFrame, default_customer: str) -> DataFrame:
-    """The stateful per-session replay of a stream of draft events."""
+    """The stateful per-session replay of a stream of draft events; it needs the RocksDB state store."""
     flagged = flag_events(events, customers, fees)
-    return flagged.groupBy("session_id").applyInPandasWithState(
-        make_session_function(default_customer), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return flagged.groupBy("session_id").transformWithState(DraftSession(default_customer), OUTPUT, "Append", "None")

@@ -10,6 +10,9 @@ to the checkpoint when the job starts on a ledger that already has batches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +92,9 @@ def ledger_rows_from_records(records: DataFrame, base: int) -> DataFrame:
     return rows.select([F.col(f.name).cast(f.dataType) for f in LEDGER_ROW.fields])
 
 
+# Keeps lists that can be appended to.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DRAFT_OUTPUTS = ("ledger", "states", "submits", "verdict_counts", "late")
 
 
@@ -142,7 +148,21 @@ def start_draft_stream(spark: SparkSession, events: DataFrame, customers: DataFr
 
     w = records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    with _settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):  # a query keeps those it starts with
+        return w.start()
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:

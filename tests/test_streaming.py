@@ -71,6 +71,26 @@ def test_late_events_are_rejected(spark, small_dir, scratch):
     assert expected.exceptAll(late.select("event_seq").distinct()).count() == 0
 
 
+def test_a_busy_session_equals_the_batch_replay(spark, scratch):
+    # Made-up events of one session, stored in no order and partly twice, in two micro-batches.
+    events = spark.range(1, 9001).selectExpr(
+        "7L AS session_id", "id AS event_seq", "timestamp_ntz'2024-05-06 07:08:09' AS event_time",
+        "CASE WHEN id % 1400 = 0 THEN 'submit' WHEN id IN (10, 3000, 7001) THEN 'set_header' WHEN id % 900 = 5 THEN 'set_notes' ELSE 'add_fee' END AS kind",
+        "'CUS100' AS customer", "IF(id = 3000, ' ', concat('PO-', id)) AS reference_number", "'LTL' AS carrier_type", "concat('note ', id) AS notes",
+        "'' AS file_name", "'Receiving' AS department", "IF(id % 50 = 0, 'No Such Fee', 'Wrap Pallet') AS fee_type", "id % 7 AS quantity")
+    events = spark.createDataFrame(sorted(events.collect(), key=lambda r: r.event_seq * 7919 % 9001), DRAFT_EVENTS)
+    customers = spark.createDataFrame([("CUS100",)], "customer string")
+    fees = spark.createDataFrame([("Receiving", 1, "Wrap Pallet")], "department string, dept_rank int, fee_type string")
+    _write_parts(events.union(events.where("event_seq % 3 = 0")), f"{scratch}/events", [(0, 5000), (5000, 9001)], "event_seq")
+    store = LedgerStore(spark, f"{scratch}/ledger")
+    _run(spark, f"{scratch}/events", customers, fees, "CUS100", store, f"{scratch}/out", f"{scratch}/ckpt")
+    r = D.replay(events, customers, fees, "CUS100")
+    cols = ["submission_id", "line_no", "wo_number", "reference_number", "notes", "fee_type", "quantity"]
+    expected = sorted(map(tuple, D.draft_ledger_rows(r).select(cols).collect()))
+    assert sorted(map(tuple, store.scan().select(cols).collect())) == expected and len(expected) > 5000
+    assert J.open_drafts(spark, f"{scratch}/out").first().n_pending == r.pending.count() > 0
+
+
 def test_workbook_stream_imports_each_file_once(spark, small_dir, scratch):
     wb = read_table(spark, small_dir, "ledger_workbooks")
     names = sorted(r.file_name for r in wb.select("file_name").collect())
