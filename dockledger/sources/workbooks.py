@@ -5,15 +5,18 @@ per Arrow batch row in ``mapInPandas`` (the only Python step); typing, id
 parsing and the quarantine rules are Spark expressions.  Export: ledger rows
 get their position inside their customer (skew-safe, see
 ``ordering.ordered_positions``), are cut into parts below the sheet row limit,
-and each part is built as one workbook by ``applyInPandas``.
+and each part is packed into one workbook as its sorted rows come in.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable, Iterator
+from itertools import count, groupby, islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,20 @@ _STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 SLICE_ROWS = 50_000
 
 
+def _sheet_rows(content: bytes) -> Iterator[tuple[int, dict]]:
+    """The rows of a workbook, of which none is given out before all are known to be readable.
+
+    Only ``SLICE_ROWS`` of them are held.  A longer sheet is read once to its end and then again.
+    """
+    rows = xlsx.read_first_sheet(content)
+    first = list(islice(rows, SLICE_ROWS))
+    if len(first) < SLICE_ROWS:
+        return iter(first)
+    for _ in rows:
+        pass
+    return xlsx.read_first_sheet(content)
+
+
 def _parse_batch(batches):
     """Frames of at most ``SLICE_ROWS`` rows, file by file."""
     header_to_col = dict(WORKBOOK_HEADERS)
@@ -47,32 +64,30 @@ def _parse_batch(batches):
     ]
     for pdf in batches:
         for name, content in zip(pdf["file_name"], pdf["content"]):
-            out = []
+            error = None
             try:
-                rows = xlsx.read_first_sheet(bytes(content) if content is not None else b"")
+                rows = _sheet_rows(bytes(content) if content is not None else b"")
             except xlsx.UnreadableWorkbook as e:
-                yield pd.DataFrame([[name, None, f"UNREADABLE_FILE: {e}", False] + [None] * (len(_RAW_FIELDS) + 2)], columns=cols)
-                continue
-            if len(rows) < 2:  # nothing below the header
-                yield pd.DataFrame([[name, None, None, False] + [None] * (len(_RAW_FIELDS) + 2)], columns=cols)
-                continue
-            header_no, header_cells = rows[0]
+                rows, error = iter(()), f"UNREADABLE_FILE: {e}"
+            _, header_cells = next(rows, (0, {}))
             positions = {}
             for idx, cell in header_cells.items():
                 col = header_to_col.get(xlsx.cell_text(cell))
                 if col and col not in positions:
                     positions[col] = idx
-            for row_no, cells in rows[1:]:
-                vals = [xlsx.cell_text(cells.get(positions[c])) if c in positions else "" for c in _RAW_FIELDS]
-                q = cells.get(positions["quantity"]) if "quantity" in positions else None
-                q_num = bool(q and q[0])
-                q_whole = xlsx.whole_number(q[1]) if q_num else None
-                out.append([name, row_no - 1, None, True] + vals + [q_whole, q_num])
-                if len(out) == SLICE_ROWS:
-                    yield _frame(out, cols)
-                    out = []
-            if out:
+            empty = True
+            while out := [_record(name, row_no, cells, positions) for row_no, cells in islice(rows, SLICE_ROWS)]:
+                empty = False
                 yield _frame(out, cols)
+            if empty:  # unreadable, or nothing below the header
+                yield _frame([[name, None, error, False] + [None] * (len(_RAW_FIELDS) + 2)], cols)
+
+
+def _record(name: str, row_no: int, cells: dict, positions: dict[str, int]) -> list:
+    vals = [xlsx.cell_text(cells.get(positions[c])) if c in positions else "" for c in _RAW_FIELDS]
+    q = cells.get(positions["quantity"]) if "quantity" in positions else None
+    q_num = bool(q and q[0])
+    return [name, row_no - 1, None, True, *vals, xlsx.whole_number(q[1]) if q_num else None, q_num]
 
 
 def _frame(rows: list, cols: list[str]) -> pd.DataFrame:
@@ -173,21 +188,15 @@ def next_id_last_row(raw: DataFrame) -> DataFrame:
 EXPORT_SCHEMA = "customer string, sheet_part int, n_rows bigint, content binary"
 
 
-def _build_part(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("_pos")
-    header = [h for h, _ in WORKBOOK_HEADERS]
-    qty_idx = _RAW_FIELDS.index("quantity")
-    values = pdf[[f"_v_{c}" for c in _RAW_FIELDS]].astype(object).where(pdf[[f"_v_{c}" for c in _RAW_FIELDS]].notna(), None)
-    rows = values.values.tolist()
-    content = xlsx.build_workbook(header, rows, numeric={qty_idx})
-    return pd.DataFrame(
-        {
-            "customer": [pdf["customer"].iloc[0]],
-            "sheet_part": [int(pdf["sheet_part"].iloc[0])],
-            "n_rows": [len(pdf)],
-            "content": [content],
-        }
-    )
+def _build_books(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One workbook for each run of rows of the same customer and part, packed while the rows are read."""
+    header, quantity = [h for h, _ in WORKBOOK_HEADERS], _RAW_FIELDS.index("quantity")
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (customer, part), book in groupby(rows, lambda row: row[:2]):
+        n = count()  # moves on with each row that is written
+        content = xlsx.build_workbook(header, (row[2:] for row, _ in zip(book, n)), numeric={quantity})
+        yield pa.RecordBatch.from_arrays([pa.array([customer], pa.string()), pa.array([part], pa.int32()), pa.array([next(n)], pa.int64()),
+                                          pa.array([content], pa.binary())], ["customer", "sheet_part", "n_rows", "content"])
 
 
 def export_workbooks(ledger: DataFrame, max_rows: int = xlsx.MAX_DATA_ROWS) -> DataFrame:
@@ -195,7 +204,7 @@ def export_workbooks(ledger: DataFrame, max_rows: int = xlsx.MAX_DATA_ROWS) -> D
 
     Rows are in ledger order (wo_number, line_no; null numbers last, then by
     time and id); a customer with more rows than a sheet holds is split into
-    numbered parts, so no workbook task is larger than one sheet.
+    numbered parts.  Tasks hold the packed file only, not its rows.
     """
     order = [
         F.col("wo_number").asc_nulls_last(),
@@ -213,8 +222,9 @@ def export_workbooks(ledger: DataFrame, max_rows: int = xlsx.MAX_DATA_ROWS) -> D
     values = [
         (ledger_stamp(F.col("submitted_at")) if c == "submitted_at" else F.col(c)).alias(f"_v_{c}") for c in _RAW_FIELDS
     ]
-    ready = parts.select("customer", "sheet_part", "_pos", *values)
-    books = ready.groupBy("customer", "sheet_part").applyInPandas(_build_part, EXPORT_SCHEMA)
+    sheet = ["customer", "sheet_part"]
+    ready = parts.repartition(*sheet).sortWithinPartitions(*sheet, "_pos").select(*sheet, *values)
+    books = ready.mapInArrow(_build_books, EXPORT_SCHEMA)
     return books.withColumn("file_name", workbook_file_name(F.col("customer"), F.col("sheet_part")))
 
 

@@ -13,6 +13,7 @@ import lzma
 import re
 import zipfile
 import zlib
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
@@ -101,63 +102,74 @@ def whole_number(v: str):
     return None
 
 
-def read_first_sheet(content: bytes):
+_BROKEN = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, ET.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+
+
+def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict]]:
     """Yield ``(sheet_row_number, {column_index: (is_number, text)})`` for every non-empty row.
 
-    Raises :class:`UnreadableWorkbook` when the file is not a readable workbook.
+    Rows are unpacked one after the other, so only the file and its shared strings are held.  Raises
+    :class:`UnreadableWorkbook` when the file is not a readable workbook, which may show after some rows only.
     """
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        sheet_path = _first_sheet_path(z)
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            for _, el in ET.iterparse(io.BytesIO(z.read("xl/sharedStrings.xml")), events=("end",)):
-                if el.tag == NS + "si":
-                    shared.append(_text_of(el))
-                    el.clear()
-        sheet = z.read(sheet_path)
-    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, KeyError, ET.ParseError, EOFError, OSError, ValueError, RuntimeError) as e:
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            shared = []
+            if "xl/sharedStrings.xml" in z.namelist():
+                shared = [_text_of(el) for el in _elements(z, "xl/sharedStrings.xml", "si")]
+            next_row = 1
+            for el in _elements(z, _first_sheet_path(z), "row"):
+                number = el.get("r")
+                row_no = int(number) if number else next_row
+                next_row = row_no + 1
+                cells = _cells(el, shared)
+                if any(text != "" for _, text in cells.values()):
+                    yield row_no, cells
+    except _BROKEN as e:
         raise UnreadableWorkbook(str(e)) from e
-    rows = []
-    try:
-        next_row = 1
-        for _, el in ET.iterparse(io.BytesIO(sheet), events=("end",)):
-            if el.tag != NS + "row":
+
+
+def _elements(z: zipfile.ZipFile, name: str, tag: str) -> Iterator[ET.Element]:
+    """The elements with this tag in a part of the file; each is dropped, with all before it, once the next is wanted."""
+    with z.open(name) as part:
+        open_elements = []
+        for event, el in ET.iterparse(part, events=("start", "end")):
+            if event == "start":
+                open_elements.append(el)
                 continue
-            r = el.get("r")
-            row_no = int(r) if r else next_row
-            next_row = row_no + 1
-            cells = {}
-            next_col = 0
-            for c in el.iter(NS + "c"):
-                ref = c.get("r")
-                m = _CELL_REF.match(ref) if ref else None
-                col = _col_index(m.group(1)) if m else next_col
-                next_col = col + 1
-                t = c.get("t")
-                v = c.find(NS + "v")
-                if t == "inlineStr":
-                    is_el = c.find(NS + "is")
-                    val = (False, _text_of(is_el) if is_el is not None else "")
-                elif t == "s":
-                    if v is None or v.text is None:
-                        continue
-                    val = (False, shared[int(v.text)])
-                elif t in ("str", "e"):
-                    val = (False, _unescape(v.text or "") if v is not None else "")
-                elif t == "b":
-                    val = (False, "TRUE" if v is not None and v.text == "1" else "FALSE")
-                else:
-                    if v is None or v.text is None:
-                        continue
-                    val = (True, v.text.strip())
-                cells[col] = val
-            el.clear()
-            if any(text != "" for _, text in cells.values()):
-                rows.append((row_no, cells))
-    except (ET.ParseError, IndexError, ValueError) as e:
-        raise UnreadableWorkbook(str(e)) from e
-    return rows
+            open_elements.pop()
+            if el.tag == NS + tag:
+                yield el
+                if open_elements:
+                    open_elements[-1].clear()
+
+
+def _cells(row: ET.Element, shared: list[str]) -> dict[int, tuple[bool, str]]:
+    cells = {}
+    next_col = 0
+    for c in row.iter(NS + "c"):
+        ref = c.get("r")
+        m = _CELL_REF.match(ref) if ref else None
+        col = _col_index(m.group(1)) if m else next_col
+        next_col = col + 1
+        t = c.get("t")
+        v = c.find(NS + "v")
+        if t == "inlineStr":
+            is_el = c.find(NS + "is")
+            val = (False, _text_of(is_el) if is_el is not None else "")
+        elif t == "s":
+            if v is None or v.text is None:
+                continue
+            val = (False, shared[int(v.text)])
+        elif t in ("str", "e"):
+            val = (False, _unescape(v.text or "") if v is not None else "")
+        elif t == "b":
+            val = (False, "TRUE" if v is not None and v.text == "1" else "FALSE")
+        else:
+            if v is None or v.text is None:
+                continue
+            val = (True, v.text.strip())
+        cells[col] = val
+    return cells
 
 
 def cell_text(cell) -> str:
@@ -227,39 +239,39 @@ _WORKBOOK_RELS = (
 )
 
 
-def build_workbook(header: list[str], rows, numeric: set[int]) -> bytes:
-    """One-sheet workbook: ``header`` in row 1, then ``rows`` (lists of values).
+def build_workbook(header: list[str], rows: Iterable[Sequence], numeric: set[int]) -> bytes:
+    """One-sheet workbook: ``header`` in row 1, then ``rows`` (lists of values), packed as they come.
 
     Columns in ``numeric`` are written as numbers; everything else as inline
     strings, so values such as ``=1+1`` or ``00123`` stay text.  None and '' are
     left as skipped cells.
     """
-    out = io.StringIO()
-    out.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n')
-    out.write('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
     letters = [_col_letters(i) for i in range(len(header))]
 
-    def write_row(n, values, numeric_cols):
-        out.write(f'<row r="{n}">')
+    def row_xml(n: int, values: Sequence, numeric_cols: set[int]) -> str:
+        out = [f'<row r="{n}">']
         for i, v in enumerate(values):
             if v is None or v == "":
                 continue
             ref = f"{letters[i]}{n}"
             if i in numeric_cols:
-                out.write(f'<c r="{ref}"><v>{int(v)}</v></c>')
+                out.append(f'<c r="{ref}"><v>{int(v)}</v></c>')
             else:
-                out.write(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape_text(str(v))}</t></is></c>')
-        out.write("</row>")
+                out.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape_text(str(v))}</t></is></c>')
+        out.append("</row>")
+        return "".join(out)
 
-    write_row(1, header, set())
-    for k, row in enumerate(rows, start=2):
-        write_row(k, row, numeric)
-    out.write("</sheetData></worksheet>")
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _ROOT_RELS)
         z.writestr("xl/workbook.xml", _WORKBOOK)
         z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        z.writestr("xl/worksheets/sheet1.xml", out.getvalue())
+        with z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as part, io.TextIOWrapper(part, "utf-8") as sheet:
+            sheet.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n')
+            sheet.write('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
+            sheet.write(row_xml(1, header, set()))
+            for n, row in enumerate(rows, start=2):
+                sheet.write(row_xml(n, row, numeric))
+            sheet.write("</sheetData></worksheet>")
     return buf.getvalue()

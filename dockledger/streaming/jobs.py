@@ -205,30 +205,22 @@ def start_workbook_stream(spark: SparkSession, workbooks: DataFrame, out_dir: st
                           available_now: bool = True):
     """Import workbook files as they arrive; each file once, rows and quarantine per micro-batch.
 
-    A file whose name was imported by an earlier micro-batch is skipped, so a
-    file delivered again after a restart is not imported twice.
+    The stream's state keeps the names of all files seen, so one that is delivered again is not imported twice,
+    also after a restart.
     """
     offset = batch_offset(spark, checkpoint, 0)
 
     def sink(df: DataFrame, epoch: int) -> None:
-        bid = offset + epoch
-        files = df.select("file_name", "content").dropDuplicates(["file_name"])
-        seen_root = f"{out_dir}/files"
-        p, fs = _fs(spark, seen_root)
-        if fs.exists(p):
-            seen = spark.read.parquet(seen_root).where(F.col("batch_id") < bid).select("file_name")
-            files = files.join(seen, "file_name", "left_anti")
-        files = files.persist(StorageLevel.MEMORY_AND_DISK)
+        raw = W.parse_workbooks(df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            raw = W.parse_workbooks(files).persist(StorageLevel.MEMORY_AND_DISK)
             rows, quarantine = W.import_workbooks(raw)
-            _write_batch(rows, f"{out_dir}/rows", bid)
-            _write_batch(quarantine, f"{out_dir}/quarantine", bid)
-            _write_batch(files.select("file_name"), seen_root, bid)
-            raw.unpersist()
+            _write_batch(rows, f"{out_dir}/rows", offset + epoch)
+            _write_batch(quarantine, f"{out_dir}/quarantine", offset + epoch)
         finally:
-            files.unpersist()
+            raw.unpersist()
 
+    workbooks = workbooks.select("file_name", "content").dropDuplicates(["file_name"])
     w = workbooks.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    with _settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+        return w.start()

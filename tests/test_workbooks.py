@@ -19,7 +19,7 @@ def _hand_built() -> bytes:
     """A workbook written the way spreadsheet programs do: shared strings, skipped cells, numbers."""
     shared = ["Timestamp", "Work Order ID", "Reference Number", "Department", "Customer", "SPD/LTL", "Fee Type",
               "Quantity", "Notes", "File Link", "Invoiced", "2022-01-01 08:00:00", "WO-000001", "Receiving",
-              "CUS100", "LTL", "Pallet Out", "yes", "00123", "five", "WO-abc", "2022-13-01 08:00:00"]
+              "CUS100", "LTL", "Wrap Pallet", "yes", "00123", "five", "WO-abc", "2022-13-01 08:00:00"]
     sst = "".join(f'<si><t xml:space="preserve">{s}</t></si>' for s in shared)
 
     def s(ref, i):
