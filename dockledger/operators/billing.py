@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockledger.config import small
+from dockledger.config import saved, small
 from dockledger.functions.ids import format_work_order_id
 from dockledger.functions.text import py_strip
 from dockledger.operators.intake import max_work_order_number
@@ -55,7 +55,7 @@ def unusual_quantities(ledger: DataFrame, new_rows: DataFrame, factor: int = 100
     ``ledger`` includes the new rows.  The median is the lower one, which always occurs.
     """
     fee = ["department", "fee_type"]
-    counts = ledger.where("quantity >= 1").groupBy(*fee, "quantity").agg(F.count("*").alias("n"))
+    counts = saved(ledger.where("quantity >= 1").groupBy(*fee, "quantity").agg(F.count("*").alias("n")), "quantity-counts")
     up_to = Window.partitionBy(*fee).orderBy("quantity").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = counts.groupBy(*fee).agg(F.sum("n").alias("total"))
     medians = (counts.withColumn("up_to", F.sum("n").over(up_to)).join(small(totals), fee)
@@ -72,7 +72,7 @@ def repair_order_ids(ledger: DataFrame) -> DataFrame:
     and those without a number, continue after the largest one.
     """
     by_age = ["first_at", "reference_number", "customer", "carrier_type", "notes", "file_link", "work_order_id", "wo_number"]
-    orders = ledger.groupBy(*ORDER_KEYS).agg(F.min("submitted_at").alias("first_at")).withColumn("order", F.struct(*by_age))
+    orders = saved(ledger.groupBy(*ORDER_KEYS).agg(F.min("submitted_at").alias("first_at")), "orders").withColumn("order", F.struct(*by_age))
     shared = orders.where("wo_number IS NOT NULL").groupBy("wo_number").agg(F.min("order").alias("keeps"), F.count("*").alias("n")).where("n > 1")
     wrong = (orders.join(small(shared), "wo_number", "left")
              .where(F.col("wo_number").isNull() | (F.col("n").isNotNull() & ~F.col("order").eqNullSafe(F.col("keeps")))).select(*ORDER_KEYS, "first_at"))

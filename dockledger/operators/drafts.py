@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.config import reliable_checkpoint
-from dockledger.functions.stamps import attachment_path, epoch_seconds, truncate_to_seconds
+from dockledger.functions.stamps import attachment_path, truncate_to_seconds
 from dockledger.functions.text import is_blank
 from dockledger.operators.checks import carrier_ok, quantity_ok
 from dockledger.operators.ordering import (
@@ -102,10 +102,11 @@ def _flags(ev: DataFrame, customers: DataFrame, fees: DataFrame) -> DataFrame:
 class DraftReplay:
     """The replayed event log: per-event state, applied fees and submit outcomes."""
 
-    events: DataFrame  # every distinct event with cur_hdr, cur_notes, cur_file, seg, closing
+    events: DataFrame  # every distinct event with cur_hdr, cur_notes_seq, cur_file, seg, closing
     fees: DataFrame  # applied add_fee events with their segment
     outcomes: DataFrame  # one row per submit event
     pending: DataFrame  # fees still pending at the end of the log
+    notes: DataFrame  # the text of each set_notes event, repeats included
     default_customer: str
 
 
@@ -114,17 +115,17 @@ def replay(draft_events: DataFrame, customers: DataFrame, fees: DataFrame, defau
     """Replay every session of the event log."""
     if default_customer is None:
         default_customer = lowest_customer(customers)
-    # The header, notes and file live on in hdr, notes_v and file_v.
-    ev = prepare_events(draft_events, customers, fees, chunk_events).drop(
-        "kind", "customer", "reference_number", "carrier_type", "notes", "file_name", "known_kind", "reject_reason")
+    # The header and file live on in hdr and file_v.  Of notes, which can be long, only the event that set them is carried along.
+    ev = prepare_events(draft_events.withColumn("notes", F.lit(None).cast("string")), customers, fees, chunk_events)
+    ev = ev.withColumn("notes_seq", F.when(F.col("kind") == "set_notes", F.col("event_seq"))).drop(
+        "kind", "customer", "reference_number", "carrier_type", "notes", "notes_v", "file_name", "known_kind", "reject_reason")
     keys = ["session_id"]
-    ev = keyed_last(ev, keys, "event_seq", "_chunk", {"cur_hdr": "hdr", "cur_notes": "notes_v", "cur_file": "file_v"})
+    ev = keyed_last(ev, keys, "event_seq", "_chunk", {"cur_hdr": "hdr", "cur_notes_seq": "notes_seq", "cur_file": "file_v"})
     default_hdr = F.struct(
         F.lit(default_customer).alias("customer"), F.lit("").alias("reference_number"), F.lit("SPD").alias("carrier_type")
     )
     ev = (
         ev.withColumn("cur_hdr", F.coalesce("cur_hdr", default_hdr))
-        .withColumn("cur_notes", F.coalesce(F.col("cur_notes")["v"], F.lit("")))
         .withColumn("cur_file", F.col("cur_file")["v"])
         .withColumn("ref_blank", is_blank(F.col("cur_hdr")["reference_number"]))
         .withColumn("closing", F.col("is_submit") & ~F.col("ref_blank"))
@@ -141,7 +142,7 @@ def replay(draft_events: DataFrame, customers: DataFrame, fees: DataFrame, defau
         F.min(F.struct("event_seq", "event_time")).alias("first_fee"),
     )
     submits = ev.where("is_submit").select(
-        "session_id", "event_seq", "event_time", "seg", "closing", "cur_hdr", "cur_notes", "cur_file"
+        "session_id", "event_seq", "event_time", "seg", "closing", "cur_hdr", "cur_notes_seq", "cur_file"
     )
     outcomes = (
         submits.join(seg_stats, ["session_id", "seg"], "left")
@@ -161,7 +162,8 @@ def replay(draft_events: DataFrame, customers: DataFrame, fees: DataFrame, defau
         .where(F.col("seg") == F.col("_n_closed"))
         .drop("_n_closed")
     )
-    return DraftReplay(events=ev, fees=applied, outcomes=outcomes, pending=pending, default_customer=default_customer)
+    notes = draft_events.where(F.col("kind") == "set_notes").select(F.col("event_seq").alias("cur_notes_seq"), "notes")
+    return DraftReplay(events=ev, fees=applied, outcomes=outcomes, pending=pending, notes=notes, default_customer=default_customer)
 
 
 def draft_submit(r: DraftReplay) -> DataFrame:
@@ -198,7 +200,7 @@ def draft_latest_fields(draft_events: DataFrame, customers: DataFrame, fees: Dat
                         default_customer: str | None = None) -> DataFrame:
     if default_customer is None:
         default_customer = lowest_customer(customers)
-    return latest_fields(flag_events(draft_events, customers, fees), default_customer)
+    return latest_fields(_flags(draft_events, customers, fees), default_customer)  # repeats change no maximum
 
 
 def draft_fee_listing(r: DraftReplay) -> DataFrame:
@@ -226,7 +228,7 @@ def draft_event_rejections(draft_events: DataFrame, customers: DataFrame, fees:
         .where(F.col("_rows") > 1)
         .select("event_seq", "session_id", "kind", F.lit("DUPLICATE").alias("reason"), (F.col("_rows") - 1).alias("n"))
     )
-    ev = flag_events(draft_events, customers, fees)
+    ev = flag_events(draft_events.withColumns({c: F.lit(None).cast("string") for c in ("notes", "file_name")}), customers, fees)
     bad = ev.select(
         "event_seq", "session_id", "kind", F.col("reject_reason").alias("reason"), F.lit(1).cast("bigint").alias("n")
     ).where(F.col("reason").isNotNull())
@@ -245,10 +247,12 @@ def orders_from_drafts(r: DraftReplay, base: int = 0) -> DataFrame:
         F.col("cur_hdr")["customer"].alias("customer"),
         F.col("cur_hdr")["reference_number"].alias("reference_number"),
         F.col("cur_hdr")["carrier_type"].alias("carrier_type"),
-        F.col("cur_notes").alias("notes"),
+        "cur_notes_seq",
         F.col("cur_file").alias("file_name"),
     )
-    return number_orders(acc, base)
+    orders = number_orders(acc, base)
+    notes = r.notes.join(orders.select("cur_notes_seq"), "cur_notes_seq", "left_semi").distinct()
+    return orders.join(notes, "cur_notes_seq", "left").drop("cur_notes_seq")
 
 
 def draft_ledger_rows(r: DraftReplay, base: int = 0) -> DataFrame:
@@ -333,14 +337,14 @@ def draft_time_to_submit(r: DraftReplay) -> DataFrame:
         F.col("event_seq").alias("submission_id"),
         "session_id",
         F.col("first_fee")["event_seq"].alias("first_fee_seq"),
-        (epoch_seconds(F.col("event_time")) - epoch_seconds(F.col("first_fee")["event_time"])).alias("seconds"),
+        F.expr("CAST(CAST(CAST(event_time - first_fee.event_time AS INTERVAL SECOND) AS DECIMAL(18, 6)) AS DOUBLE)").alias("seconds"),
         F.col("fee_count").alias("n_lines"),
     )
 
 
 def stream_state_from_replay(r: DraftReplay) -> DataFrame:
     """The per-session state a stream keeps, computed in batch (for checking the stream)."""
-    fields = latest_fields(r.events, r.default_customer)
+    fields = latest_fields(r.events.withColumn("notes_v", F.lit(None).cast("struct<v:string>")), r.default_customer)
     last = r.events.groupBy("session_id").agg(F.max("event_seq").alias("last_seq"))
     outs = r.outcomes.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n_submits"), F.count(F.when(F.col("status") == "ACCEPTED", 1)).alias("n_accepted")
