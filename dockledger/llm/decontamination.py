@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockledger.config import saved, small
+from dockledger.config import saved
+from dockledger.llm.columns import without_ids
 
 WINDOW_WORDS = 13
 SLOP_WORDS = 2
+FREE_POSITIONS = 16  # after each document, more than moved words can bridge
 SEGMENT_WORDS = 250_000
 BLOCK_BYTES = 16_000_000
 
@@ -34,12 +36,12 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 
 def _segment(name: str, ids: list, texts: list[list[bytes]]) -> dict:
-    """Position lists of some documents.  A free position after each document keeps phrases from crossing it."""
+    """Position lists of some documents.  Free positions after each document keep phrases from crossing its end."""
     codes: defaultdict[bytes, int] = defaultdict()
     codes.default_factory = codes.__len__
     lengths = np.array([len(words) for words in texts], np.int64)
     terms = np.concatenate([np.fromiter(map(codes.__getitem__, words), np.int32, len(words)) for words in texts])
-    positions = np.arange(len(terms), dtype=np.int32) + np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    positions = np.arange(len(terms), dtype=np.int32) + np.repeat(np.arange(len(texts), dtype=np.int32) * FREE_POSITIONS, lengths)
     ends = np.cumsum(np.bincount(terms, minlength=len(codes)))
     return {"segment": name, "doc_ids": ids, "lengths": lengths, "terms": b" ".join(codes), "ends": ends.astype(np.int32).tobytes(),
             "positions": positions[np.argsort(terms, kind="stable")].tobytes()}
@@ -95,7 +97,7 @@ def _search_segment(row: dict, items: list[tuple[str, list[bytes]]], window_word
     codes = {term: i for i, term in enumerate(row["terms"].split(b" "))} if row["terms"] else {}
     ends, positions = np.frombuffer(row["ends"], np.int32), np.frombuffer(row["positions"], np.int32)
     lengths = np.array(row["lengths"], np.int64)
-    first = np.concatenate([[0], np.cumsum(lengths + 1)])  # position of each document's first word
+    first = np.concatenate([[0], np.cumsum(lengths + FREE_POSITIONS)])  # position of each document's first word
     edges = np.zeros(first[-1] + 1, np.int32)
     exact, near = [set() for _ in lengths], [set() for _ in lengths]
     for item, words in items:
@@ -107,7 +109,7 @@ def _search_segment(row: dict, items: list[tuple[str, list[bytes]]], window_word
             starts = _occurrences(window, lists, 0)
             np.add.at(edges, starts, 1)
             np.add.at(edges, starts + size, -1)
-            for found, at in ((exact, starts), (near, _occurrences(window, lists, slop) if slop else starts)):
+            for found, at in ((exact, starts), (near, _occurrences(window, lists, slop) + slop if slop else starts)):
                 for doc in np.unique(np.searchsorted(first, at, side="right") - 1).tolist():
                     found[doc].add(item)
     covered = np.cumsum(edges) > 0
@@ -134,6 +136,8 @@ def search_index(index: DataFrame, benchmark: DataFrame, window_words: int = WIN
     occur; rows with the same item_id are one item.  The benchmark is searched for in blocks of about
     ``block_bytes``, so that what a task holds of it is bounded.
     """
+    if 2 * slop >= FREE_POSITIONS:
+        raise ValueError(f"slop must be below {FREE_POSITIONS // 2}")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")).dropna()
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-n_bytes // block_bytes) or 1
@@ -179,5 +183,4 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, words_per_hit
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **find) -> DataFrame:
     """``documents`` without the contaminated ones; rows that share a doc_id go if one of them does."""
-    bad = find_contamination(documents, benchmark, **find).filter("contaminated").select(F.col("doc_id").alias("bad_id")).distinct()
-    return documents.join(small(saved(bad, "contaminated")), F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    return without_ids(documents, find_contamination(documents, benchmark, **find).filter("contaminated").select("doc_id"))

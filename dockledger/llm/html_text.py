@@ -34,6 +34,9 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "cookie", "cookies", "consent",
               "gdpr", "notice", "notices", "popup", "modal", "newsletter", "subscribe", "signup", "share", "sharing", "social", "sidebar", "menu", "nav", "navbar",
               "navigation", "breadcrumb", "breadcrumbs", "footer", "comment", "comments", "disqus", "respond", "related", "widget", "pagination", "login", "complementary"}
+# Words that say nothing about the content when they stand beside others in a class name.
+PLAIN_WORDS = {"area", "bar", "block", "box", "button", "buttons", "container", "content", "inner", "item", "items", "left", "links", "list", "outer", "panel", "right",
+               "section", "site", "slot", "top", "unit", "wrap", "wrapper"}
 # Reader comments, which are often articles themselves.
 COMMENT_WORDS = {"comment", "comments", "disqus", "respond"}
 # Elements that are side matter by their name, even if they hold most of a page's text.
@@ -43,8 +46,16 @@ PAGE_HEAD_WORDS = {"header", "masthead", "banner", "topbar"}
 
 
 def marks(attrs: list[tuple[str, str | None]]) -> set[str]:
-    """The words of an element's class, id and role."""
-    return set(re.split(r"[^a-z0-9]+", " ".join(v or "" for k, v in attrs if k in {"class", "id", "role"}).lower()))
+    """The words by which an element's class, id and role mark it as side matter or as the head of the page.
+
+    A name counts only if all its words do, so ``ad-slot`` is an advert, but ``share-price`` no button for sharing.
+    """
+    found = set()
+    for name in " ".join(v or "" for k, v in attrs if k in {"class", "id", "role"}).lower().split():
+        words = {word for word in re.split(r"[^a-z0-9]+", name) if word and not word[0].isdigit()}
+        if words <= SIDE_WORDS | PAGE_HEAD_WORDS | PLAIN_WORDS:
+            found |= words - PLAIN_WORDS
+    return found
 
 
 class PageBlocks(HTMLParser):
@@ -60,6 +71,7 @@ class PageBlocks(HTMLParser):
         self.parents, self.names, self.last = [-1], ["page"], [0]  # of each container, in page order; last: its last descendant
         self.in_article = [False]  # whether each container is, or lies in, an article or main element
         self.open = [0]
+        self.open_names = Counter()
         self.skipping: list[str] = []  # the element that is skipped, once for each level of its own name
         self.text: list[str] = []
         self.tags = 0
@@ -87,8 +99,7 @@ class PageBlocks(HTMLParser):
         if tag in {"html", "body", "article", "main"}:
             return False
         words = marks(attrs)
-        in_article = any(self.names[i] in {"article", "main"} for i in self.open[-20:])
-        return bool(words & SIDE_WORDS) or not in_article and (tag == "header" or bool(words & PAGE_HEAD_WORDS))
+        return bool(words & SIDE_WORDS) or not self.in_article[self.open[-1]] and (tag == "header" or bool(words & PAGE_HEAD_WORDS))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipping:
@@ -122,6 +133,7 @@ class PageBlocks(HTMLParser):
             self.in_article.append(tag in {"article", "main"} or self.in_article[self.open[-1]])
             self.last.append(len(self.last))
             self.open.append(len(self.parents) - 1)
+            self.open_names[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in SKIPPED:
@@ -140,13 +152,15 @@ class PageBlocks(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.flush()
-        if tag in CONTAINERS and any(self.names[i] == tag for i in self.open[1:]):
+        if self.open_names[tag]:
             while self.names[self.open[-1]] != tag:
                 self.leave()
             self.leave()
 
     def leave(self) -> None:
-        self.last[self.open.pop()] = len(self.parents) - 1
+        node = self.open.pop()
+        self.last[node] = len(self.parents) - 1
+        self.open_names[self.names[node]] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:

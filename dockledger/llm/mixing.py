@@ -19,7 +19,7 @@ from dockledger.llm.columns import word_count
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-BLOCK_WORDS = 16
+BLOCK_WORDS = 1  # larger blocks could not be filled by sources of a few words
 SHARD_WORDS = 1_000_000
 CELL_WORDS = 125_000
 

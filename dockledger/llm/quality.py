@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from dockledger.config import saved, small
 from dockledger.llm.batches import slices
+from dockledger.llm.columns import without_ids
 from dockledger.llm.simhash import find_near_duplicates
 
 ORDER = 3  # of the spelling model
@@ -174,6 +175,7 @@ def abuse_marks(documents: DataFrame, trusted: DataFrame, abusive: DataFrame, mi
     Near copies count as one document, so that text which is spread in many copies adds no evidence.
     """
     labels = abusive.select(F.col("doc_id").alias("known_id"), F.lit(1).alias("bad")).union(trusted.select("doc_id", F.lit(0))).dropna().distinct()
+    documents = documents.select("doc_id", "text")
     known = documents.join(small(labels.select("known_id").distinct()), F.col("doc_id") == F.col("known_id"), "left_semi")
     copies = find_near_duplicates(known.select("doc_id", "text")).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))
     firsts = saved(copies.join(small(labels), F.col("doc_id") == F.col("known_id")).groupBy("bad", "component_id")
@@ -250,5 +252,4 @@ def _named(by_language: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame, trusted: DataFrame, abusive: DataFrame | None = None, **score) -> DataFrame:
     """``documents`` without those that ``score_quality`` rejects; rows that share a doc_id go if one of them does."""
-    bad = saved(score_quality(documents, trusted, abusive, **score).filter("not accepted").select(F.col("doc_id").alias("bad_id")).distinct(), "rejected")
-    return documents.join(small(bad), F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    return without_ids(documents, score_quality(documents, trusted, abusive, **score).filter("not accepted").select("doc_id"))

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockledger.config import saved, small
+from dockledger.config import saved
 from dockledger.llm.batches import slices
+from dockledger.llm.columns import without_ids
 from dockledger.llm.components import component_roots
 
 SHINGLE_WORDS = 4
@@ -172,5 +173,4 @@ def drop_near_duplicates(documents: DataFrame, **find) -> DataFrame:
 
     Rows that share the kept doc_id all stay, and so do rows without doc_id, which can't be told apart.
     """
-    copies = find_near_duplicates(documents, **find).filter("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return documents.join(small(saved(copies, "near-copies")), F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return without_ids(documents, find_near_duplicates(documents, **find).filter("doc_id != component_id").select("doc_id"))

@@ -1,8 +1,11 @@
 import re
 
 from llm_rows import SCHEMA, odd_documents
+from pyspark.sql import functions as F
 
-from dockledger.llm.decontamination import find_contamination, split_words
+from dockledger.llm.decontamination import drop_contaminated, find_contamination, split_words
+from dockledger.llm.quality import keep_good
+from dockledger.llm.simhash import drop_near_duplicates
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -46,6 +49,23 @@ def test_near_matches_allow_moved_words(spark):
     assert got == {1: (["1"], ["1"]), 2: ([], ["1"]), 3: ([], [])}
 
 
+def test_near_matches_stay_within_a_document(spark):
+    benchmark = spark.createDataFrame([(1, "alpha beta gamma delta")], "item_id int, text string")
+    texts = {1: "alpha beta gamma", 2: "delta epsilon", 3: "alpha beta then gamma delta", 4: "x", 5: "beta alpha gamma delta"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in find_contamination(documents, benchmark).collect() if r.near_items} == {3, 5}
+
+
+def test_dropping_documents_keeps_columns_of_any_name(spark):
+    documents = spark.createDataFrame([(1, "alpha beta", 1, 2, 3), (2, "other words", 1, 2, 3), (None, None, 1, 2, 3)],
+                                      "doc_id long, text string, bad_id int, copy_id int, known_id int")
+    benchmark = spark.createDataFrame([(1, "alpha beta")], "item_id int, text string")
+    left = drop_contaminated(documents, benchmark)
+    assert left.columns == documents.columns and {r.doc_id for r in left.collect()} == {2, None}
+    assert drop_near_duplicates(documents).count() == 3
+    assert keep_good(documents.withColumn("lang", F.lit("en")), documents.limit(0), documents.limit(0)).count() == 3
+
+
 def test_empty_tables(spark):
     none, some = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([(5, "a b"), (5, "a b")], "doc_id long, text string")
     empty = spark.createDataFrame([], "item_id long, text string")

@@ -1,3 +1,5 @@
+import time
+
 from dockledger.llm.html_text import extract_text, main_text
 
 # Made-up pages.
@@ -29,6 +31,19 @@ def test_marked_wrappers_around_the_content_are_kept():
     assert main_text(f"<article>{ARTICLE}</article><div class='comments'>{f'<article>{LONG}</article>' * 9}</div>") == EXPECTED
 
 
+def test_article_text_with_names_like_side_matter_is_kept():
+    for start in ("<div class='share-price'>", "<div class='big notice-board'>", "<section id='social-history'>", "<div>" * 30 + "<header>"):
+        advert = f"<div class='ad-slot top'>{LONG}</div><p class='ad'>{LONG}</p><div id='ad-300x250'>{LONG}</div>"
+        page = f"<article>{ARTICLE}{advert}{start}<p>Kept words.</p></{start[1:].split('<')[-1].split()[0].strip('>')}></article>"
+        assert main_text(page) == f"{EXPECTED}\n\nKept words.", start
+
+
+def test_stray_end_tags_take_no_longer_in_deep_pages():
+    began = time.process_time()
+    assert main_text("<div>" * 20_000 + "deep" + "</section>" * 20_000) == "deep"
+    assert time.process_time() - began < 5
+
+
 def test_unmarked_menus_are_left_out_by_their_ratio():
     assert main_text(f"<div>{MENU}</div><div><div>{ARTICLE}</div></div><div>{MENU}</div>") == EXPECTED
 

@@ -44,6 +44,15 @@ def test_sources_come_near_their_targets(spark, shard_words):
         assert abs(taken[name] - target) <= 16 * min(shards, -(-sizes[name] // 200)), name
 
 
+def test_many_small_sources_leave_the_others_their_share(spark):
+    rows = [(i, "a b c", None, f"s{i:04d}", 5) for i in range(3000)] + [(9000 + i, "x " * 1000, None, "t", 2000) for i in range(30)]
+    taken = defaultdict(int)
+    plan = plan_mix(spark.createDataFrame(rows, SCHEMA)).collect()
+    for r in plan:
+        taken[r.source] += r.taken
+    assert all(abs(taken[r.source] - r.target) <= 1 for r in plan)
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     shares = {(s, i): (i * 37 + s * 11) % 101 + 0.5 + 1000 * (i == 3) for s in range(6) for i in range(1, 9)}
     cells = spark.createDataFrame([(s, i, float(v)) for (s, i), v in shares.items()], "shard long, source_no int, share double")
