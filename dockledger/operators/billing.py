@@ -65,6 +65,34 @@ def unusual_quantities(ledger: DataFrame, new_rows: DataFrame, factor: int = 100
             .select("submission_id", "line_no", "work_order_id", "customer", *fee, "quantity", "usual_quantity"))
 
 
+def likely_missing_fees(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """For each order of ``new_rows``, the absent fee that most often accompanies one of its fees.
+
+    ``ledger`` includes the new rows.  ``share`` is the part of the orders with the present fee that also have the missing one.
+    The counts of fee pairs are as many as the square of the fees in use, whatever the number of orders.
+    """
+    fee = F.struct("department", "fee_type")
+
+    def fees_of(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.collect_set(fee).alias("fees"))
+
+    sets = fees_of(ledger.where("wo_number IS NOT NULL"), "wo_number").groupBy(F.array_sort("fees").alias("fees")).agg(F.count("*").alias("n"))
+    pairs = saved(sets.select("n", "fees", F.explode("fees").alias("present")).select("n", "present", F.explode("fees").alias("other"))
+                  .groupBy("present", "other").agg(F.sum("n").alias("n")), "fee-pairs")
+    totals = pairs.where("present = other").select("present", F.col("n").alias("total"))
+    # The other fees of each fee, the most frequent first and equal ones by name.
+    company = pairs.where("present != other").join(small(totals), "present").groupBy("present").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("n") / F.col("total")).alias("rank"), F.col("other").alias("missing")))).alias("company"))
+    orders = fees_of(new_rows, "work_order_id", "submission_id", "customer")
+    each = orders.select("*", F.explode("fees").alias("present")).join(small(company), "present")
+    best = F.get(F.filter("company", lambda c: ~F.array_contains("fees", c["missing"])), F.lit(0))
+    found = (each.withColumn("best", best).where("best IS NOT NULL").groupBy("work_order_id", "submission_id", "customer")
+             .agg(F.min(F.struct("best.rank", "best.missing", "present")).alias("best")))
+    return found.select("work_order_id", "submission_id", "customer", F.col("best.missing.department").alias("missing_department"),
+                        F.col("best.missing.fee_type").alias("missing_fee"), F.col("best.present.department").alias("present_department"),
+                        F.col("best.present.fee_type").alias("present_fee"), (-F.col("best.rank")).alias("share"))
+
+
 def repair_order_ids(ledger: DataFrame) -> DataFrame:
     """``ledger`` with a number of its own for each order, the id before as ``old_id``, and ``renumbered``.
 

@@ -72,6 +72,21 @@ def migrate_workbooks(spark: SparkSession, workbooks: DataFrame, store: LedgerSt
     )
 
 
+def merge_workbooks(rows: DataFrame) -> DataFrame:
+    """The imported ``rows`` of each order once, with ``n_files``, the number of files that hold the order.
+
+    Orders of different files are copies if they share their id and have the same rows, each equally often.  The copy in the
+    first file by name stays.  Rows are compared by two sums of 64-bit hashes, which do not depend on their order and are added up
+    before the shuffle.
+    """
+    order = ["source_file", "work_order_id"]
+    values = [x for c in LEDGER_VALUE_COLUMNS for x in (F.col(c), F.col(c).isNull())]  # hashing skips nulls
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20, 0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    orders = rows.groupBy(*order).agg(F.count("*").alias("n_rows"), *sums)
+    kept = orders.groupBy("work_order_id", "n_rows", "sum_1", "sum_2").agg(F.min("source_file").alias("source_file"), F.count("*").alias("n_files"))
+    return rows.join(kept.select(*order, "n_files"), order).select(*rows.columns, "n_files")
+
+
 def _value_key():
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in LEDGER_VALUE_COLUMNS]
     return F.concat_ws("\u0001", *parts)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dockledger.config import saved, work_dir
 from dockledger.functions import stamps
 from dockledger.functions.stamps import file_stamp, ledger_stamp, truncate_to_seconds
-from dockledger.operators import approx, billing, checks, drafts, lines, outcomes, quality, reports
+from dockledger.operators import approx, billing, checks, corrections, drafts, lines, outcomes, quality, reports
 from dockledger.operators.intake import judge_submissions
 from dockledger.operators.intake import submit_work_orders as _submit
 from dockledger.plans import intake_jobs
@@ -334,6 +334,18 @@ def unusual_quantities(spark: SparkSession, d: str) -> DataFrame:
     return billing.unusual_quantities(ledger.unionByName(new, allowMissingColumns=True), new)
 
 
+def likely_missing_fees(spark: SparkSession, d: str) -> DataFrame:
+    """For each new order, the absent fee that most often accompanies its fees."""
+    ledger, new = _ledger_and_batch(spark, d)
+    return billing.likely_missing_fees(ledger.unionByName(new, allowMissingColumns=True), new)
+
+
+def recoverable_fee_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Lines that intake rejected only for letter case or white space, with corrected values."""
+    t = _intake(spark, d, with_ledger=False)
+    return corrections.recoverable_fee_lines(t.submissions, t.fee_lines, t.customers, t.fees)
+
+
 def ledger_id_repair(spark: SparkSession, d: str) -> DataFrame:
     """Store the ledger with a number of its own for each order; returns it with the ids before."""
     repaired = billing.repair_order_ids(_t(spark, d, "ledger_entries").select(*LEDGER_COLUMNS))
@@ -563,6 +575,13 @@ def next_work_order_id_last_row(spark: SparkSession, d: str) -> DataFrame:
     return wb.next_id_last_row(_raw_workbooks(spark, d))
 
 
+def merged_workbooks(spark: SparkSession, d: str) -> DataFrame:
+    """The orders of all workbooks, each kept once although copies of a workbook repeat it."""
+    from dockledger.plans.migration import merge_workbooks
+
+    return merge_workbooks(wb.import_workbooks(_raw_workbooks(spark, d))[0])
+
+
 def workbook_export(spark: SparkSession, d: str) -> DataFrame:
     """Write the stored ledger as workbooks, one or more per customer."""
     books = wb.export_workbooks(_ledger(spark, d))

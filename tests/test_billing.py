@@ -1,6 +1,7 @@
 import datetime as dt
 
 from dockledger.operators import billing
+from dockledger.schemas import LEDGER
 
 # Ledger lines made up for these tests.
 COLUMNS = ("submitted_at timestamp_ntz, work_order_id string, reference_number string, department string, customer string, "
@@ -28,3 +29,24 @@ def test_only_invoiced_months_are_adjusted(spark):
 def test_quantities_are_compared_with_the_lower_median(spark):
     rows = lines(spark, (1, "WO-1", "a", 2), (1, "WO-2", "b", 3), (1, "WO-3", "c", 19), (1, "WO-4", "d", 30), (1, "WO-5", "e", 2**62), (1, "WO-6", "f", 1))
     assert {r.quantity for r in billing.unusual_quantities(rows, rows, factor=10).collect()} == {30, 2**62}
+
+
+def test_the_fee_that_most_often_goes_along_is_named(spark):
+    # Made-up orders, each a set of fees.
+    orders = ["ab", "ab", "ab", "ac", "abd", "d", "a", "c", "e"]
+    rows = [(f"WO-{i}", i, "ACME", "Shipping", fee, i, i) for i, fees in enumerate(orders) for fee in fees * 2]
+    ledger = spark.createDataFrame(rows, "work_order_id string, submission_id long, customer string, department string, fee_type string, wo_number long, quantity long")
+    found = {r.submission_id: (r.missing_fee, r.present_fee, round(r.share, 3)) for r in billing.likely_missing_fees(ledger, ledger.where("submission_id >= 3")).collect()}
+    assert found == {3: ("b", "a", 0.667), 4: ("c", "a", 0.167), 5: ("a", "d", 0.5), 6: ("b", "a", 0.667), 7: ("a", "c", 0.5)}
+
+
+def test_repairing_order_ids_keeps_the_earliest_and_settles(spark):
+    # Made-up ledger lines: number 2 is used by two orders, and one order has no number.
+    at = [dt.datetime(2024, 1, day) for day in (1, 2, 3, 4)]
+    rows = [(at[0], "WO-000001", "a", 1), (at[2], "WO-000002", "late", 2), (at[1], "WO-000002", "early", 2), (at[1], "WO-000002", "early", 2), (at[3], "X-5", "none", None)]
+    ledger = spark.createDataFrame([(t, i, r, "Shipping", "ACME", "SPD", "Wrap", 1, "", "", n, 1, None, 1) for t, i, r, n in rows], LEDGER)
+    repaired = billing.repair_order_ids(ledger)
+    assert sorted((r.reference_number, r.old_id, r.work_order_id, r.wo_number, r.renumbered) for r in repaired.collect()) == [
+        ("a", "WO-000001", "WO-000001", 1, False), *[("early", "WO-000002", "WO-000002", 2, False)] * 2,
+        ("late", "WO-000002", "WO-000003", 3, True), ("none", "X-5", "WO-000004", 4, True)]
+    assert not any(r.renumbered for r in billing.repair_order_ids(repaired.select(ledger.columns)).collect())

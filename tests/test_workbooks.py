@@ -149,3 +149,20 @@ def test_migration_renumbers_each_file_after_the_ledger(spark, scratch):
     assert sorted(r.wo_number for r in store.batch(4).collect()) == [8, 8, 9, 9, 10]
     q = spark.read.parquet(f"{scratch}/work/quarantine").collect()
     assert [(r.source_file, r.reason) for r in q] == [("broken.xlsx", "UNREADABLE_FILE")]
+
+
+def test_copies_of_an_order_are_merged(spark):
+    from dockledger.plans.migration import merge_workbooks
+
+    t = dt.datetime(2022, 1, 1)
+
+    def rows(name, order, *notes):
+        return [(name, i, t, order, "R", "D", "C", "SPD", "F", 1, note, None, 1) for i, note in enumerate(notes, 1)]
+
+    # Made-up files: b holds a's first order in another row order; c has one row more, d a null where b has text.
+    table = (rows("b", "WO-1", "x", "y", "y") + rows("a", "WO-1", "y", "x", "y") + rows("c", "WO-1", "y", "x", "y", "y")
+             + rows("d", "WO-1", "y", "x", None) + rows("d", "WO-2", "x", "y", "y"))
+    merged = merge_workbooks(spark.createDataFrame(table, W.IMPORT_SCHEMA))
+    assert merged.columns == [*W.IMPORT_COLUMNS, "n_files"]
+    groups = {(r.source_file, r.work_order_id): (r.n_rows, r.n_files) for r in merged.groupBy("source_file", "work_order_id", "n_files").agg(F.count("*").alias("n_rows")).collect()}
+    assert groups == {("a", "WO-1"): (3, 2), ("c", "WO-1"): (4, 1), ("d", "WO-1"): (3, 1), ("d", "WO-2"): (3, 1)}
