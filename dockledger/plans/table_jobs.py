@@ -20,8 +20,8 @@ from dockledger.operators.intake import judge_submissions
 from dockledger.operators.intake import submit_work_orders as _submit
 from dockledger.plans import intake_jobs
 from dockledger.schemas import LEDGER_COLUMNS, LEDGER_ROW
+from dockledger.sources import archives, catalogs
 from dockledger.sources import attachments as att
-from dockledger.sources import catalogs
 from dockledger.sources import workbooks as wb
 from dockledger.sources.ledger_store import LedgerStore
 from dockledger.sources.tables import IntakeTables, read_table, stream_table
@@ -308,6 +308,18 @@ def orphan_attachments(spark: SparkSession, d: str) -> DataFrame:
     return att.orphan_attachments(judged, _t(spark, d, "attachments"))
 
 
+def invoice_document_archives(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted orders' files packed into zip archives per customer and month, as read back from them."""
+    t, uploads = _intake(spark, d), _t(spark, d, "attachments")
+    orders = _submit(t.submissions, t.fee_lines, t.customers, t.fees, ledger=t.ledger).accepted("customer", "file_name")
+    named = orders.where("file_name != ''")
+    plan = saved(archives.plan_archives(named, att.upload_facts(uploads).select("submission_id", "n_bytes")), "archive-plan")
+    root = f"{work_dir(spark, 'invoice_document_archives')}/archives"
+    archives.write_archives(plan, uploads, root)
+    return plan.join(archives.read_archives(spark, root), ["archive_name", "entry_name"]).select(
+        "submission_id", "work_order_id", "customer", "month", "n_bytes", "sha256", "archive_name", "entry_name")
+
+
 # ---- checks before invoicing --------------------------------------------------------------
 
 
