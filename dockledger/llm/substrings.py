@@ -8,7 +8,7 @@ range by one key after the other.  Equal runs become neighbours, and all but the
 Runs that share only their anchor may still have strings in common.  These strings are compared one by
 one in the same way.
 
-Comparisons use hashes of at least 96 bits in all.
+Comparisons use hashes of at least 96 bits in all.  Rows are packed tightly, as they are most of what is shuffled.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from dockledger.llm.batches import slices
 
 MIN_BYTES = 100
 PIECE_BYTES = 1 << 22
+_SIZE_BITS = 23  # no run is longer than a piece
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -89,7 +90,7 @@ def _ranks(ids: pa.Array) -> np.ndarray:
 
 
 def _batch(kind: pa.DataType, ids: list, numbers: dict[str, list[np.ndarray]], same: list[str]) -> pa.RecordBatch | None:
-    """A row for each entry, ``decided`` if an equal one comes earlier in the batch.
+    """A row for each entry, ``decided`` if an equal one comes earlier in the batch; ``run`` packs this with start and size.
 
     Decided rows need no more comparing.  Those that follow each other in a document become one row, with a
     random leading key, as they would crowd one range.
@@ -106,7 +107,8 @@ def _batch(kind: pa.DataType, ids: list, numbers: dict[str, list[np.ndarray]], s
     head = np.flatnonzero(np.concatenate([[True], ~follows]))
     size = np.add.reduceat(columns["size"], head)
     owner, decided, columns = owner.take(pa.array(head)), decided[head], {k: v[head] for k, v in columns.items()} | {"size": size}
-    return pa.RecordBatch.from_pydict({"doc_id": owner, **columns, "decided": decided})
+    run = columns["start"] << _SIZE_BITS + 1 | columns["size"] << 1 | decided
+    return pa.RecordBatch.from_pydict({"doc_id": owner, "run": run, "lead": columns["lead"], "content": columns["content"]})
 
 
 def _pieces(text: bytes, min_bytes: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -132,7 +134,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                 for at, data in _pieces(text.as_py(), min_bytes):
                     start, size, lead, content = find_runs(data, hasher, min_bytes)
                     ids.append((doc_id, len(start)))
-                    for name, column in zip(numbers, (start + at, size, lead, content)):
+                    for name, column in zip(numbers, (start + at, size, lead, content >> np.uint64(16))):
                         numbers[name].append(column)
             if found := _batch(batch.schema.field("doc_id").type, ids, numbers, ["lead", "content"]):
                 yield found
@@ -161,16 +163,19 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         def before(name: str) -> Column:
             return F.lag(name).over(neighbours).eqNullSafe(F.col(name))
 
-        return suffixes.repartitionByRange("lead").withColumn("repeated", F.col("decided") | before("content") & ~(before("doc_id") & before("start")))
+        run = F.col("run")
+        dealt = suffixes.repartitionByRange("lead").select("doc_id", "lead", "content", F.shiftright(run, _SIZE_BITS + 1).alias("start"),
+                                                           F.shiftright(run, 1).bitwiseAND(F.lit((1 << _SIZE_BITS) - 1)).alias("size"), (run % 2 == 1).alias("decided"))
+        return dealt.withColumn("repeated", F.col("decided") | before("content") & ~(before("doc_id") & before("start")))
 
     anchor = Window.partitionBy("lead")
-    seen = compared(texts.mapInArrow(runs, f"doc_id {id_type}, start long, size long, lead long, content long, decided boolean"))
+    seen = compared(texts.mapInArrow(runs, f"doc_id {id_type}, run long, lead long, content long"))
     marked = (seen.withColumn("unclear", ~F.col("repeated") & (F.min("content").over(anchor) != F.max("content").over(anchor)))
               .filter("repeated or unclear").select("doc_id", "unclear", F.struct("start", "size").alias("run")))
     whole = saved(marked.groupBy("doc_id").agg(F.collect_list(F.when(~F.col("unclear"), F.col("run"))).alias("spans"),
                                                F.collect_list(F.when(F.col("unclear"), F.col("run"))).alias("unclear")), "repeated-runs")
     open_texts = texts.join(whole.filter(F.size("unclear") > 0).select("doc_id", "unclear"), "doc_id").select("doc_id", "text", "unclear")
-    single = (compared(open_texts.mapInArrow(strings, f"doc_id {id_type}, start long, size long, lead long, content long, decided boolean")).filter("repeated")
+    single = (compared(open_texts.mapInArrow(strings, f"doc_id {id_type}, run long, lead long, content long")).filter("repeated")
               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
     return saved(whole.select("doc_id", "spans").union(single).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeated-strings")
 
