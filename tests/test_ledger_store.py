@@ -176,3 +176,12 @@ def test_many_changes_are_read_from_a_few_files(spark, scratch):
         store.batches.change(lambda known: {100 + i: seven._replace(top=i)})
     assert store.batch_ids() == [7, *range(100, 220)] and store.max_wo_number() == 119
     assert len(glob.glob(f"{scratch}/ledger/_batches/*.json")) == 121
+
+
+def test_a_ledger_without_a_list_is_not_taken_for_an_empty_one(spark, scratch):
+    made_up_rows(spark, [4, 5]).withColumn("batch_id", F.lit(3)).write.partitionBy("batch_id").parquet(f"{scratch}/old")
+    with pytest.raises(RuntimeError, match="no list"):
+        LedgerStore(spark, f"{scratch}/old").max_wo_number()
+    store = LedgerStore(spark, f"{scratch}/new")
+    store.load(spark.read.parquet(f"{scratch}/old"))
+    assert content(store) == [(3, 4, ""), (3, 5, "")]
