@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 # Catalog-sized tables are broadcast only when they hold at most this many rows.
 BROADCAST_MAX_ROWS = 100_000
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "dockledger", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
@@ -77,14 +81,37 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return fs.makeQualified(p).toString()
 
 
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back; the shuffle files of the write go as soon as it ends."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(SHUFFLE_CLEANUP) if before is None else conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared work folder and read it back with its schema.
 
     Like a checkpoint it cuts the lineage, but later readers get only the columns they ask for.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/dockledger/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, f"{checkpoint_root(df.sparkSession)}/dockledger/{name}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``saved`` whose tables are deleted when the ``with`` block ends.
+
+    What is computed from them must be stored within the block.
+    """
+    folder, fs = file_system(spark, f"{checkpoint_root(spark)}/dockledger/temporary-{uuid.uuid4().hex[:12]}")
+    try:
+        yield lambda df, name: _write(df, f"{folder.toString()}/{name}")
+    finally:
+        fs.delete(folder, True)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
