@@ -16,21 +16,24 @@ learned from documents labelled as abusive, and text in which they are frequent
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.config import saved, small
+from dockledger.config import saved, small, temporary_tables
 from dockledger.llm.batches import slices
 from dockledger.llm.columns import without_ids
 from dockledger.llm.simhash import find_near_duplicates
 
 ORDER = 3  # of the spelling model
-HOT_KEYS = 50_000
+HOT_KEYS = 200_000
+PASSES = 3  # over the text, each looking up a part of the rarer word pairs
 QUANTILE = 0.99
 MARGIN = 16.0
 TOLERANCE = 0.05
@@ -56,24 +59,39 @@ def ngram_counts(text: bytes | None, order: int = ORDER) -> tuple[np.ndarray, np
     return np.unique(grams, return_counts=True)
 
 
-def _profiles(documents: DataFrame, order: int) -> DataFrame:
-    """row (a new key), doc_id, lang, length, the n-gram counts, the words (as hashes) and the half of every document row."""
+def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
+    """gram and n, its count in the texts marked ``good`` (null if it is in others only), from rows of (good, text)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+        for batch in slices(batches):
+            kinds = zip(batch["good"].to_pylist(), batch["text"].cast(pa.binary()))
+            found = [(grams, counts * good) for good, text in kinds for grams, counts in [ngram_counts(text.as_py(), order)]]
+            if found:
+                grams, places = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+                counts = np.bincount(places, np.concatenate([n for _, n in found])).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int32()), pa.array(counts)], ["gram", "n"])
+
+    return texts.select("good", "text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.nullif(F.sum("n"), F.lit(0)).alias("n"))
+
+
+def spelling(texts: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:
+    """row, doc_id, lang, good, length and surprise (in nats) of each text; ``model`` has the probability of every n-gram in them.
+
+    The model is handed to all tasks.  It has at most 256 ** ``order`` n-grams, however much text there is.
+    """
+    rows = model.select("gram", F.ln("p").cast("float").alias("p")).orderBy("gram").toArrow()
+    known = texts.sparkSession.sparkContext.broadcast((rows["gram"].to_numpy(), rows["p"].to_numpy()))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, logs = known.value
         for batch in slices(batches):
             found = [ngram_counts(text.as_py(), order) for text in batch["text"].cast(pa.binary())]
-            ends = np.cumsum([0, *(len(g) for g, _ in found)]).astype(np.int32)
-            grams, counts = (pa.ListArray.from_arrays(ends, np.concatenate(x).astype(np.int32)) for x in zip(*found)) if found else (pa.array([], pa.list_(pa.int32())),) * 2
-            lengths = pa.array([int(c.sum()) for _, c in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(range(row, row + len(found)), pa.int64()), batch["doc_id"], batch["lang"], lengths, grams, counts, batch["words"]],
-                                             ["row", "doc_id", "lang", "length", "grams", "counts", "words"])
-            row += len(found)
+            lengths = pa.array([int(n.sum()) for _, n in found], pa.int64())
+            surprise = pa.array([-float(n @ logs[np.searchsorted(grams, g)].astype(float)) for g, n in found], pa.float64())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("row", "doc_id", "lang", "good")), lengths, surprise],
+                                             ["row", "doc_id", "lang", "good", "length", "surprise"])
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"),
-                             F.transform(F.array_remove(_words("text"), ""), lambda word: F.xxhash64(word)).alias("words"))
-    return saved(texts.mapInArrow(run, f"row long, doc_id {id_type}, lang string, length long, grams array<int>, counts array<int>, words array<long>")
-                 .withColumn("half", _half(F.col("words"))), "ngram-profiles")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("row", "doc_id", "lang", "good", "text").mapInArrow(run, f"row long, doc_id {id_type}, lang string, good boolean, length long, surprise double")
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -109,59 +127,121 @@ def probabilities(counts: DataFrame, wanted: DataFrame, order: int = ORDER) -> D
     return rows.select("gram", (F.coalesce(F.col("kept") / F.col("total"), F.lit(0.0)) + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("p"))
 
 
+def split_hot(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` with more than one part in ``HOT_KEYS`` of its weight, fewer than that many, and the others."""
+    bound = (table.agg(F.sum("weight")).first()[0] or 0) / HOT_KEYS
+    return table.filter(F.col("weight") > bound).drop("weight"), table.filter(F.col("weight") <= bound).drop("weight")
+
+
 def look_up(rows: DataFrame, table: DataFrame) -> DataFrame:
     """``rows`` joined to ``table`` (key, weight and values) by key, without the weight.
 
-    Keys with more than one part in ``HOT_KEYS`` of the weight, fewer than that many, are broadcast, so that no
-    task gets all rows of a frequent key.  The others are joined by a shuffle.
+    Frequent keys are broadcast, so that no task gets all rows of one.  The others are joined by a shuffle.
     """
-    bound = (table.agg(F.sum("weight")).first()[0] or 0) / HOT_KEYS
-    hot, others = table.filter(F.col("weight") > bound).drop("weight"), table.filter(F.col("weight") <= bound).drop("weight")
+    hot, others = split_hot(table)
     return rows.join(F.broadcast(hot), "key").unionByName(rows.join(F.broadcast(hot.select("key")), "key", "left_anti").join(others.hint("merge"), "key"))
 
 
-def _half(words: Column) -> Column:
-    """0 or 1 by the smallest hash of two neighbouring words, so near copies are nearly always in the same half."""
-    hashes = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))), lambda a, b: F.xxhash64(a, b))
-    return F.pmod(F.array_min(hashes), F.lit(2)).cast("int")
+# A pair of words is one number: the first word's code in the upper half, the second word's in the lower.  A
+# code is 31 bits of the word's hash and, in the last bit, the half of the documents that the pair is from.
+_BOTH_HALVES = 1 << 32 | 1
+_ANY_SECOND = 0xFFFFFFFE
 
 
-def _word_pairs(profiles: DataFrame, *columns: str) -> DataFrame:
-    """``columns``, half, first and second for each two neighbouring words; 0 stands for either end of the text."""
-    words = F.col("words")
-    end = F.array(F.lit(0).cast("long"))
-    pairs = F.arrays_zip(F.concat(end, words).alias("first"), F.concat(words, end).alias("second"))
-    return (profiles.filter("size(words) > 0").select(*columns, "half", F.explode(pairs).alias("pair"))
-            .select(*columns, "half", F.col("pair")["first"].alias("first"), F.col("pair")["second"].alias("second")))
+def word_pairs(texts: pa.Array, other_half: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Each two neighbouring words as one number, and which text they are from.  0 stands for either end of a text; blank text has none.
 
+    A text's half is taken from the smallest hash of a pair, so near copies are nearly always in the same one.
+    """
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"\P{L}+", " ")
+    lists = pc.split_pattern(pc.utf8_trim(spaced, " "), " ")
+    words = lists.flatten().dictionary_encode()
+    codes = np.array([zlib.crc32(word) & _ANY_SECOND if word else -1 for word in words.dictionary.cast(pa.binary()).to_pylist()], np.int64)
+    codes = codes[words.indices.to_numpy()] if len(words) else np.zeros(0, np.int64)
+    text_of = pc.list_parent_indices(lists).to_numpy()[codes >= 0]
+    codes = codes[codes >= 0]
+    read = np.zeros(len(codes) + len(texts) + 1, np.int64)  # a zero before, between and after the texts
+    read[np.arange(len(codes)) + text_of + 1] = codes
+    pairs = read[:-1] << 32 | read[1:]
+    sizes = np.bincount(text_of, minlength=len(texts)) + 1
+    mixed = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    halves = np.minimum.reduceat(mixed ^ mixed >> np.uint64(32), np.cumsum(sizes) - sizes).astype(np.int64) & 1 if len(texts) else sizes
+    text_of = np.repeat(np.arange(len(texts)), sizes)
+    marked = pairs | (halves ^ other_half)[text_of] * _BOTH_HALVES
+    return marked[pairs != 0], text_of[pairs != 0]
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """pair and n, how often the texts have it."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(word_pairs(batch["text"])[0], return_counts=True))], ["pair", "n"])
 
-def word_order(pairs: DataFrame) -> DataFrame:
-    """key, weight and gain of all pairs of words and all first words, from rows of (half, first, second, n).
+    return texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def word_order(pairs: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """key, weight and gain of all pairs of words and all first words, from rows of (pair, n).
 
     The gains of a pair and of its first word add up to the logarithm of how much likelier the second word is
     after the first than by itself.  An unknown pair has the first word's gain only, an unknown first word none.
     """
     less = _discount(pairs)
-    contexts = saved(pairs.groupBy(F.xxhash64("half", "first").alias("key")).agg(F.sum("n").alias("weight"), F.sum(less).alias("freed")), "word-contexts")
-    kinds = F.create_map(*[F.lit(x) for r in pairs.groupBy("half").count().collect() for x in (r["half"], r["count"])] or [F.lit(0), F.lit(1)])
-    seconds = saved(pairs.groupBy("half", "second").agg(F.count("*").alias("weight"))
-                    .select(F.xxhash64("half", "second").alias("key"), "weight", (F.col("weight") / kinds[F.col("half")]).alias("alone")), "second-words")
-    rows = pairs.select(F.xxhash64("half", "first").alias("key"), F.xxhash64("half", "second").alias("next"), F.xxhash64("half", "first", "second").alias("pair"), "n", (F.col("n") - less).alias("kept"))
-    known = look_up(look_up(rows, contexts).drop("key").withColumnRenamed("next", "key"), seconds)
-    return (known.select(F.col("pair").alias("key"), F.col("n").alias("weight"), F.log1p(F.col("kept") / (F.col("freed") * F.col("alone"))).cast("float").alias("gain"))
-            .union(contexts.select("key", "weight", F.ln(F.col("freed") / F.col("weight")).cast("float"))))
-
-
-def order_gains(profiles: DataFrame, good: Column) -> DataFrame:
+    first, second = F.col("pair").bitwiseOR(F.lit(_ANY_SECOND)), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
+    contexts = stored(pairs.groupBy(first.alias("key")).agg(F.sum("n").alias("weight"), F.sum(less).alias("freed")), "word-contexts")
+    half = F.col("pair").bitwiseAND(F.lit(1))
+    kinds = F.create_map(*[F.lit(x) for r in pairs.groupBy(half.alias("half")).count().collect() for x in (r["half"], r["count"])] or [F.lit(0), F.lit(1)])
+    seconds = stored(pairs.groupBy(second.alias("key")).agg(F.count("*").alias("weight"))
+                     .select("key", "weight", (F.col("weight") / kinds[F.col("key").bitwiseAND(F.lit(1))]).alias("alone")), "second-words")
+    known = look_up(pairs.withColumn("key", first), contexts).withColumn("key", second)
+    gain = F.log1p((F.col("n") - less) / (F.col("freed") * F.col("alone")))
+    # Two decimals are enough for a sum over a text, and store well.
+    return (look_up(known, seconds).select(F.col("pair").alias("key"), F.col("n").alias("weight"), F.round(gain, 2).cast("float").alias("gain"))
+            .union(contexts.select("key", "weight", F.round(F.ln(F.col("freed") / F.col("weight")), 2).cast("float"))))
+
+
+def order_gains(texts: DataFrame, passes: int = PASSES) -> DataFrame:
     """row and gain: the logarithm of how much likelier the text's words are in their order than each by itself.
 
-    Each half of the documents is scored by the trusted text of the other half, so no document is compared with itself.
+    Each half of the documents is scored by the trusted text of the other half, so no document is compared with
+    itself.  Rows that share ``row`` are summed.  The first pass looks up frequent pairs, without a shuffle; each of
+    the ``passes`` that follow shuffles its part of the others, so that they never lie on disk all at once.
     """
-    pairs = saved(_word_pairs(profiles.filter(good)).groupBy("half", "first", "second").agg(F.count("*").alias("n")), "word-pairs")
-    model = saved(word_order(pairs), "word-order")
-    other = 1 - F.col("half")
-    keys = _word_pairs(profiles, "row").select("row", F.explode(F.array(F.xxhash64(other, "first"), F.xxhash64(other, "first", "second"))).alias("key"))
-    return look_up(keys, model).groupBy("row").agg(F.sum("gain").alias("gain"))
+    with temporary_tables(texts.sparkSession) as stored:
+        with temporary_tables(texts.sparkSession) as counted:
+            model = stored(word_order(counted(count_pairs(texts.filter("good")), "word-pairs"), counted), "word-order")
+        hot, others = split_hot(model)
+        rows = hot.orderBy("key").toArrow()
+        frequent = texts.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["gain"].to_numpy()))
+
+        def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            """All pairs and first words, the text each is from, its place among the frequent ones and whether it is there."""
+            pairs, text_of = word_pairs(batch["text"], other_half=True)
+            found, known = np.concatenate([pairs, pairs | _ANY_SECOND]), frequent.value[0]
+            places = np.searchsorted(known, found)
+            return found, np.tile(text_of, 2), places, np.append(known, 0)[places] == found if len(known) else np.zeros(len(found), bool)
+
+        def add_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                _, text_of, places, known = keys(batch)
+                gains = np.bincount(text_of[known], frequent.value[1][places[known]], batch.num_rows)
+                yield pa.RecordBatch.from_arrays([batch["row"], pa.array(gains, pa.float64())], ["row", "gain"])
+
+        def rare(part: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+            def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in slices(batches):
+                    found, text_of, _, known = keys(batch)
+                    wanted = ~known & (found % passes == part)
+                    yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(text_of[wanted])), pa.array(found[wanted])], ["row", "key"])
+            return run
+
+        texts = texts.select("row", "text")
+        parts = [stored(texts.mapInArrow(add_frequent, "row long, gain double"), "frequent-gains")]
+        for i in range(passes):
+            part = others.filter(F.pmod("key", F.lit(passes)) == i)
+            known = texts.mapInArrow(rare(i), "row long, key long").join(part.hint("merge"), "key")
+            parts.append(stored(known.groupBy("row").agg(F.sum("gain").alias("gain")), f"rare-gains-{i}"))
+        return saved(reduce(DataFrame.union, parts).groupBy("row").agg(F.sum("gain").alias("gain")), "order-gains")
 
 
 def _words(text: str) -> Column:
@@ -214,17 +294,16 @@ def score_quality(documents: DataFrame, trusted: DataFrame, abusive: DataFrame |
     rows without doc_id; of rows that share a doc_id all marked words count.
     """
     good = small(trusted.select(F.col("doc_id").alias("good_id")).dropna().distinct())
-    profiles = _profiles(documents, order)
-    flagged = profiles.join(good, F.col("doc_id") == F.col("good_id"), "left")
-    entries = flagged.select(F.col("good_id").isNotNull().alias("good"), F.explode(F.arrays_zip("grams", "counts")).alias("e"))
-    grams = saved(entries.groupBy(F.col("e.grams").alias("gram")).agg(F.sum(F.when(F.col("good"), F.col("e.counts"))).alias("n")), "ngram-counts")
-    model = saved(probabilities(grams.dropna(), grams.select("gram"), order), "ngram-probabilities")
-    # Spellings have a fixed bound, at most 256 ** order n-grams; what grows with the text is in order_gains.
-    parts = profiles.select("row", F.explode(F.arrays_zip("grams", "counts")).alias("e")).join(F.broadcast(model), F.col("e.grams") == F.col("gram"))
-    surprise = parts.groupBy("row").agg((-F.sum(F.col("e.counts") * F.ln("p"))).alias("spelling"))
-    gains = order_gains(flagged, F.col("good_id").isNotNull())
-    scored = saved(flagged.select("row", "doc_id", "lang", "length", F.col("good_id").isNotNull().alias("good")).join(surprise, "row").join(gains, "row", "left")
-                   .select("doc_id", "lang", "length", "good", F.col("spelling").alias("surprise"), (F.col("spelling") - F.coalesce("gain", F.lit(0.0))).alias("ordered")), "quality-scores")
+    columns = [F.col("doc_id"), *(F.col(c).cast("string").alias(c) for c in ("lang", "text"))]
+    texts = (documents.select(*columns).join(good, F.col("doc_id") == F.col("good_id"), "left")
+             .select("doc_id", "lang", "text", F.xxhash64("doc_id", "lang", "text").alias("row"), F.col("good_id").isNotNull().alias("good")))
+    with temporary_tables(documents.sparkSession) as stored:
+        grams = stored(count_ngrams(texts, order), "ngram-counts")
+        model = stored(probabilities(grams.dropna(), grams.select("gram"), order), "ngram-probabilities")
+        spelled = stored(spelling(texts, model, order), "spelling")
+        gains = order_gains(texts).join(spelled.groupBy("row").agg(F.count("*").alias("copies")), "row")
+        scored = saved(spelled.join(gains, "row", "left").withColumn("ordered", F.col("surprise") - F.coalesce(F.col("gain") / F.col("copies"), F.lit(0.0)))
+                       .select("doc_id", "lang", "length", "good", "surprise", "ordered"), "quality-scores")
 
     def excess(mean: Column, surprise: str = "surprise") -> Column:
         return (F.col(surprise) / F.col("length") - mean) * F.sqrt("length")

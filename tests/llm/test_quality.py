@@ -2,12 +2,13 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from llm_rows import SCHEMA, odd_documents
 from pyspark.sql import functions as F
 
 from dockledger.llm.jobs import abusive_documents, trusted_documents
-from dockledger.llm.quality import abuse_marks, discounts, ngram_counts, probabilities, score_quality, symbols
+from dockledger.llm.quality import abuse_marks, discounts, ngram_counts, probabilities, score_quality, symbols, word_pairs
 
 
 def test_symbols_fold_digits_white_space_and_repeats():
@@ -104,3 +105,13 @@ def test_odd_rows_and_languages_without_trusted_text(spark):
     assert all(r.accepted for r in got if r.lang != "de") and all(r.perplexity > 1 for r in got)
     assert score_quality(documents.limit(0), trusted).count() == 0
     assert all(r.accepted for r in score_quality(documents, trusted.limit(0)).collect())
+
+
+def test_word_pairs_of_each_text():
+    texts = pa.array(["The cat, the cat", None, "", "1 2", "THE CAT - the cat!", "Été"])
+    pairs, text_of = word_pairs(texts)
+    assert [text_of.tolist().count(i) for i in range(6)] == [5, 0, 0, 0, 5, 2]
+    assert pairs[:5].tolist() == pairs[5:10].tolist() and len({*pairs[:5].tolist()}) == 4
+    other, _ = word_pairs(texts, other_half=True)
+    assert {*(pairs ^ other).tolist()} == {1 << 32 | 1}
+    assert all(len(found) == 0 for found in word_pairs(texts[:0]))
