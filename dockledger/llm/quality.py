@@ -33,6 +33,7 @@ from dockledger.llm.simhash import find_near_duplicates
 
 ORDER = 3  # of the spelling model
 HOT_KEYS = 200_000
+FREQUENT_PAIRS = 4_000_000  # at most, 12 bytes each, are handed to all tasks
 PASSES = 3  # over the text, each looking up a part of the rarer word pairs
 QUANTILE = 0.99
 MARGIN = 16.0
@@ -127,9 +128,9 @@ def probabilities(counts: DataFrame, wanted: DataFrame, order: int = ORDER) -> D
     return rows.select("gram", (F.coalesce(F.col("kept") / F.col("total"), F.lit(0.0)) + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")).alias("p"))
 
 
-def split_hot(table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``table`` with more than one part in ``HOT_KEYS`` of its weight, fewer than that many, and the others."""
-    bound = (table.agg(F.sum("weight")).first()[0] or 0) / HOT_KEYS
+def split_hot(table: DataFrame, keys: int = HOT_KEYS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` with more than one part in ``keys`` of its weight, fewer than that many, and the others."""
+    bound = (table.agg(F.sum("weight")).first()[0] or 0) / keys
     return table.filter(F.col("weight") > bound).drop("weight"), table.filter(F.col("weight") <= bound).drop("weight")
 
 
@@ -200,7 +201,7 @@ def word_order(pairs: DataFrame, stored: Callable[[DataFrame, str], DataFrame])
             .union(contexts.select("key", "weight", F.round(F.ln(F.col("freed") / F.col("weight")), 2).cast("float"))))
 
 
-def order_gains(texts: DataFrame, passes: int = PASSES) -> DataFrame:
+def order_gains(texts: DataFrame, passes: int = PASSES, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """row and gain: the logarithm of how much likelier the text's words are in their order than each by itself.
 
     Each half of the documents is scored by the trusted text of the other half, so no document is compared with
@@ -210,7 +211,7 @@ def order_gains(texts: DataFrame, passes: int = PASSES) -> DataFrame:
     with temporary_tables(texts.sparkSession) as stored:
         with temporary_tables(texts.sparkSession) as counted:
             model = stored(word_order(counted(count_pairs(texts.filter("good")), "word-pairs"), counted), "word-order")
-        hot, others = split_hot(model)
+        hot, others = split_hot(model, frequent_pairs)
         rows = hot.orderBy("key").toArrow()
         frequent = texts.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["gain"].to_numpy()))
 
