@@ -8,7 +8,7 @@ from llm_rows import SCHEMA, odd_documents
 from pyspark.sql import functions as F
 
 from dockledger.llm.jobs import abusive_documents, trusted_documents
-from dockledger.llm.quality import abuse_marks, discounts, ngram_counts, probabilities, score_quality, symbols, word_pairs
+from dockledger.llm.quality import abuse_marks, discounts, ngram_counts, order_gains, probabilities, score_quality, symbols, word_pairs
 
 
 def test_symbols_fold_digits_white_space_and_repeats():
@@ -115,3 +115,11 @@ def test_word_pairs_of_each_text():
     other, _ = word_pairs(texts, other_half=True)
     assert {*(pairs ^ other).tolist()} == {1 << 32 | 1}
     assert all(len(found) == 0 for found in word_pairs(texts[:0]))
+
+
+def test_rare_and_frequent_pairs_are_looked_up_alike(spark):
+    # Made-up texts.
+    rows = [(i, f"the {a} cat sat on the {b} mat", i % 3 > 0) for i, (a, b) in enumerate((a, b) for a in "bcdefg" for b in "hijklm")]
+    texts = spark.createDataFrame([*rows, (99, None, True)], "row long, text string, good boolean")
+    found = [{r.row: round(r.gain, 3) for r in order_gains(texts, frequent_pairs=n).collect() if r.gain} for n in (1, 20, 4_000_000)]
+    assert found[0] == found[1] == found[2] != {}
