@@ -130,3 +130,11 @@ def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     Above the bound the table is returned as is and the planner picks a shuffle join.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def large(df: DataFrame) -> DataFrame:
+    """Join hint for a table that grows with the input, so that it is shuffled and never broadcast.
+
+    The planner judges a table by its compressed files, which can be many times smaller than its rows in memory.
+    """
+    return df.hint("merge")

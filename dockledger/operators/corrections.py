@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.config import small
+from dockledger.config import large, small
 from dockledger.functions.text import PY_WHITESPACE_CLASS, is_blank, py_strip
 from dockledger.operators.checks import CARRIERS, distinct_lines, distinct_submissions, quantity_ok
 from dockledger.sources.catalogs import customer_catalog, fee_catalog
@@ -30,7 +30,8 @@ def correct(df: DataFrame, allowed: DataFrame) -> DataFrame:
     keys = allowed.groupBy(*[loose(F.col(c)).alias(f"loose_{c}") for c in columns]).agg(
         F.count("*").alias("n"), *[F.first(c).alias(f"only_{c}") for c in columns]).where("n = 1").drop("n")
     found = df.join(small(exact), [F.col(c) == F.col(f"exact_{c}") for c in columns], "left")
-    found = found.join(small(keys), [F.col("is_exact").isNull(), *[loose(df[c]) == F.col(f"loose_{c}") for c in columns]], "left")
+    wrong = F.col("is_exact").isNull()  # only these are worth the pattern matching
+    found = found.join(small(keys), [F.when(wrong, loose(df[c])) == F.col(f"loose_{c}") for c in columns], "left")
     known = F.col("is_exact").isNotNull() | F.col(f"only_{columns[0]}").isNotNull()
     return found.select(*[df[c] for c in df.columns], *[F.coalesce(f"only_{c}", df[c]).alias(f"right_{c}") for c in columns], known.alias("known"))
 
@@ -48,5 +49,5 @@ def recoverable_fee_lines(submissions: DataFrame, fee_lines: DataFrame, customer
     lines = correct(distinct_lines(fee_lines).where(quantity_ok()), fee_catalog(fees).select("department", "fee_type")).where("known")
     names = ["customer", "carrier_type", "department", "fee_type"]
     changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"right_{c}")), c) for c in names]))
-    return orders.join(lines, "submission_id").withColumn("corrected", changed).where(F.size("corrected") > 0).select(
+    return orders.join(large(lines), "submission_id").withColumn("corrected", changed).where(F.size("corrected") > 0).select(
         "submission_id", "add_seq", *[F.col(f"right_{c}").alias(c) for c in names], "quantity", "corrected")

@@ -24,3 +24,16 @@ def test_only_clear_corrections_are_made(spark):
         (2, 5, "CUS1", "LTL", "Shipping", "Label", 2, ["customer", "carrier_type", "department"]),
         (7, 1, "BIG BOX", "SPD", "Shipping", "Label", 3, ["carrier_type"]),
     ]
+
+
+def test_orders_and_lines_are_not_broadcast(spark, scratch):
+    # Made-up tables: their files are small, as those of well compressed tables are.
+    spark.createDataFrame([("CUS1",)], "customer string").write.parquet(f"{scratch}/customers")
+    spark.createDataFrame([("Shipping", 2, "Label")], "department string, dept_rank int, fee_type string").write.parquet(f"{scratch}/fees")
+    spark.createDataFrame([(1, AT, "cus1", "R", "SPD", None, None)], SUBMISSIONS).write.parquet(f"{scratch}/submissions")
+    spark.createDataFrame([(1, "Shipping", 1, "Label", 3)], FEE_LINES).write.parquet(f"{scratch}/lines")
+    tables = [spark.read.parquet(f"{scratch}/{name}") for name in ("submissions", "lines", "customers", "fees")]
+    found = recoverable_fee_lines(*tables)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin [submission_id") == 1
+    assert [r.customer for r in found.collect()] == ["CUS1"]
