@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockledger.config import saved
+from dockledger.config import saved, small
 from dockledger.functions.ids import format_work_order_id
 from dockledger.operators.ordering import ordered_positions
 from dockledger.schemas import LEDGER_VALUE_COLUMNS
@@ -87,51 +87,22 @@ def merge_workbooks(rows: DataFrame) -> DataFrame:
     return rows.join(kept.select(*order, "n_files"), order).select(*rows.columns, "n_files")
 
 
-def _value_key():
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in LEDGER_VALUE_COLUMNS]
-    return F.concat_ws("\u0001", *parts)
-
-
 def round_trip(ledger: DataFrame) -> DataFrame:
     """:func:`rows_kept` of the ledger's own export."""
     return rows_kept(ledger, saved(wb.export_workbooks(ledger), "round-trip-books"))
 
 
 def rows_kept(ledger: DataFrame, books: DataFrame) -> DataFrame:
-    """Per customer: ledger rows, rows read from ``books`` and read rows equal to a ledger row (multiset)."""
-    owners = books.select("file_name", "customer")
-    back = saved(wb.read_all_rows(wb.parse_workbooks(wb.as_workbook_table(books))), "round-trip-rows")
-    # Read rows count under the customer whose workbook they came from.
-    back = back.withColumnRenamed("customer", "cell_customer").join(owners, back["source_file"] == owners["file_name"])
-    exp = ledger.select("customer", _value_key().alias("k")).groupBy("customer", "k").agg(F.count(F.lit(1)).alias("a"))
-    got = (
-        back.select("customer", F.col("cell_customer").alias("_c"), *[c for c in LEDGER_VALUE_COLUMNS if c != "customer"])
-        .withColumnRenamed("_c", "customer_cell")
-    )
-    got = got.select("customer", _key_with_cell().alias("k")).groupBy("customer", "k").agg(F.count(F.lit(1)).alias("b"))
-    cond = exp["customer"].eqNullSafe(got["customer"]) & (exp["k"] == got["k"])
-    matched = exp.join(got, cond, "inner").groupBy(exp["customer"]).agg(
-        F.sum(F.least(exp["a"], got["b"])).alias("n_equal")
-    )
-    n_exp = ledger.groupBy("customer").agg(F.count(F.lit(1)).alias("n_exported"))
-    n_read = back.groupBy("customer").agg(F.count(F.lit(1)).alias("n_read"))
-    z = F.lit(0).cast("bigint")
-    return (
-        n_exp.join(n_read, n_exp["customer"].eqNullSafe(n_read["customer"]), "left")
-        .drop(n_read["customer"])
-        .join(matched, n_exp["customer"].eqNullSafe(matched["customer"]), "left")
-        .select(
-            n_exp["customer"],
-            "n_exported",
-            F.coalesce("n_read", z).alias("n_read"),
-            F.coalesce("n_equal", z).cast("bigint").alias("n_equal"),
-        )
-    )
-
+    """Per customer: ledger rows, rows read from ``books`` and read rows equal to a ledger row (multiset).
 
-def _key_with_cell():
-    parts = []
-    for c in LEDGER_VALUE_COLUMNS:
-        src = "customer_cell" if c == "customer" else c
-        parts.append(F.coalesce(F.col(src).cast("string"), F.lit("\u0000")))
-    return F.concat_ws("\u0001", *parts)
+    Both kinds of rows are counted side by side for each value, so they meet in one grouping and neither has to fit in memory.
+    """
+    # Read rows count under the customer whose workbook they came from.
+    owners = small(books.select(F.col("file_name").alias("source_file"), F.col("customer").alias("owner")))
+    back = wb.read_all_rows(wb.parse_workbooks(wb.as_workbook_table(books))).join(owners, "source_file")
+    exported, read = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    rows = ledger.select(F.col("customer").alias("owner"), *LEDGER_VALUE_COLUMNS, exported.alias("exported"), read.alias("read")).unionByName(
+        back.select("owner", *LEDGER_VALUE_COLUMNS, read.alias("exported"), exported.alias("read")))
+    values = rows.groupBy("owner", *LEDGER_VALUE_COLUMNS).agg(F.sum("exported").alias("exported"), F.sum("read").alias("read"))
+    return values.groupBy(F.col("owner").alias("customer")).agg(
+        F.sum("exported").alias("n_exported"), F.sum("read").alias("n_read"), F.sum(F.least("exported", "read")).alias("n_equal")).where("n_exported > 0")

@@ -60,3 +60,12 @@ def test_round_trip_counts_changed_rows(spark):
     assert sorted(map(tuple, round_trip(ledger).collect())) == [("CUS100", 3, 3, 3), ("CUS200", 1, 1, 1)]
     changed = spark.createDataFrame([_row(1), _row(2, quantity=9), _row(2), _row(3, customer="CUS200")], LEDGER)
     assert sorted(map(tuple, rows_kept(ledger, wb.export_workbooks(changed)).collect())) == [("CUS100", 3, 3, 2), ("CUS200", 1, 1, 1)]
+
+
+def test_round_trip_broadcasts_no_rows(spark, scratch):
+    ledger = spark.createDataFrame([_row(1), _row(2)], LEDGER)
+    ledger.write.parquet(f"{scratch}/ledger")
+    wb.export_workbooks(ledger).write.parquet(f"{scratch}/books")
+    kept = rows_kept(spark.read.parquet(f"{scratch}/ledger"), spark.read.parquet(f"{scratch}/books"))
+    joins = [line for line in kept._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 1 and "source_file" in joins[0]  # read rows with the owners of their workbooks
