@@ -20,6 +20,7 @@ from dockledger.schemas import LEDGER, LEDGER_COLUMNS
 from dockledger.sources.batch_list import Batch, BatchList
 
 FILE_BYTES = 256 << 20
+FILE_ROWS = 2_000_000  # one task sorts a file's rows, which take far more memory than the compressed file
 
 
 class LedgerStore:
@@ -129,9 +130,10 @@ class LedgerStore:
         sizes = {b: self._size(f"{folder}/batch={b}") for b, _, _ in stored}
         self.batches.change(lambda known: {b: Batch(f"{folder}/batch={b}", False, n, sizes[b], top or 0) for b, n, top in stored})
 
-    def compact(self, file_bytes: int = FILE_BYTES) -> None:
-        """Copy the batches of all folders smaller than ``file_bytes`` into files of about that size.
+    def compact(self, file_bytes: int = FILE_BYTES, file_rows: int = FILE_ROWS) -> None:
+        """Copy the batches of all folders smaller than ``file_bytes`` into files of about that size, or of ``file_rows`` rows if that is less.
 
+        The bound on rows gives at most half as many files as batches.
         No row changes, and a batch that another job replaces meanwhile stays as that job wrote it.  The small files remain
         on disk for readers that have started; :meth:`unused_folders` names them.
         """
@@ -143,7 +145,8 @@ class LedgerStore:
         if len({known[i].folder for i in small}) < 2:
             return
         folder, order = f"rows-{uuid.uuid4().hex}", ("batch_id", "wo_number", "line_no")
-        files = sum(known[i].size for i in small) // file_bytes + 1
+        by_rows = min(sum(known[i].rows for i in small) // file_rows, len(small) // 2 - 1)
+        files = max(sum(known[i].size for i in small) // file_bytes, by_rows) + 1
         rows = self._rows(known, small).repartitionByRange(files, *order).sortWithinPartitions(*order)
         rows.write.parquet(f"{self.root}/{folder}")
         share = self._size(folder) / sum(known[i].rows for i in small)

@@ -142,6 +142,15 @@ def content_unordered(store):
     return [(r.batch_id, r.wo_number, r.notes) for r in store.scan().collect()]
 
 
+def test_no_task_sorts_all_compacted_rows(spark, scratch):
+    store = LedgerStore(spark, f"{scratch}/ledger").init()
+    for batch in range(1, 9):
+        store.append(made_up_rows(spark, [batch * 10 + n for n in range(5)]), batch)
+    before = sorted(content_unordered(store))
+    store.compact(file_rows=10)
+    assert 1 < len(store.scan().inputFiles()) <= 4 and sorted(content_unordered(store)) == before
+
+
 def test_compaction_keeps_what_other_jobs_write_meanwhile(spark, scratch, monkeypatch):
     store = LedgerStore(spark, f"{scratch}/ledger").init()
     for batch in (1, 2, 3):
