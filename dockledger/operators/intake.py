@@ -111,14 +111,12 @@ def submit_work_orders(submissions: DataFrame, fee_lines: DataFrame, customers:
 
     ``base`` is the id base (largest stored wo_number); it is read from
     ``ledger`` when not given.  Lines of absent submissions are ignored.  Submissions are judged once and their
-    statuses stored.  With ``keep_judged`` the judged lines are persisted too, so that writing all three outputs
-    judges them once; call ``release()`` afterwards.
+    statuses stored.  So are the lines, or with ``keep_judged`` they are persisted until ``release()`` is called.
     """
     if base is None:
         base = max_work_order_number(ledger)
     judged = judged_lines(fee_lines, fees)
-    if keep_judged:
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judged.persist(StorageLevel.MEMORY_AND_DISK) if keep_judged else saved(judged, "judged-lines")
     subs = judge_submissions(submissions, judged, customers)
     subs = saved(subs.select("submission_id", truncate_to_seconds(F.col("submitted_at")).alias("submitted_at"), "status"), "judged")
 

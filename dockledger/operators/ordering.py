@@ -174,7 +174,7 @@ def chunk_numbers(df: DataFrame, keys: list[str], rank_cols: list[str], seq_col:
     rows = df.withColumn(_BLK, blk)
     w = Window.partitionBy(*chunk_keys).orderBy(seq_col, *ties)
     numbered = rows.withColumn(out, F.row_number().over(w))
-    counts = numbered.groupBy(*chunk_keys).agg(F.max(out).alias("_n"))
+    counts = rows.groupBy(*chunk_keys).agg(F.count("*").cast("int").alias("_n"))  # summed up before the shuffle, unlike the numbers
     before = Window.partitionBy(*keys).orderBy(*rank_cols, _BLK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*chunk_keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
     return numbered, offsets, chunk_keys
