@@ -85,7 +85,9 @@ def likely_missing_fees(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct((-F.col("n") / F.col("total")).alias("rank"), F.col("other").alias("missing")))).alias("company"))
     orders = fees_of(new_rows, "work_order_id", "submission_id", "customer")
     each = orders.select("*", F.explode("fees").alias("present")).join(small(company), "present")
-    best = F.get(F.filter("company", lambda c: ~F.array_contains("fees", c["missing"])), F.lit(0))
+    # An order has ``size(fees) - 1`` other fees, so one of the first ``size(fees)`` in a longer company is missing.
+    likely = F.slice("company", F.lit(1), F.size("fees"))
+    best = F.get(F.filter(likely, lambda c: ~F.array_contains("fees", c["missing"])), F.lit(0))
     found = (each.withColumn("best", best).where("best IS NOT NULL").groupBy("work_order_id", "submission_id", "customer")
              .agg(F.min(F.struct("best.rank", "best.missing", "present")).alias("best")))
     return found.select("work_order_id", "submission_id", "customer", F.col("best.missing.department").alias("missing_department"),

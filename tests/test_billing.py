@@ -40,6 +40,16 @@ def test_the_fee_that_most_often_goes_along_is_named(spark):
     assert found == {3: ("b", "a", 0.667), 4: ("c", "a", 0.167), 5: ("a", "d", 0.5), 6: ("b", "a", 0.667), 7: ("a", "c", 0.5)}
 
 
+def test_a_missing_fee_is_found_behind_all_fees_of_an_order(spark):
+    # Made-up orders: "a" goes along with b, c and d before e, and the last order has all of these but e.
+    orders = ["abcde", "abcd", "abc", "ab", "abcd"]
+    rows = [(f"WO-{i}", i, "ACME", "Shipping", fee, i, i) for i, fees in enumerate(orders) for fee in fees]
+    ledger = spark.createDataFrame(rows, "work_order_id string, submission_id long, customer string, department string, fee_type string, wo_number long, quantity long")
+    found = billing.likely_missing_fees(ledger, ledger.where("submission_id IN (0, 4)"))
+    assert [(r.submission_id, r.missing_fee, r.present_fee, round(r.share, 3)) for r in found.collect()] == [(4, "e", "d", 0.333)]
+    assert "slice(company" in found._jdf.queryExecution().analyzed().toString()  # the rest of a long list is not searched
+
+
 def test_repairing_order_ids_keeps_the_earliest_and_settles(spark):
     # Made-up ledger lines: number 2 is used by two orders, and one order has no number.
     at = [dt.datetime(2024, 1, day) for day in (1, 2, 3, 4)]
