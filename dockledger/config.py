@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 # Catalog-sized tables are broadcast only when they hold at most this many rows.
 BROADCAST_MAX_ROWS = 100_000
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written: its shuffle files go as soon as that ends, and Python tasks get few rows at a time, as texts may be long.
+WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 def build_session(app_name: str = "dockledger", master: str | None = None, shuffle_partitions: int | None = None,
@@ -81,15 +85,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return fs.makeQualified(p).toString()
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to ``path`` and read back; the shuffle files of the write go as soon as it ends."""
-    conf = df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP, None)
-    conf.set(SHUFFLE_CLEANUP, "true")
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
-        df.write.parquet(path)
+        yield
     finally:
-        conf.unset(SHUFFLE_CLEANUP) if before is None else conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back."""
+    with settings(df.sparkSession, WRITING):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

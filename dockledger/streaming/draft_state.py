@@ -3,16 +3,23 @@
 A session's header, notes, file and counters are one value.  Its pending fee lines are a list, to which new ones are
 only appended.  Lines go there as they are read, in any order.  As every submit with a reference clears the
 list, a line belongs to the first such submit after it, so only the other events of a micro-batch have to be put in order.
-A task thus never holds a busy session's lines, only the numbers of its new events.
+A task thus never holds a busy session's lines, only the numbers of its new events and the last few lines.
 
 An event at or below the last number applied in earlier micro-batches is late and changes nothing.  Catalog checks are done
 beforehand by a stream-static broadcast join.
+
+The last few new lines wait in memory for the end of the micro-batch, and are stored only if no submit takes them.
+
+Spark hands rows to a stateful Python step cell by cell, which costs far more than the step itself.  An event's values
+therefore travel as one JSON text, and what comes back is grouped in a few structs.
 """
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -31,11 +38,16 @@ def _struct(**fields: T.DataType) -> T.StructType:
 
 HEADER = {"customer": S, "reference_number": S, "carrier_type": S, "notes": S, "file_name": S}
 LINE = {"line_seq": L, "department": S, "dept_rank": I, "fee_type": S, "quantity": L}
+LINE_VALUES = ("department", "dept_rank", "fee_type", "quantity")
 COUNTERS = {"n_pending": L, "last_seq": L, "n_submits": L, "n_accepted": L}
 
+OUTCOME = {"event_time": S, "status": S, "fee_count": L}
+
 # ``record`` is submit (an outcome with its header), line (of an accepted submit), state (the session after the
 # micro-batch) or late.
-OUTPUT = _struct(record=S, session_id=L, event_seq=L, event_time=T.TimestampNTZType(), status=S, fee_count=L, **HEADER, **LINE, **COUNTERS)
+PARTS = {"outcome": OUTCOME, "header": HEADER, "line": LINE, "counters": COUNTERS}
+OUTPUT = _struct(record=S, session_id=L, event_seq=L, **{name: _struct(**fields) for name, fields in PARTS.items()})
+RECORD = Row(*OUTPUT.names)
 
 LINES_AT_ONCE = 1000
 
@@ -52,65 +64,71 @@ class DraftSession(StatefulProcessor):
         self.pending = handle.getListState("pending", _struct(**LINE))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        def record(kind: str, **values: object) -> Row:
-            values |= {"record": kind, "session_id": key[0]}
-            return Row(**{name: values.get(name) for name in OUTPUT.names})
+        def record(kind: str, number: int | None, outcome: dict | None = None, header: dict | None = None, line: dict | None = None,
+                   counters: dict | None = None) -> Row:
+            return RECORD(kind, key[0], number, outcome, header, line, counters)
 
-        now = dict(zip(self.start, self.session.get())) if self.session.exists() else dict(self.start)
+        def outcome(order: dict, status: str, n: int) -> Row:
+            return record("submit", order["event_seq"], {"event_time": order["event_time"], "status": status, "fee_count": n},
+                          {name: order[name] for name in HEADER})
+
+        now = dict(zip(self.start, self.session.get() or self.start.values()))
+        stored = now["n_pending"] > 0
         seen, lines, others = set(), [], []
-        for event in rows:
-            number = event.event_seq
+        for row in rows:
+            number = row.event_seq
             if number in seen:
                 continue
             seen.add(number)
             if now["last_seq"] is not None and number <= now["last_seq"]:
-                yield record("late", event_seq=number)
-            elif event.kind == "add_fee":
-                if event.fee_ok:
-                    lines.append((number, event.department, event.dept_rank, event.fee_type, event.quantity))
+                yield record("late", number)
+                continue
+            event = json.loads(row.event)
+            if event["kind"] == "add_fee":
+                if event["fee_ok"]:
+                    if len(lines) == LINES_AT_ONCE:
+                        self.pending.appendList(lines)
+                        stored, lines = True, []
+                    lines.append((number, *map(event.get, LINE_VALUES)))
                     now["n_pending"] += 1
-                if len(lines) == LINES_AT_ONCE:
-                    self.pending.appendList(lines)
-                    lines = []
-            elif event.kind in ("set_header", "set_notes", "set_file", "submit"):
-                others.append(event)
-        if lines:
-            self.pending.appendList(lines)
+            elif event["kind"] in ("set_header", "set_notes", "set_file", "submit"):
+                others.append((number, event))
 
         closing = []
-        for event in sorted(others, key=lambda e: e.event_seq):
-            if event.kind == "set_header" and event.hdr_ok:
-                now |= {name: event[name] for name in ("customer", "reference_number", "carrier_type")}
-            elif event.kind == "set_notes":
-                now["notes"] = event.notes or ""
-            elif event.kind == "set_file":
-                now["file_name"] = event.file_name or None
-            elif event.kind == "submit":
+        for number, event in sorted(others, key=lambda e: e[0]):
+            if event["kind"] == "set_header" and event["hdr_ok"]:
+                now |= {name: event.get(name) for name in ("customer", "reference_number", "carrier_type")}
+            elif event["kind"] == "set_notes":
+                now["notes"] = event.get("notes") or ""
+            elif event["kind"] == "set_file":
+                now["file_name"] = event.get("file_name") or None
+            elif event["kind"] == "submit":
                 now["n_submits"] += 1
-                order = {name: now[name] for name in HEADER} | {"event_seq": event.event_seq, "event_time": event.event_time}
+                order = {name: now[name] for name in HEADER} | {"event_seq": number, "event_time": event["event_time"]}
                 if (now["reference_number"] or "").strip():
                     closing.append(order)
                 else:
-                    yield record("submit", status="REFERENCE_REQUIRED", fee_count=0, **order)
+                    yield outcome(order, "REFERENCE_REQUIRED", 0)
         if closing:
             ends, counts, left = [order["event_seq"] for order in closing], [0] * len(closing), []
-            for line in self.pending.get() if now["n_pending"] else ():
+            for line in chain(self.pending.get() if stored else (), lines):
                 at = bisect_left(ends, line[0])
                 if at == len(ends):
                     left.append(tuple(line))
                 else:
                     counts[at] += 1
-                    yield record("line", event_seq=ends[at], **dict(zip(LINE, line)))
-            self.pending.clear()
-            if left:
-                self.pending.put(left)
-            now["n_pending"] = len(left)
+                    yield record("line", ends[at], line=dict(zip(LINE, line)))
+            if stored:
+                self.pending.clear()
+            lines, now["n_pending"] = left, len(left)
             for order, n in zip(closing, counts):
                 now["n_accepted"] += n > 0
-                yield record("submit", status="ACCEPTED" if n else "NO_FEES", fee_count=n, **order)
+                yield outcome(order, "ACCEPTED" if n else "NO_FEES", n)
+        if lines:
+            self.pending.appendList(lines)
         now["last_seq"] = max([now["last_seq"] or 0, *seen])
         self.session.update(tuple(now.values()))
-        yield record("state", **now)
+        yield record("state", None, header={name: now[name] for name in HEADER}, counters={name: now[name] for name in COUNTERS})
 
 
 def flag_events(events: DataFrame, customers: DataFrame, fees: DataFrame) -> DataFrame:
@@ -127,5 +145,8 @@ def flag_events(events: DataFrame, customers: DataFrame, fees: DataFrame) -> Dat
 
 def session_records(events: DataFrame, customers: DataFrame, fees: DataFrame, default_customer: str) -> DataFrame:
     """The stateful per-session replay of a stream of draft events; it needs the RocksDB state store."""
-    flagged = flag_events(events, customers, fees)
-    return flagged.groupBy("session_id").transformWithState(DraftSession(default_customer), OUTPUT, "Append", "None")
+    flagged = flag_events(events, customers, fees).withColumn("event_time", F.col("event_time").cast("string"))
+    values = F.to_json(F.struct(*[c for c in flagged.columns if c not in ("session_id", "event_seq")]), {"ignoreNullFields": "true"})
+    replayed = flagged.select("session_id", "event_seq", values.alias("event")).groupBy("session_id")
+    records = replayed.transformWithState(DraftSession(default_customer), OUTPUT, "Append", "None")
+    return records.select("record", "session_id", "event_seq", *[f"{part}.*" for part in PARTS]).withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))

@@ -10,13 +10,11 @@ to the checkpoint when the job starts on a ledger that already has batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.config import settings
 from dockledger.functions.stamps import attachment_path, truncate_to_seconds
 from dockledger.operators.intake import number_orders
 from dockledger.operators.ordering import apply_chunk_offsets, chunk_numbers
@@ -148,23 +146,10 @@ def start_draft_stream(spark: SparkSession, events: DataFrame, customers: DataFr
 
     w = records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    with _settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):  # a query keeps those it starts with
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):  # a query keeps those it starts with
         return w.start()
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Session settings that hold for a while."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What the micro-batches wrote under ``path``; no rows if none wrote there."""
     p, fs = _fs(spark, path)
@@ -222,5 +207,5 @@ def start_workbook_stream(spark: SparkSession, workbooks: DataFrame, out_dir: st
     workbooks = workbooks.select("file_name", "content").dropDuplicates(["file_name"])
     w = workbooks.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    with _settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
         return w.start()
