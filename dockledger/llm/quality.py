@@ -19,6 +19,8 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import compress, count
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +49,11 @@ _START, _END, _SAME = b"\x02", b"\x03", b"\x01"
 def symbols(text: bytes | None, order: int = ORDER) -> np.ndarray:
     """What the model reads of a text: start signs, words and an end sign, as byte values."""
     words = (text or b"").translate(_DIGITS).split()
-    told = [_SAME if word == before else b" " + word for before, word in zip([None, *words], words)]
+    told, at = [], 0
+    for i in compress(count(1), map(eq, words, words[1:])):
+        told += b" ".join([b"", *words[at:i]]), _SAME
+        at = i + 1
+    told.append(b" ".join([b"", *words[at:]]))
     return np.frombuffer(_START * (order - 1) + b"".join(told) + _END, np.uint8)
 
 
@@ -147,6 +153,19 @@ def look_up(rows: DataFrame, table: DataFrame) -> DataFrame:
 # code is 31 bits of the word's hash and, in the last bit, the half of the documents that the pair is from.
 _BOTH_HALVES = 1 << 32 | 1
 _ANY_SECOND = 0xFFFFFFFE
+_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
+
+
+def split_letters(texts: pa.Array) -> pa.Array:
+    """The runs of letters of each text in lower case, among empty words.
+
+    Most other signs are ASCII and become spaces byte by byte, which costs far less than a search for them.
+    """
+    lower = pc.utf8_lower(texts.fill_null(""))
+    _, ends, data = lower.buffers()
+    if data:
+        lower = pa.StringArray.from_buffers(len(lower), ends, pa.py_buffer(data.to_pybytes().translate(_LETTERS)), offset=lower.offset)
+    return pc.split_pattern(pc.replace_substring_regex(lower, r"[^\x00-\x7F\p{L}]+", " "), " ")
 
 
 def word_pairs(texts: pa.Array, other_half: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -154,10 +173,11 @@ def word_pairs(texts: pa.Array, other_half: bool = False) -> tuple[np.ndarray, n
 
     A text's half is taken from the smallest hash of a pair, so near copies are nearly always in the same one.
     """
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"\P{L}+", " ")
-    lists = pc.split_pattern(pc.utf8_trim(spaced, " "), " ")
+    lists = split_letters(texts)
     words = lists.flatten().dictionary_encode()
-    codes = np.array([zlib.crc32(word) & _ANY_SECOND if word else -1 for word in words.dictionary.cast(pa.binary()).to_pylist()], np.int64)
+    different = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    codes = np.fromiter(map(zlib.crc32, different), np.int64, len(different)) & _ANY_SECOND
+    codes[different == b""] = -1
     codes = codes[words.indices.to_numpy()] if len(words) else np.zeros(0, np.int64)
     text_of = pc.list_parent_indices(lists).to_numpy()[codes >= 0]
     codes = codes[codes >= 0]
@@ -215,25 +235,38 @@ def order_gains(texts: DataFrame, passes: int = PASSES, frequent_pairs: int = FR
         rows = hot.orderBy("key").toArrow()
         frequent = texts.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["gain"].to_numpy()))
 
-        def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-            """All pairs and first words, the text each is from, its place among the frequent ones and whether it is there."""
+        def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            """All pairs and first words, and the text each is from."""
             pairs, text_of = word_pairs(batch["text"], other_half=True)
-            found, known = np.concatenate([pairs, pairs | _ANY_SECOND]), frequent.value[0]
-            places = np.searchsorted(known, found)
-            return found, np.tile(text_of, 2), places, np.append(known, 0)[places] == found if len(known) else np.zeros(len(found), bool)
+            return np.concatenate([pairs, pairs | _ANY_SECOND]), np.tile(text_of, 2)
+
+        def places(found: np.ndarray) -> np.ndarray:
+            """The place of each key among the frequent ones, -1 if it is not there."""
+            known = frequent.value[0]
+            if not len(known):
+                return np.full(len(found), -1)
+            order = np.argsort(found)  # neighbours are then found in the same part of the table
+            ordered = found[order]
+            at = np.minimum(np.searchsorted(known, ordered), len(known) - 1)
+            result = np.empty(len(found), np.int64)
+            result[order] = np.where(known[at] == ordered, at, -1)
+            return result
 
         def add_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                _, text_of, places, known = keys(batch)
-                gains = np.bincount(text_of[known], frequent.value[1][places[known]], batch.num_rows)
+                found, text_of = keys(batch)
+                at = places(found)
+                gains = np.bincount(text_of[at >= 0], frequent.value[1][at[at >= 0]], batch.num_rows)
                 yield pa.RecordBatch.from_arrays([batch["row"], pa.array(gains, pa.float64())], ["row", "gain"])
 
         def rare(part: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
             def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in slices(batches):
-                    found, text_of, _, known = keys(batch)
-                    wanted = ~known & (found % passes == part)
-                    yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(text_of[wanted])), pa.array(found[wanted])], ["row", "key"])
+                    found, text_of = keys(batch)
+                    mine = found % passes == part
+                    found, text_of = found[mine], text_of[mine]
+                    rarer = places(found) < 0
+                    yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(text_of[rarer])), pa.array(found[rarer])], ["row", "key"])
             return run
 
         texts = texts.select("row", "text")

@@ -8,7 +8,7 @@ from llm_rows import SCHEMA, odd_documents
 from pyspark.sql import functions as F
 
 from dockledger.llm.jobs import abusive_documents, trusted_documents
-from dockledger.llm.quality import abuse_marks, discounts, ngram_counts, order_gains, probabilities, score_quality, symbols, word_pairs
+from dockledger.llm.quality import abuse_marks, discounts, ngram_counts, order_gains, probabilities, score_quality, split_letters, symbols, word_pairs
 
 
 def test_symbols_fold_digits_white_space_and_repeats():
@@ -117,6 +117,11 @@ def test_word_pairs_of_each_text():
     assert all(len(found) == 0 for found in word_pairs(texts[:0]))
 
 
+def test_only_letters_are_left_of_words():
+    texts = pa.array(["skipped", "It's 2\u00a0cafés—ÉTÉ, x²y_z", None, "مرحبا، १२ 漢字。"])[1:]
+    assert [[w for w in words if w] for words in split_letters(texts).to_pylist()] == [["it", "s", "cafés", "été", "x", "y", "z"], [], ["مرحبا", "漢字"]]
+
+
 def test_rare_and_frequent_pairs_are_looked_up_alike(spark):
     # Made-up texts.
     rows = [(i, f"the {a} cat sat on the {b} mat", i % 3 > 0) for i, (a, b) in enumerate((a, b) for a in "bcdefg" for b in "hijklm")]
