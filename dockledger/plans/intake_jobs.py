@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from dockledger.functions.ids import format_work_order_id
 from dockledger.functions.stamps import truncate_to_seconds
 from dockledger.operators.intake import IntakeResult, submit_work_orders
-from dockledger.schemas import LEDGER_COLUMNS, LEDGER_ROW
+from dockledger.schemas import LEDGER, LEDGER_COLUMNS
 from dockledger.sources import attachments as att
-from dockledger.sources.ledger_store import LedgerStore
+from dockledger.sources.ledger_store import LedgerStore, write_batches
 from dockledger.sources.tables import IntakeTables
 
 
@@ -71,37 +71,36 @@ def month_batches(submissions: DataFrame) -> list:
 def incremental_intake(spark: SparkSession, t: IntakeTables, store: LedgerStore, work: str) -> DataFrame:
     """Intake as successive calendar-month batches appended to one ledger.
 
-    All months are judged and numbered together and staged under ``work``, once.  As orders are numbered by time,
-    a month's numbers only have to be moved behind the largest one stored before it.  Batch k gets batch id ``first + k``.
+    All months are judged and numbered together and written once, in the ledger's own layout, to a new folder under
+    ``work``, which must be on the ledger's file system.  Each month's files then only move into the ledger.  If the ledger
+    has grown since, the month is written again with numbers behind the largest stored one.  Batch k gets batch id ``first + k``.
     A restart goes on with the first month whose batch is not finished, and gives no id twice.
     """
-    staged = f"{work}/staged"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
-        rows = submit_work_orders(t.submissions, t.fee_lines, t.customers, t.fees, base=0).rows
-        month = F.trunc("submitted_at", "month").alias("batch_month")
-        rows.select("*", month).hint("rebalance", "batch_month").write.mode("overwrite").partitionBy("batch_month").parquet(staged)
-    rows = spark.read.schema(StructType([*LEDGER_ROW.fields, StructField("batch_month", DateType())])).parquet(staged)
-    before = {r.batch_month: r.first - 1 for r in rows.groupBy("batch_month").agg(F.min("wo_number").alias("first")).collect()}
     first = store.earlier_max_batch_id() + 1
-    done = set(store.batch_ids())
-    for batch_id, month in enumerate(month_batches(t.submissions), first):
-        if batch_id in done:
-            continue
-        base = store.max_wo_number(before_batch=batch_id)
-        number = F.col("wo_number") + F.lit(base - before.get(month, 0))
-        batch = rows.where(F.col("batch_month") == F.lit(month)).withColumn("wo_number", number)
-        store.append(batch.withColumn("work_order_id", format_work_order_id(F.col("wo_number"))), batch_id, base, replace=False)
+    months, done = month_batches(t.submissions), set(store.batch_ids())
+    missing = [batch_id for batch_id in range(first, first + len(months)) if batch_id not in done]
+    staged, found = f"{work}/staged-{uuid.uuid4().hex}", {}
+    if missing:
+        rows = submit_work_orders(t.submissions, t.fee_lines, t.customers, t.fees, base=store.max_wo_number(before_batch=first)).rows
+        place = F.array_position(F.array(*[F.lit(m).cast("date") for m in months]), F.trunc("submitted_at", "month"))
+        write_batches(rows.withColumn("batch_id", place + F.lit(first - 1)).where(F.col("batch_id").isin(missing)), staged)
+        numbers = F.count(F.lit(1)).alias("n"), F.min("wo_number").alias("low"), F.max("wo_number").alias("top")
+        found = {r.batch_id: r for r in spark.read.schema(LEDGER).parquet(staged).groupBy("batch_id").agg(*numbers).collect()}
+    for batch_id in missing:
+        base, files, month = store.max_wo_number(before_batch=batch_id), f"{staged}/batch={batch_id}", found.get(batch_id)
+        if month is None:
+            store.append(spark.createDataFrame([], LEDGER), batch_id, base, replace=False)
+        elif month.low == base + 1:
+            store.append_files(files, batch_id, month.n, month.top, base, replace=False)
+        else:
+            rows = spark.read.schema(LEDGER).parquet(files).withColumn("wo_number", F.col("wo_number") + F.lit(base + 1 - month.low))
+            store.append(rows.withColumn("work_order_id", format_work_order_id(F.col("wo_number"))), batch_id, base, replace=False)
     return store.stored().where(F.col("batch_id") >= first).select(
         F.trunc("submitted_at", "month").alias("batch_month"), "work_order_id", "wo_number", "line_no", "submission_id", "department", "fee_type",
         "quantity", "customer", "submitted_at",
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def ledger_union(ledger: DataFrame, new_rows: DataFrame, batch_id: int) -> DataFrame:
     """Stored rows plus a new batch, matched by column name; nothing deduplicated."""
     new = new_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

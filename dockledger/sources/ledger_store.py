@@ -23,6 +23,12 @@ FILE_BYTES = 256 << 20
 FILE_ROWS = 2_000_000  # one task sorts a file's rows, which take far more memory than the compressed file
 
 
+def write_batches(rows: DataFrame, path: str) -> None:
+    """Write ledger rows that carry their ``batch_id``, each batch to a folder ``batch=<id>`` of its own under ``path``."""
+    rows = rows.select(*LEDGER_COLUMNS, F.col("batch_id").alias("batch"))
+    rows.hint("rebalance", "batch").write.partitionBy("batch").parquet(path)
+
+
 class LedgerStore:
     """A ledger folder, optionally on top of earlier rows."""
 
@@ -112,7 +118,23 @@ class LedgerStore:
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*LEDGER_COLUMNS)
         rows.write.parquet(f"{self.root}/{folder}")
         n, top = self._folder(folder).agg(F.count(F.lit(1)), F.max("wo_number")).first()
-        new = Batch(folder, False, n, self._size(folder), top or 0)
+        self._list(folder, batch_id, n, top or 0, base, replace)
+
+    def append_files(self, path: str, batch_id: int, n: int, top: int, base: int | None = None, replace: bool = True) -> None:
+        """Like ``append``, with rows that :func:`write_batches` has written for this batch: their folder moves into the ledger.
+
+        ``n`` is the number of rows and ``top`` their largest work order number.
+        """
+        folder = f"rows-{uuid.uuid4().hex}"
+        (source, fs), (root, _) = file_system(self.spark, path), file_system(self.spark, self.root)
+        fs.mkdirs(root)
+        if not fs.rename(source, file_system(self.spark, f"{self.root}/{folder}")[0]):
+            raise RuntimeError(f"{path} cannot be moved into the ledger")
+        self._list(folder, batch_id, n, top, base, replace)
+
+    def _list(self, folder: str, batch_id: int, n: int, top: int, base: int | None, replace: bool) -> None:
+        """Put a batch of ``n`` rows in ``folder`` on the list."""
+        new = Batch(folder, False, n, self._size(folder), top)
 
         def add(known: dict[int, Batch]) -> dict[int, Batch]:
             if base is not None and self._top(known, batch_id) != base or not replace and batch_id in known:
@@ -124,8 +146,7 @@ class LedgerStore:
     def load(self, rows: DataFrame) -> None:
         """Store rows that carry their ``batch_id``, each batch as an append of its own, all listed in one step."""
         folder = f"rows-{uuid.uuid4().hex}"
-        rows = rows.select(*LEDGER_COLUMNS, F.col("batch_id").alias("batch"))
-        rows.hint("rebalance", "batch").write.partitionBy("batch").parquet(f"{self.root}/{folder}")
+        write_batches(rows, f"{self.root}/{folder}")
         stored = self._folder(folder).groupBy("batch_id").agg(F.count(F.lit(1)), F.max("wo_number")).collect()
         sizes = {b: self._size(f"{folder}/batch={b}") for b, _, _ in stored}
         self.batches.change(lambda known: {b: Batch(f"{folder}/batch={b}", False, n, sizes[b], top or 0) for b, n, top in stored})

@@ -116,6 +116,37 @@ def test_a_month_that_stops_midway_is_written_again_as_a_whole(spark, small_dir,
     assert sorted(map(tuple, incremental_intake(spark, t, again, f"{scratch}/work-two").select(cols).collect())) == whole
 
 
+def test_months_are_written_once_and_moved_into_the_ledger(spark, small_dir, scratch, monkeypatch):
+    t = IntakeTables.load(spark, small_dir)
+    whole = LedgerStore(spark, f"{scratch}/one", earlier=t.ledger)
+    run_intake(spark, t, whole, f"{scratch}/out")
+    store = LedgerStore(spark, f"{scratch}/two", earlier=t.ledger)
+    monkeypatch.setattr(store, "append", lambda *args, **kw: pytest.fail("a month was written again"))
+    incremental_intake(spark, t, store, f"{scratch}/work")
+    a, b = store.stored().drop("batch_id"), whole.stored().drop("batch_id")
+    assert len(store.batch_ids()) > 1 and a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
+
+
+def test_months_follow_numbers_that_another_job_stores_meanwhile(spark, small_dir, scratch, monkeypatch):
+    t = IntakeTables.load(spark, small_dir)
+    cols = ["submission_id", "line_no", "wo_number"]
+    alone = incremental_intake(spark, t, LedgerStore(spark, f"{scratch}/one"), f"{scratch}/work-one").select(cols)
+    store = LedgerStore(spark, f"{scratch}/two")
+    append_files = store.append_files
+
+    def late(path, batch_id, n, top, base, replace):
+        append_files(path, batch_id, n, top, base, replace)
+        if batch_id == 1:
+            LedgerStore(spark, f"{scratch}/two").append(made_up_rows(spark, [base + 1_000_000]), 0)
+
+    monkeypatch.setattr(store, "append_files", late)
+    rows = incremental_intake(spark, t, store, f"{scratch}/work-two")
+    later = rows.where("wo_number > 1000000").select("submission_id", "line_no", (F.col("wo_number") - 1_000_000).alias("n"))
+    first = alone.join(store.batch(1).select("submission_id").distinct(), "submission_id")
+    assert rows.count() == alone.count() and later.count() == alone.count() - first.count()
+    assert later.agg(F.min("n")).first()[0] == 1
+
+
 def test_compacted_batches_stay_replaceable(spark, small_dir, scratch):
     ledger = IntakeTables.load(spark, small_dir).ledger
     store = LedgerStore(spark, f"{scratch}/ledger")
