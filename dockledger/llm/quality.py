@@ -34,9 +34,12 @@ from dockledger.llm.columns import without_ids
 from dockledger.llm.simhash import find_near_duplicates
 
 ORDER = 3  # of the spelling model
-HOT_KEYS = 200_000
+HOT_KEYS = 500_000
 FREQUENT_PAIRS = 4_000_000  # at most, 12 bytes each, are handed to all tasks
-PASSES = 3  # over the text, each looking up a part of the rarer word pairs
+PASSES = 4  # over the text, each looking up a part of the rarer word pairs
+GROUP_PAIRS = 100_000  # about as many rarer pairs does a task hold at once
+MODEL_PARTS = 3  # of which one is shuffled at a time
+MARK_BINS = 1 << 16
 QUANTILE = 0.99
 MARGIN = 16.0
 TOLERANCE = 0.05
@@ -57,25 +60,29 @@ def symbols(text: bytes | None, order: int = ORDER) -> np.ndarray:
     return np.frombuffer(_START * (order - 1) + b"".join(told) + _END, np.uint8)
 
 
-def ngram_counts(text: bytes | None, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text as integers (first byte highest) and how often each occurs."""
+def ngrams(text: bytes | None, order: int = ORDER) -> np.ndarray:
+    """The n-grams of a text as integers, first byte highest."""
     read = symbols(text, order).astype(np.int32)
     grams = np.zeros(len(read) - order + 1, np.int32)
     for i in range(order):
         grams = grams << 8 | read[i:len(read) - order + 1 + i]
-    return np.unique(grams, return_counts=True)
+    return grams
+
+
+def ngram_counts(text: bytes | None, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a text and how often each occurs."""
+    return np.unique(ngrams(text, order), return_counts=True)
 
 
 def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """gram and n, its count in the texts marked ``good`` (null if it is in others only), from rows of (good, text)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            kinds = zip(batch["good"].to_pylist(), batch["text"].cast(pa.binary()))
-            found = [(grams, counts * good) for good, text in kinds for grams, counts in [ngram_counts(text.as_py(), order)]]
-            if found:
-                grams, places = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
-                counts = np.bincount(places, np.concatenate([n for _, n in found])).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int32()), pa.array(counts)], ["gram", "n"])
+            for good in (True, False):
+                found = [ngrams(text.as_py(), order) for text in batch["text"].filter(pc.equal(batch["good"], good)).cast(pa.binary())]
+                if found:
+                    grams, counts = np.unique(np.concatenate(found), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int32()), pa.array(counts * good, pa.int64())], ["gram", "n"])
 
     return texts.select("good", "text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.nullif(F.sum("n"), F.lit(0)).alias("n"))
 
@@ -201,39 +208,84 @@ def count_pairs(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def word_order(pairs: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def word_order(pairs: DataFrame, stored: Callable[[DataFrame, str], DataFrame], keep: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """key, weight and gain of all pairs of words and all first words, from rows of (pair, n).
 
     The gains of a pair and of its first word add up to the logarithm of how much likelier the second word is
     after the first than by itself.  An unknown pair has the first word's gain only, an unknown first word none.
+    ``keep`` stores each part of the result, so that only one part is shuffled at a time.
     """
     less = _discount(pairs)
     first, second = F.col("pair").bitwiseOR(F.lit(_ANY_SECOND)), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     contexts = stored(pairs.groupBy(first.alias("key")).agg(F.sum("n").alias("weight"), F.sum(less).alias("freed")), "word-contexts")
     half = F.col("pair").bitwiseAND(F.lit(1))
-    kinds = F.create_map(*[F.lit(x) for r in pairs.groupBy(half.alias("half")).count().collect() for x in (r["half"], r["count"])] or [F.lit(0), F.lit(1)])
+    sizes = {r["half"]: r["count"] for r in pairs.groupBy(half.alias("half")).count().collect()} or {0: 1}
+    kinds = F.create_map(*[F.lit(x) for item in sizes.items() for x in item])
+    parts = MODEL_PARTS if sum(sizes.values()) > GROUP_PAIRS else 1
     seconds = stored(pairs.groupBy(second.alias("key")).agg(F.count("*").alias("weight"))
                      .select("key", "weight", (F.col("weight") / kinds[F.col("key").bitwiseAND(F.lit(1))]).alias("alone")), "second-words")
-    known = look_up(pairs.withColumn("key", first), contexts).withColumn("key", second)
     gain = F.log1p((F.col("n") - less) / (F.col("freed") * F.col("alone")))
     # Two decimals are enough for a sum over a text, and store well.
-    return (look_up(known, seconds).select(F.col("pair").alias("key"), F.col("n").alias("weight"), F.round(gain, 2).cast("float").alias("gain"))
-            .union(contexts.select("key", "weight", F.round(F.ln(F.col("freed") / F.col("weight")), 2).cast("float"))))
-
-
-def order_gains(texts: DataFrame, passes: int = PASSES, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
+    done = [keep(contexts.select("key", "weight", F.round(F.ln(F.col("freed") / F.col("weight")), 2).cast("float").alias("gain")), parts)]
+    for i in range(parts):
+        known = look_up(pairs.filter(F.pmod("pair", F.lit(parts)) == i).withColumn("key", first), contexts).withColumn("key", second)
+        done.append(keep(look_up(known, seconds).select(F.col("pair").alias("key"), F.col("n").alias("weight"), F.round(gain, 2).cast("float").alias("gain")), i))
+    return reduce(DataFrame.union, done)
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of 64-bit ``values``, cut at ``starts``: Spark moves them far faster than arrays."""
+    ends = np.append(starts, len(values)).astype(np.int32) * 8
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def gains_by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """row and gain, from rows ordered by group: first its known pairs (key, gain), then packed pairs of texts (keys, rows)."""
+    current, known, sums = None, [], None
+    for batch in batches:
+        groups = batch["slot"].to_numpy()
+        starts = np.flatnonzero(np.diff(groups, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(groups)]):
+            if groups[start] != current:
+                current, known, sums = groups[start], [], None
+            part = batch.slice(start, end - start)
+            n = part["keys"].null_count
+            if n:
+                known.append((part["key"][:n].to_numpy(), part["gain"][:n].to_numpy()))
+            if n == len(part) or not known:
+                continue
+            if sums is None:
+                keys, gains = map(np.concatenate, zip(*known))
+                order = np.argsort(keys)
+                sums = keys[order], gains[order]
+            found, rows = (np.frombuffer(b"".join(part[name][n:].to_pylist()), np.int64) for name in ("keys", "rows"))
+            at = np.minimum(np.searchsorted(sums[0], found), len(sums[0]) - 1)
+            hit = sums[0][at] == found
+            rows, places = np.unique(rows[hit], return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(np.bincount(places, sums[1][at[hit]], len(rows)), pa.float64())], ["row", "gain"])
+
+
+def order_gains(texts: DataFrame, passes: int = PASSES, frequent_pairs: int = FREQUENT_PAIRS, group_pairs: int = GROUP_PAIRS) -> DataFrame:
     """row and gain: the logarithm of how much likelier the text's words are in their order than each by itself.
 
     Each half of the documents is scored by the trusted text of the other half, so no document is compared with
     itself.  Rows that share ``row`` are summed.  The first pass looks up frequent pairs, without a shuffle; each of
-    the ``passes`` that follow shuffles its part of the others, so that they never lie on disk all at once.
+    the ``passes`` that follow shuffles its part of the others, so that they never lie on disk all at once.  They travel
+    packed, one row for each group of pairs and slice of the texts, which takes far less than a row for each pair.
     """
     with temporary_tables(texts.sparkSession) as stored:
         with temporary_tables(texts.sparkSession) as counted:
-            model = stored(word_order(counted(count_pairs(texts.filter("good")), "word-pairs"), counted), "word-order")
+            model = word_order(counted(count_pairs(texts.filter("good")), "word-pairs"), counted, lambda part, i: stored(part, f"word-order-{i}"))
         hot, others = split_hot(model, frequent_pairs)
         rows = hot.orderBy("key").toArrow()
-        frequent = texts.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["gain"].to_numpy()))
+        likely = np.zeros(1 << 23, bool)  # most pairs are not frequent, and this tells it at once
+
+        def bins(found: np.ndarray) -> np.ndarray:
+            return (found.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(41)).view(np.int64)
+
+        likely[bins(rows["key"].to_numpy())] = True
+        frequent = texts.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["gain"].to_numpy(), likely))
+        slots = others.count() // group_pairs | 1  # odd, as all first words agree in their lower bits
 
         def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             """All pairs and first words, and the text each is from."""
@@ -242,14 +294,13 @@ def order_gains(texts: DataFrame, passes: int = PASSES, frequent_pairs: int = FR
 
         def places(found: np.ndarray) -> np.ndarray:
             """The place of each key among the frequent ones, -1 if it is not there."""
-            known = frequent.value[0]
-            if not len(known):
-                return np.full(len(found), -1)
-            order = np.argsort(found)  # neighbours are then found in the same part of the table
-            ordered = found[order]
-            at = np.minimum(np.searchsorted(known, ordered), len(known) - 1)
-            result = np.empty(len(found), np.int64)
-            result[order] = np.where(known[at] == ordered, at, -1)
+            known, _, likely = frequent.value
+            result = np.full(len(found), -1)
+            maybe = np.flatnonzero(likely[bins(found)])
+            if len(maybe):
+                maybe = maybe[np.argsort(found[maybe])]  # neighbours are then found in the same part of the table
+                at = np.minimum(np.searchsorted(known, found[maybe]), len(known) - 1)
+                result[maybe] = np.where(known[at] == found[maybe], at, -1)
             return result
 
         def add_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,24 +314,39 @@ def order_gains(texts: DataFrame, passes: int = PASSES, frequent_pairs: int = FR
             def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in slices(batches):
                     found, text_of = keys(batch)
-                    mine = found % passes == part
-                    found, text_of = found[mine], text_of[mine]
-                    rarer = places(found) < 0
-                    yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(text_of[rarer])), pa.array(found[rarer])], ["row", "key"])
+                    slot = found % slots
+                    mine = np.flatnonzero(slot % passes == part)
+                    mine = mine[places(found[mine]) < 0]
+                    mine = mine[np.argsort(slot[mine], kind="stable")]
+                    different, starts = np.unique(slot[mine], return_index=True)
+                    packed = [_packed(values, starts) for values in (found[mine], batch["row"].to_numpy()[text_of[mine]])]
+                    yield pa.RecordBatch.from_arrays([pa.array(different, pa.int64()), *packed], ["slot", "keys", "rows"])
             return run
 
         texts = texts.select("row", "text")
         parts = [stored(texts.mapInArrow(add_frequent, "row long, gain double"), "frequent-gains")]
-        for i in range(passes):
-            part = others.filter(F.pmod("key", F.lit(passes)) == i)
-            known = texts.mapInArrow(rare(i), "row long, key long").join(part.hint("merge"), "key")
-            parts.append(stored(known.groupBy("row").agg(F.sum("gain").alias("gain")), f"rare-gains-{i}"))
+        for i in range(min(passes, slots)):
+            known = others.withColumn("slot", F.pmod("key", F.lit(slots))).filter(F.col("slot") % passes == i)
+            both = known.unionByName(texts.mapInArrow(rare(i), "slot long, keys binary, rows binary"), allowMissingColumns=True)
+            ordered = both.repartition("slot").sortWithinPartitions("slot", F.col("keys").isNotNull())
+            parts.append(stored(ordered.mapInArrow(gains_by_group, "row long, gain double").groupBy("row").agg(F.sum("gain").alias("gain")), f"rare-gains-{i}"))
         return saved(reduce(DataFrame.union, parts).groupBy("row").agg(F.sum("gain").alias("gain")), "order-gains")
 
 
-def _words(text: str) -> Column:
-    """Runs of letters in lower case; the array may hold an empty word at either end."""
-    return F.split(F.lower(F.col(text).cast("string")), r"\P{L}+")
+def _words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different runs of letters in lower case; which of them each word of the texts is; and which text it is from.
+
+    A text that does not begin, or end, with a letter has an empty word there.
+    """
+    lists = split_letters(texts)
+    words = lists.flatten().dictionary_encode()
+    text_of = pc.list_parent_indices(lists).to_numpy()
+    different = words.dictionary.cast(pa.binary()).to_pylist()
+    which = words.indices.to_numpy()
+    edge = np.diff(text_of, prepend=-1) != 0
+    edge |= np.diff(text_of, append=-1) != 0
+    keep = edge | (np.array([word != b"" for word in different], bool)[which] if different else edge)
+    return different, which[keep], text_of[keep]
 
 
 def abuse_marks(documents: DataFrame, trusted: DataFrame, abusive: DataFrame, min_documents: int = 5, odds: int = 3) -> DataFrame:
@@ -296,18 +362,37 @@ def abuse_marks(documents: DataFrame, trusted: DataFrame, abusive: DataFrame, mi
                    .agg(F.min(F.struct("known_id", "n_rows")).alias("first")).select("bad", "first.*"), "labelled-texts")
     n = {r["bad"]: r["count"] for r in firsts.groupBy("bad").count().collect()}
 
-    def found(bad: int) -> Column:
-        return F.round(F.sum(F.when(F.col("bad") == bad, 1 / F.col("n_rows")).otherwise(0.0)), 6)
-
-    counts = (documents.join(small(firsts), F.col("doc_id") == F.col("known_id")).select("bad", "n_rows", F.explode(F.array_distinct(_words("text"))).alias("word"))
-              .filter("word != ''").groupBy("word").agg(found(1).alias("n_bad"), found(0).alias("n_good")))
+    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            different, which, text_of = _words(batch["text"])
+            text_of, which = np.divmod(np.unique(text_of * len(different) + which), max(len(different), 1))
+            bad, share = batch["bad"].to_numpy() == 1, 1 / batch["n_rows"].to_numpy()
+            sums = [pa.array(np.bincount(which, (share * of)[text_of], len(different)), pa.float64()) for of in (bad, ~bad)]
+            yield pa.RecordBatch.from_arrays([pa.array(different, pa.binary()).cast(pa.string()), *sums], ["word", "n_bad", "n_good"])
+
+    counts = (documents.join(small(firsts), F.col("doc_id") == F.col("known_id")).select("bad", "n_rows", F.col("text").cast("string").alias("text"))
+              .mapInArrow(count_words, "word string, n_bad double, n_good double").filter("word != ''")
+              .groupBy("word").agg(*(F.round(F.sum(c), 6).alias(c) for c in ("n_bad", "n_good"))))
     return counts.filter((F.col("n_bad") >= min_documents) & (F.col("n_bad") >= odds * F.col("n_good"))
                          & (F.col("n_bad") * n.get(0, 0) >= odds * F.col("n_good") * n.get(1, 0))).select("word")
 
 
 def abuse_shares(documents: DataFrame, marks: DataFrame) -> DataFrame:
     """of_doc and abuse, the share of ``marks`` among the words, for each doc_id whose text has any."""
-    words = documents.select("doc_id", _words("text").alias("words")).select("doc_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    bins = np.zeros(MARK_BINS, bool)  # most words share none with a mark and need no join
+    bins[[r["bin"] for r in marks.select((F.crc32("word") % MARK_BINS).alias("bin")).distinct().collect()]] = True
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            different, which, text_of = _words(batch["text"])
+            n_words = np.bincount(text_of, minlength=batch.num_rows)
+            maybe = bins[np.fromiter(map(zlib.crc32, different), np.int64, len(different)) % MARK_BINS][which]
+            at = text_of[maybe]
+            words = pa.array(different, pa.binary()).cast(pa.string()).take(pa.array(which[maybe]))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(at)), pa.array(n_words[at]), words], ["doc_id", "n_words", "word"])
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    words = documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {id_type}, n_words long, word string")
     return (words.join(small(marks), "word").groupBy(F.col("doc_id").alias("of_doc"))
             .agg((F.count("*") / F.max("n_words")).alias("abuse")).filter("of_doc is not null"))
 

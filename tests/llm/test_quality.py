@@ -2,13 +2,14 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from llm_rows import SCHEMA, odd_documents
 from pyspark.sql import functions as F
 
 from dockledger.llm.jobs import abusive_documents, trusted_documents
-from dockledger.llm.quality import abuse_marks, discounts, ngram_counts, order_gains, probabilities, score_quality, split_letters, symbols, word_pairs
+from dockledger.llm.quality import abuse_marks, discounts, gains_by_group, ngram_counts, order_gains, probabilities, score_quality, split_letters, symbols, word_pairs
 
 
 def test_symbols_fold_digits_white_space_and_repeats():
@@ -128,3 +129,18 @@ def test_rare_and_frequent_pairs_are_looked_up_alike(spark):
     texts = spark.createDataFrame([*rows, (99, None, True)], "row long, text string, good boolean")
     found = [{r.row: round(r.gain, 3) for r in order_gains(texts, frequent_pairs=n).collect() if r.gain} for n in (1, 20, 4_000_000)]
     assert found[0] == found[1] == found[2] != {}
+    packed = order_gains(texts, frequent_pairs=1, group_pairs=7).collect()
+    assert {r.row: round(r.gain, 3) for r in packed if r.gain} == found[0]
+
+
+def test_packed_pairs_find_their_gains():
+    def packed(*values):
+        return np.array(values, np.int64).tobytes()
+
+    rows = [(1, 5, 0.5, None, None), (1, -3, 2.0, None, None), (1, None, None, packed(5, 4, -3, 5), packed(70, 70, 71, 71)), (2, None, None, packed(5), packed(70)),
+            (3, 6, 1.0, None, None), (4, 9, 4.0, None, None), (4, None, None, packed(9, 6), packed(72, 72))]
+    schema = pa.schema([("slot", pa.int64()), ("key", pa.int64()), ("gain", pa.float32()), ("keys", pa.binary()), ("rows", pa.binary())])
+    batch = pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    for size in (1, 2, 7):  # groups may begin and end anywhere in a batch
+        found = [row for part in gains_by_group(batch.slice(i, size) for i in range(0, 7, size)) for row in part.to_pylist()]
+        assert found == [{"row": 70, "gain": 0.5}, {"row": 71, "gain": 2.5}, {"row": 72, "gain": 4.0}]
